@@ -17,7 +17,7 @@ def file_date(path: Column | str) -> Column:
     """The day in the file's name, or NULL."""
     p = F.col(path) if isinstance(path, str) else path
     text = F.regexp_extract(p, FILE_DATE_PATTERN, 1)
-    return F.when(text == F.lit(""), F.lit(None)).otherwise(F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text == F.lit(""), F.lit(None)).otherwise(F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def batch_of(path: Column | str) -> Column:
