@@ -62,6 +62,25 @@ class TableStore:
         self._current[name] = path
         return self.read(name)
 
+    def register(self, name: str, path: str) -> DataFrame:
+        """Name existing data at ``path`` as a table without copying it."""
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {self.fmt}.`{_quote(path)}`"
+        )
+        if not hasattr(self, "_current"):
+            self._current = {}
+        self._current[name] = path
+        return self.read(name)
+
+    def append(self, df: DataFrame, name: str) -> DataFrame:
+        """Add ``df``'s rows to the current version of table ``name`` in place."""
+        path = self.location(name)
+        if path is None:
+            raise ValueError(f"table {name!r} has no current version in this store")
+        df.write.format(self.fmt).mode("append").save(path)
+        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        return self.read(name)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
