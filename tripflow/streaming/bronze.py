@@ -68,13 +68,20 @@ def landing_stream(
     schema: T.StructType,
     lineage_root: str | None = None,
     max_files_per_trigger: int | None = None,
+    with_file_time: bool = False,
 ) -> DataFrame:
-    """The landing folder as an unbounded table with lineage columns added."""
+    """The landing folder as an unbounded table with lineage columns added.
+
+    With ``with_file_time`` a ``_file_time`` column carries each file's
+    modification time (when it landed).
+    """
     raw = _stream_reader(spark, schema, max_files_per_trigger).parquet(landing_root)
+    extra = [F.col("_metadata.file_modification_time").alias("_file_time")] if with_file_time else []
     return raw.select(
         *[F.col(f"`{f.name}`") for f in schema.fields],
         lineage_path(F.col("_metadata.file_path"), landing_root, lineage_root).alias(C.SOURCE_FILE),
         F.current_timestamp().alias(C.INGESTED_AT),
+        *extra,
     )
 
 
@@ -161,3 +168,75 @@ def track_schema(spark: SparkSession, schema_dir: str, batch: T.StructType) -> t
     if widened != current:
         store_schema(spark, schema_dir, widened)
     return widened, drift
+
+
+# -- catching up from a stored commit log ----------------------------------------
+
+INGEST_BATCH = "ingest_batch"
+COMMIT_LOG_SCHEMA = "file_path string, batch_id bigint, committed_at timestamp"
+
+
+def read_commit_log(spark: SparkSession, commit_log: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(commit_log)
+    except AnalysisException:
+        return None
+
+
+def ingest_pending_files(
+    spark: SparkSession,
+    landing_root: str,
+    bronze_path: str,
+    commit_log: str,
+    schema: T.StructType,
+    committed: DataFrame | None = None,
+    lineage_root: str | None = None,
+) -> DataFrame:
+    """Append the landed files that no commit names yet, then record them; return the appended rows.
+
+    ``committed`` adds the progress of an earlier run (``file_path``,
+    ``batch_id``, ``committed_at``) to this job's own commit log. Paths compare
+    exactly; committed paths that no longer exist are ignored. The rows go to
+    their own ``ingest_batch`` partition, replaced as a whole if the job is
+    re-run before its commit is recorded, so every file lands exactly once.
+    """
+    landed = (
+        spark.read.schema(schema)
+        .option("recursiveFileLookup", "true")
+        .parquet(landing_root)
+        .select(
+            *[F.col(f"`{f.name}`") for f in schema.fields],
+            lineage_path(F.col("_metadata.file_path"), landing_root, lineage_root).alias(C.SOURCE_FILE),
+        )
+    )
+    logs = [x for x in (committed, read_commit_log(spark, commit_log)) if x is not None]
+    done = None
+    for log in logs:
+        part = log.select("file_path", "batch_id")
+        done = part if done is None else done.unionByName(part)
+    next_batch = 0
+    pending = landed
+    if done is not None:
+        last = done.agg(F.max("batch_id")).first()[0]
+        next_batch = 0 if last is None else last + 1
+        paths = done.select("file_path").distinct()
+        from tripflow.operators.enrich import fits_broadcast
+
+        side = F.broadcast(paths) if fits_broadcast(paths) else paths
+        pending = landed.join(side, landed[C.SOURCE_FILE] == side["file_path"], "left_anti")
+    rows = pending.withColumn(C.INGESTED_AT, F.current_timestamp()).withColumn(INGEST_BATCH, F.lit(next_batch).cast("bigint"))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(INGEST_BATCH)
+        .parquet(bronze_path)
+    )
+    appended = spark.read.parquet(bronze_path).where(F.col(INGEST_BATCH) == F.lit(next_batch))
+    files = appended.select(F.col(C.SOURCE_FILE).alias("file_path")).distinct()
+    (
+        files.select("file_path", F.lit(next_batch).cast("bigint").alias("batch_id"), F.current_timestamp().alias("committed_at"))
+        .coalesce(1)
+        .write.mode("append")
+        .parquet(commit_log)
+    )
+    return appended.drop(INGEST_BATCH)
