@@ -1,11 +1,13 @@
-"""Approximate reports over Silver: quantiles and distinct counts within stated bounds."""
+"""Statistical reports over Silver: approximate quantiles and distinct counts within
+stated bounds, and model-based fare anomaly scores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.jobs import common
 from tripflow.jobs.gold_reports import silver_for_gold
-from tripflow.operators import approx
+from tripflow.operators import anomaly, approx, quality
 
 
 def approx_fare_quantiles_by_hour(spark: SparkSession, tables: str) -> DataFrame:
@@ -21,3 +23,9 @@ def approx_distinct_od_pairs_by_day(spark: SparkSession, tables: str) -> DataFra
 def approx_median_duration_by_zone(spark: SparkSession, tables: str) -> DataFrame:
     """Median trip duration in minutes per pickup zone, rank error under 1%."""
     return approx.median_duration_by_zone(silver_for_gold(spark, tables))
+
+
+def fare_anomaly_detection(spark: SparkSession, tables: str) -> DataFrame:
+    """Every clean trip of the month scored against a robust fare model, anomalies flagged."""
+    clean = quality.clean_business_trips(common.trips(spark, tables), common.TARGET_YEAR, common.TARGET_MONTH)
+    return anomaly.score_fares(clean)
