@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from tripflow.functions import columns as C
 from tripflow.functions import paths as P
 from tripflow.functions import time_parts as TP
+from tripflow.operators.enrich import fits_broadcast
+
+# Largest per-file table (in files) that is broadcast back onto the trip rows.
+MAX_BROADCAST_FILES = 200_000
 
 
 def _keys(df: DataFrame):
@@ -90,15 +94,18 @@ def relanded_day_report(trips: DataFrame) -> DataFrame:
 def duplicate_copy_audit(trips: DataFrame) -> DataFrame:
     """Per file: copies within the file, and rows also found in another file.
 
-    Rows are first counted per (business columns, file); a window over the
-    business columns then tells how many files share each row.
+    Rows are first counted per (business columns, file); a second aggregate counts
+    the files sharing each row, and a join brings that count back. Both steps
+    pre-aggregate map-side, and the join is an equi-join adaptive execution can
+    split, so one row copied across a huge number of files stays spread out.
     """
     keys = _keys(trips)
-    per_file = trips.groupBy(*keys, F.col(C.SOURCE_FILE)).agg(F.count(F.lit(1)).alias("_n"))
     names = C.business_columns(trips.columns)
-    w = Window.partitionBy(*[F.col(f"`{c}`") for c in names])
-    shared = per_file.withColumn("_files", F.count(F.lit(1)).over(w))
-    return shared.groupBy(C.SOURCE_FILE).agg(
+    per_file = trips.groupBy(*keys, F.col(C.SOURCE_FILE)).agg(F.count(F.lit(1)).alias("_n"))
+    shared = per_file.groupBy(*[F.col(f"`{c}`") for c in names]).agg(F.count(F.lit(1)).alias("_files"))
+    cond = [per_file[f"`{c}`"].eqNullSafe(shared[f"`{c}`"]) for c in names]
+    joined = per_file.join(shared, cond, "inner").select(per_file[C.SOURCE_FILE], per_file["_n"], shared["_files"])
+    return joined.groupBy(C.SOURCE_FILE).agg(
         F.sum("_n").alias("rows"),
         F.sum(F.col("_n") - 1).alias("same_file_copies"),
         F.sum(F.when(F.col("_files") > 1, F.col("_n")).otherwise(0)).alias("cross_file_rows"),
@@ -154,9 +161,12 @@ def late_rows_by_file(trips: DataFrame, late_after_hours: int = 48) -> DataFrame
     marks = arrivals.select("landed_at", F.max("_max_pickup").over(earlier).alias("_mark"))
     file_marks = files.join(marks, "landed_at")
     threshold = F.col("_mark") - F.expr(f"INTERVAL {int(late_after_hours)} HOURS")
+    mark_side = file_marks.select(C.SOURCE_FILE, "_mark")
+    if fits_broadcast(mark_side, MAX_BROADCAST_FILES):
+        mark_side = F.broadcast(mark_side)
     late = (
         trips.select(C.SOURCE_FILE, C.PICKUP)
-        .join(file_marks.select(C.SOURCE_FILE, "_mark"), C.SOURCE_FILE)
+        .join(mark_side, C.SOURCE_FILE)
         .groupBy(C.SOURCE_FILE)
         .agg(F.count_if(F.col(C.PICKUP) < threshold).alias("late_rows"))
     )

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -176,9 +176,11 @@ def stream_dedup_to_silver(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         clean = batch.where(TP.in_month(year, month) & R.all_pass())
-        first = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy("_file_time", C.SOURCE_FILE)
-        winners = clean.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1)
-        winners = winners.withColumn(DATE_PARTITION, TP.pickup_date()).drop("_rank", "_file_time", C.INGESTED_AT)
+        earliest = F.min(F.struct(F.col("_file_time"), F.col(C.SOURCE_FILE))).alias("_first")
+        winners = clean.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(earliest)
+        winners = winners.select(
+            *[F.col(f"`{k}`") for k in keys], F.col(f"_first.{C.SOURCE_FILE}").alias(C.SOURCE_FILE)
+        ).withColumn(DATE_PARTITION, TP.pickup_date())
         winners = winners.persist()
         dates = [r[0] for r in winners.select(DATE_PARTITION).distinct().collect()]
         existing = _existing_silver(spark, silver_path, dates, batch_id, keys) if dates else None
