@@ -187,3 +187,14 @@ def test_cleaning_twice_equals_cleaning_once(spark):
     once = quality.clean_trips(df, 2024, 1)
     twice = quality.clean_trips(once, 2024, 1)
     assert sorted(once.drop("_source_file", "_landed_at").collect()) == sorted(twice.drop("_source_file", "_landed_at").collect())
+
+
+def test_column_profile_counts_nulls_exactly_and_distincts_closely(spark):
+    from tripflow.operators.quality import column_profile
+
+    df = spark.createDataFrame([(i % 10, None if i % 3 == 0 else f"v{i}") for i in range(3000)], "a int, b string")
+    rows = {r.column_name: r for r in column_profile(df).collect()}
+    assert rows["a"].null_rows == 0 and rows["b"].null_rows == 1000
+    assert rows["a"].approx_distinct == 10
+    assert abs(rows["b"].approx_distinct - 2000) <= 100
+    assert [r.position for r in column_profile(df).orderBy("position").collect()] == [1, 2]

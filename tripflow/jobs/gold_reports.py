@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.jobs import common
-from tripflow.jobs.sql_parts import PAYMENT_LABEL, SILVER_CTES, mean, total, units
+from tripflow.jobs.sql_parts import BUSINESS_LIST, MONTH_2024_01, PAYMENT_LABEL, SILVER_CTES, VALID_RULES, mean, total, units
 from tripflow.operators import gold
 from tripflow.plans.silver import silver_business
 
@@ -244,3 +244,56 @@ WITH {SILVER_CTES}, a AS (
 )
 SELECT pickup_zone, trip_count, {total('t')} AS total_revenue, {mean('f', 'nf')} AS avg_fare, {total('af')} AS airport_fees FROM g
 """
+
+
+def zone_pair_demand(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips, revenue, mean fare and mean duration per pickup and dropoff zone pair."""
+    return gold.zone_pair_demand(silver_for_gold(spark, tables))
+
+
+ZONE_PAIR_DEMAND_SQL = f"""
+WITH {SILVER_CTES}, g AS (
+  SELECT pickup_borough, pickup_zone, dropoff_borough, dropoff_zone, count(*) AS trip_count,
+         {units('total_amount')} AS t, {units('fare_amount')} AS f, count(fare_amount) AS nf,
+         sum(CAST(epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime) AS HUGEINT)) AS us,
+         count(*) * 60000000 AS den
+  FROM silver GROUP BY 1, 2, 3, 4
+)
+SELECT pickup_borough, pickup_zone, dropoff_borough, dropoff_zone, trip_count, {total('t')} AS total_revenue,
+       {mean('f', 'nf')} AS avg_fare,
+       CAST(sign(us) * ((2 * abs(us) * 100 + den) // (2 * den)) AS DOUBLE) / 100 AS avg_duration_min
+FROM g
+"""
+
+# Files landed before this instant had been published when the late files arrived.
+LATE_FILES_CUTOFF = "2024-01-21T00:00:00Z"
+
+
+def gold_late_file_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day: trips and revenue published before the late files, after them, and the change."""
+    return gold.late_file_corrections(
+        common.trips(spark, tables), common.zones(spark, tables), common.TARGET_YEAR, common.TARGET_MONTH,
+        F.lit(LATE_FILES_CUTOFF).cast("timestamp"),
+    )
+
+
+GOLD_LATE_FILE_CORRECTIONS_SQL = f"""
+WITH rows AS (
+  SELECT {BUSINESS_LIST}, min(_landed_at) < TIMESTAMPTZ '2024-01-21 00:00:00+00' AS early
+  FROM taxi_trips WHERE {MONTH_2024_01} AND {VALID_RULES} GROUP BY ALL
+), silver AS (
+  SELECT r.* FROM rows r
+  LEFT JOIN taxi_zones pz ON r.PULocationID = pz.LocationID
+  LEFT JOIN taxi_zones dz ON r.DOLocationID = dz.LocationID
+), g AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date,
+         count(*) FILTER (WHERE early) AS trips_before, count(*) AS trips_after,
+         sum(CAST(CAST(total_amount AS DECIMAL(18,4)) * 10000 AS BIGINT)) FILTER (WHERE early) AS tb,
+         {units('total_amount')} AS ta
+  FROM silver GROUP BY 1
+)
+SELECT trip_date, trips_before, trips_after, trips_after - trips_before AS trip_change,
+       {total('tb')} AS revenue_before, {total('ta')} AS revenue_after,
+       {total('coalesce(ta, 0) - coalesce(tb, 0)')} AS revenue_change
+FROM g
+"""

@@ -387,3 +387,8 @@ SELECT f._source_file, f.landed_at, f.rows,
           AND t.tpep_pickup_datetime < m.mark - INTERVAL 48 HOURS) AS late_rows
 FROM f JOIN m ON f.landed_at = m.landed_at
 """
+
+
+def bronze_column_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per column of the landed trips: rows, NULLs and an estimate of distinct values."""
+    return quality.column_profile(common.trips(spark, tables))

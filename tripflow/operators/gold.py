@@ -16,6 +16,7 @@ from tripflow.functions import columns as C
 from tripflow.functions import labels as L
 from tripflow.functions import measures as M
 from tripflow.functions import time_parts as TP
+from tripflow.operators import enrich, quality
 
 
 def summarize(df: DataFrame, keys: list[Column], measures: list[tuple]) -> DataFrame:
@@ -169,12 +170,10 @@ def airport_trip_summary(silver: DataFrame, zones: DataFrame, airport_service_zo
 
     A Silver trip counts when the lookup row that named its pickup is an airport.
     """
-    from tripflow.operators.enrich import fits_broadcast
-
     airports = zones.where(F.col(C.ZONE_SERVICE) == F.lit(airport_service_zone)).select(
         F.col(C.ZONE_ID).alias("_a_id"), F.col(C.ZONE_BOROUGH).alias("_a_b"), F.col(C.ZONE_NAME).alias("_a_z")
     )
-    if fits_broadcast(airports):
+    if enrich.fits_broadcast(airports):
         airports = F.broadcast(airports)
     cond = (
         (silver[C.PU_ID] == airports["_a_id"])
@@ -208,3 +207,59 @@ def top_zones_by_revenue(zone_revenue: DataFrame, k: int = 10) -> DataFrame:
 def sorted_preview(df: DataFrame, n: int, *order: Column | str) -> DataFrame:
     """The first ``n`` rows in the given order (any ``n`` rows without one)."""
     return (df.orderBy(*order) if order else df).limit(n)
+
+
+def zone_pair_demand(silver: DataFrame) -> DataFrame:
+    """Per pickup and dropoff zone pair: trips, revenue, mean fare and mean duration in minutes."""
+    micros = TP.duration_micros()
+    grouped = silver.groupBy("pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        M.dec_sum(C.TOTAL).alias("_s_rev"),
+        M.dec_sum(C.FARE).alias("_s_fare"),
+        M.dec_count(C.FARE).alias("_n_fare"),
+        F.sum(micros.cast("decimal(20,0)")).alias("_s_us"),
+        (F.count(micros) * F.lit(60_000_000)).alias("_den_us"),
+    )
+    return grouped.select(
+        "pickup_borough",
+        "pickup_zone",
+        "dropoff_borough",
+        "dropoff_zone",
+        "trip_count",
+        M.rounded_total("_s_rev").alias("total_revenue"),
+        M.rounded_mean("_s_fare", "_n_fare").alias("avg_fare"),
+        M.rounded_ratio("_s_us", "_den_us").alias("avg_duration_min"),
+    )
+
+
+def late_file_corrections(trips: DataFrame, zones: DataFrame, year: int, month: int, cutoff) -> DataFrame:
+    """Per pickup day: trips and revenue as published from the files landed before
+    ``cutoff`` (an instant column or literal), as republished from all files, and
+    the change the late files made.
+
+    One dedup serves both versions: a distinct row belongs to the earlier version
+    when any of its copies landed before the cutoff.
+    """
+    keys = C.business_columns(trips.columns)
+    valid = quality.filter_valid_trips(quality.filter_target_month(trips, year, month))
+    rows = valid.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.min(C.LANDED_AT).alias("_first_landed"))
+    rows = rows.withColumn("_early", F.col("_first_landed") < cutoff)
+    silver = enrich.enrich_zones(rows, zones)
+    early = F.col("_early")
+    grouped = silver.groupBy(TP.pickup_date().alias("trip_date")).agg(
+        F.count_if(early).alias("trips_before"),
+        F.count(F.lit(1)).alias("trips_after"),
+        F.sum(F.when(early, M.as_money(C.TOTAL))).alias("_rev_before"),
+        M.dec_sum(C.TOTAL).alias("_rev_after"),
+    )
+    return grouped.select(
+        "trip_date",
+        "trips_before",
+        "trips_after",
+        (F.col("trips_after") - F.col("trips_before")).alias("trip_change"),
+        M.rounded_total("_rev_before").alias("revenue_before"),
+        M.rounded_total("_rev_after").alias("revenue_after"),
+        F.round(F.coalesce(F.col("_rev_after"), F.lit(0)) - F.coalesce(F.col("_rev_before"), F.lit(0)), 2)
+        .cast("double")
+        .alias("revenue_change"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import columns as C
 from tripflow.functions import rules as R
 from tripflow.functions import time_parts as TP
+from tripflow.operators.enrich import with_match_weight
 
 
 def filter_target_month(trips: DataFrame, year: int, month: int, ts: str = C.PICKUP) -> DataFrame:
@@ -88,8 +89,6 @@ def quality_funnel(trips: DataFrame, year: int, month: int, zone_matches: DataFr
         F.count_if(F.col("_in_month") & F.col("_valid")).alias("silver_rows"),
     ]
     if zone_matches is not None:
-        from tripflow.operators.enrich import with_match_weight
-
         groups = with_match_weight(groups, zone_matches)
         measures.append(
             F.sum(F.when(F.col("_in_month") & F.col("_valid"), F.col("_weight")).otherwise(0)).alias("enriched_rows")
@@ -137,3 +136,22 @@ def quality_by_source_file(trips: DataFrame, year: int, month: int) -> DataFrame
         F.count_if(~month_ok).alias("out_of_month_rows"),
         F.count_if(month_ok & ~valid).alias("invalid_rows"),
     )
+
+
+def column_profile(df: DataFrame, distinct_rsd: float = 0.02) -> DataFrame:
+    """Per column in table order: NULL count and an estimate of distinct values, in one pass."""
+    names = list(df.columns)
+    aggs = []
+    for i, c in enumerate(names):
+        aggs.append(F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}"))
+        aggs.append(F.approx_count_distinct(F.col(f"`{c}`"), distinct_rsd).alias(f"d{i}"))
+    wide = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    entries = ", ".join(f"{i + 1}, '{c.replace(chr(39), chr(39) * 2)}', n{i}, d{i}" for i, c in enumerate(names))
+    long = wide.selectExpr("rows", f"stack({len(names)}, {entries}) AS (position, column_name, null_rows, approx_distinct)")
+    return long.select(
+        F.col("position").cast("int"),
+        F.col("column_name").cast("string"),
+        F.col("rows").alias("row_count"),
+        F.col("null_rows").cast("bigint"),
+        F.col("approx_distinct").cast("bigint"),
+    )
