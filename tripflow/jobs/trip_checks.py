@@ -8,12 +8,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow import session
 from tripflow.functions import columns as C
 from tripflow.functions import labels as L
 from tripflow.functions import time_parts as TP
 from tripflow.jobs import common
 from tripflow.jobs.sql_parts import BUSINESS_LIST, MONTH_2024_01, PAYMENT_LABEL, VALID_RULES, mean, total, units
 from tripflow.operators import audit, enrich, gold, quality
+from tripflow.sources.tables import TableStore
 
 REPLAY_DAY = _dt.date(2024, 1, 15)
 
@@ -392,3 +394,37 @@ FROM f JOIN m ON f.landed_at = m.landed_at
 def bronze_column_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per column of the landed trips: rows, NULLs and an estimate of distinct values."""
     return quality.column_profile(common.trips(spark, tables))
+
+
+def join_pickup_zone(spark: SparkSession, tables: str) -> DataFrame:
+    """Every trip row with the borough and zone of its pickup id."""
+    return enrich.join_zone_role(common.trips(spark, tables), common.zones(spark, tables), "pickup")
+
+
+JOIN_PICKUP_ZONE_SQL = """
+SELECT t.*, z.Borough AS pickup_borough, z.Zone AS pickup_zone
+FROM taxi_trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+"""
+
+
+def join_dropoff_zone(spark: SparkSession, tables: str) -> DataFrame:
+    """Every trip row with the names of both its pickup and its dropoff zone."""
+    return enrich.enrich_zones(common.trips(spark, tables), common.zones(spark, tables))
+
+
+JOIN_DROPOFF_ZONE_SQL = """
+SELECT t.*, pz.Borough AS pickup_borough, pz.Zone AS pickup_zone, dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone
+FROM taxi_trips t
+LEFT JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
+LEFT JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID
+"""
+
+
+def table_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """The trips read back through a named table over their files."""
+    store = TableStore(spark, session.run_folder(spark, "table_scan"))
+    store.register("trips", f"{tables.rstrip('/')}/{common.TRIPS}.parquet")
+    return spark.table(store.qualified("trips"))
+
+
+TABLE_SCAN_SQL = "SELECT * FROM taxi_trips"

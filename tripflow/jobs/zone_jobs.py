@@ -46,3 +46,13 @@ def zone_dimension_refresh(spark: SparkSession, tables: str) -> DataFrame:
     refreshed = Z.refresh_lookup(common.zones(spark, tables), new)
     store = TableStore(spark, session.run_folder(spark, "zone_dimension_refresh"))
     return store.write(refreshed, "zone_lookup")
+
+
+def load_zone_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored lookup after a round trip through CSV files: written, then loaded back typed."""
+    path = f"{session.run_folder(spark, 'load_zone_csv')}/zones_csv"
+    zone_csv.write_zone_csv(common.zones(spark, tables), path)
+    return zone_csv.read_zone_csv(spark, path)
+
+
+LOAD_ZONE_CSV_SQL = "SELECT * FROM taxi_zones"

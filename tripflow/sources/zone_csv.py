@@ -45,10 +45,21 @@ def parse_csv_lines(lines: DataFrame, line_no: str = "line_no", line: str = "lin
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """The lookup from CSV files with a header line; ``LocationID`` typed as int."""
-    df = spark.read.options(header=True, encoding="UTF-8", **CSV_OPTIONS).csv(path)
+    df = spark.read.options(
+        header=True, encoding="UTF-8", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_OPTIONS
+    ).csv(path)
     return _typed(df.toDF(*[c.lstrip(BOM) for c in df.columns]))
 
 
+def write_zone_csv(zones: DataFrame, path: str) -> None:
+    """Write the lookup as CSV files with a header, blanks kept and NULL as an empty field."""
+    (
+        zones.write.mode("errorifexists")
+        .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_OPTIONS)
+        .csv(path)
+    )
+
+
 def repeated_ids(zones: DataFrame, key: str = C.ZONE_ID) -> DataFrame:
     """Ids held by two or more rows."""
     return zones.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
