@@ -94,18 +94,17 @@ def relanded_day_report(trips: DataFrame) -> DataFrame:
 def duplicate_copy_audit(trips: DataFrame) -> DataFrame:
     """Per file: copies within the file, and rows also found in another file.
 
-    Rows are first counted per (business columns, file); a second aggregate counts
-    the files sharing each row, and a join brings that count back. Both steps
-    pre-aggregate map-side, and the join is an equi-join adaptive execution can
-    split, so one row copied across a huge number of files stays spread out.
+    Rows are first counted per (business columns, file), map-side, so however
+    many copies a row has, it leaves at most one row per file. A window over the
+    business columns then counts the files sharing each row; its partitions are
+    bounded by the number of files, not by the number of copies.
     """
     keys = _keys(trips)
     names = C.business_columns(trips.columns)
     per_file = trips.groupBy(*keys, F.col(C.SOURCE_FILE)).agg(F.count(F.lit(1)).alias("_n"))
-    shared = per_file.groupBy(*[F.col(f"`{c}`") for c in names]).agg(F.count(F.lit(1)).alias("_files"))
-    cond = [per_file[f"`{c}`"].eqNullSafe(shared[f"`{c}`"]) for c in names]
-    joined = per_file.join(shared, cond, "inner").select(per_file[C.SOURCE_FILE], per_file["_n"], shared["_files"])
-    return joined.groupBy(C.SOURCE_FILE).agg(
+    w = Window.partitionBy(*[F.col(f"`{c}`") for c in names])
+    shared = per_file.withColumn("_files", F.count(F.lit(1)).over(w))
+    return shared.groupBy(C.SOURCE_FILE).agg(
         F.sum("_n").alias("rows"),
         F.sum(F.col("_n") - 1).alias("same_file_copies"),
         F.sum(F.when(F.col("_files") > 1, F.col("_n")).otherwise(0)).alias("cross_file_rows"),

@@ -48,3 +48,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Session settings for very large inputs (tens of terabytes, hundreds of executors).
+# Adaptive execution picks the reduce-side partition count from the data, splits
+# skewed join partitions and rebalanced write partitions, and merges small ones;
+# the initial shuffle width is set high enough that no reducer starts oversized.
+SCALE_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_scale_conf(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Set :data:`SCALE_CONF` (and ``overrides``) on a session before running the jobs."""
+    for key, value in {**SCALE_CONF, **(overrides or {})}.items():
+        spark.conf.set(key, value)
