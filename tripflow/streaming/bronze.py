@@ -36,6 +36,9 @@ from tripflow.operators.enrich import fits_broadcast
 # Files older than this relative to the newest file seen would be skipped by the
 # file source; landing files may arrive weeks late, so keep the window wide.
 MAX_FILE_AGE = "3650d"
+# Files per micro-batch: a large backlog drains in several bounded micro-batches,
+# oldest files first, instead of one batch holding everything.
+MAX_FILES_PER_TRIGGER = 10_000
 
 
 def _stream_reader(spark: SparkSession, schema: T.StructType, max_files_per_trigger: int | None):
@@ -44,9 +47,7 @@ def _stream_reader(spark: SparkSession, schema: T.StructType, max_files_per_trig
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", MAX_FILE_AGE)
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader
+    return reader.option("maxFilesPerTrigger", int(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
 
 
 def lineage_path(file_path, landing_root: str, lineage_root: str | None):
