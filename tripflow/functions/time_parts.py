@@ -72,6 +72,12 @@ def pickup_hour(ts: str = C.PICKUP) -> Column:
     return F.hour(F.col(ts))
 
 
+def hour_start(ts: str = C.PICKUP) -> Column:
+    """The wall-clock hour a timestamp falls in, as ``TIMESTAMP_NTZ``."""
+    c = F.col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def iso_weekday(ts: str = C.PICKUP) -> Column:
     """1 for Monday to 7 for Sunday."""
     return (F.weekday(F.col(ts)) + F.lit(1)).cast("int")

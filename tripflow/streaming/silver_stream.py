@@ -230,7 +230,7 @@ def stream_hourly_windows(
     """Trips per pickup-hour window, each window emitted once the watermark passes it."""
     stream = landing_stream(spark, landing_root, schema)
     timed = stream.withColumn("_event", event_instant()).withWatermark("_event", watermark)
-    counts = timed.groupBy(F.window("_event", "1 hour"), F.date_trunc("hour", F.col(C.PICKUP)).cast("timestamp_ntz").alias("window_start")).agg(
+    counts = timed.groupBy(F.window("_event", "1 hour"), TP.hour_start().alias("window_start")).agg(
         F.count(F.lit(1)).alias("trip_count")
     )
     out = counts.select(
