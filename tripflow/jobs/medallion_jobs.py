@@ -77,7 +77,7 @@ def silver_transform(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild Silver from all of Bronze: store the lookup, report the funnel, replace Silver."""
     store = _store(spark, "silver_transform")
     medallion.build_silver(store, common.trips(spark, tables), common.zones(spark, tables), common.TARGET_YEAR, common.TARGET_MONTH)
-    return store.read("silver")
+    return medallion.read_silver(store)
 
 
 def _full_run(spark: SparkSession, tables: str, label: str) -> TableStore:
@@ -139,7 +139,7 @@ def gold_rebuild_after_late_files(spark: SparkSession, tables: str) -> DataFrame
     store = _store(spark, "gold_rebuild_after_late_files")
     for run, bronze_rows in runs.items():
         medallion.build_silver(store, bronze_rows, zones, common.TARGET_YEAR, common.TARGET_MONTH)
-        daily = store.write(gold.daily_summary(store.read("silver")), f"daily_summary_run{run}")
+        daily = store.write(gold.daily_summary(medallion.read_silver(store)), f"daily_summary_run{run}")
         parts.append(daily.select(F.lit(run).alias("run"), "trip_date", "trip_count", "total_revenue"))
     return parts[0].unionByName(parts[1])
 
@@ -152,7 +152,7 @@ def silver_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
     store = _store(spark, "silver_incremental_merge")
     medallion.build_silver(store, trips.where(F.col(C.LANDED_AT) < cutoff), zones, common.TARGET_YEAR, common.TARGET_MONTH)
     merge_into_silver(store, trips.where(F.col(C.LANDED_AT) >= cutoff), store.read("zone_lookup"), common.TARGET_YEAR, common.TARGET_MONTH)
-    return store.read("silver")
+    return medallion.read_silver(store)
 
 
 def _with_drift(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,21 +14,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import columns as C
+from tripflow.functions import time_parts as TP
 from tripflow.operators import enrich, quality
 from tripflow.sources.tables import TableStore
 
 
-def new_silver_rows(existing: DataFrame, increment: DataFrame, zones: DataFrame, year: int, month: int) -> DataFrame:
-    """Rows of ``increment`` that would enter Silver, enriched, in Silver's column order."""
+def new_silver_rows(
+    existing: DataFrame, increment: DataFrame, zones: DataFrame, year: int, month: int, day_column: str | None = None
+) -> DataFrame:
+    """Rows of ``increment`` that would enter Silver, enriched, in Silver's column order.
+
+    With ``day_column`` (Silver's pickup-day partition column) only the stored days
+    the increment touches are read.
+    """
     keys = C.business_columns(increment.columns)
     fresh = quality.clean_trips(increment, year, month)
+    if day_column is not None:
+        # The days an increment touches are few (bounded by the calendar), so
+        # listing them lets the scan of stored Silver skip every other day.
+        valid = quality.filter_valid_trips(quality.filter_target_month(increment, year, month))
+        days = [r[0] for r in valid.select(TP.pickup_date().alias("d")).distinct().collect()]
+        fresh = fresh.withColumn(day_column, TP.pickup_date())
+        existing = existing.where(F.col(day_column).isin(days))
     known = existing.select(*[F.col(f"`{k}`").alias(f"_k_{i}") for i, k in enumerate(keys)]).distinct()
     cond = reduce(lambda a, b: a & b, [fresh[f"`{k}`"].eqNullSafe(known[f"_k_{i}"]) for i, k in enumerate(keys)])
     entering = fresh.join(known, cond, "left_anti")
     return enrich.enrich_zones(entering, zones).select(*existing.columns)
 
 
-def merge_into_silver(store: TableStore, increment: DataFrame, zones: DataFrame, year: int, month: int, name: str = "silver") -> DataFrame:
-    """Append the entering rows of ``increment`` to Silver and return Silver."""
+def merge_into_silver(
+    store: TableStore, increment: DataFrame, zones: DataFrame, year: int, month: int, name: str = "silver",
+    day_column: str | None = "_pickup_day",
+) -> DataFrame:
+    """Append the entering rows of ``increment`` to Silver (into their day partitions) and return Silver."""
     existing = store.read(name)
-    return store.append(new_silver_rows(existing, increment, zones, year, month), name)
+    if day_column not in existing.columns:
+        day_column = None
+    rows = new_silver_rows(existing, increment, zones, year, month, day_column)
+    return store.append(rows, name, partition_by=[day_column] if day_column else None)

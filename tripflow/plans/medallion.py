@@ -12,6 +12,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import col, to_date
+
+from tripflow.functions import columns as C
 
 from tripflow.operators import gold, quality
 from tripflow.operators.enrich import zone_match_counts
@@ -30,6 +33,22 @@ GOLD_TABLES = {
 }
 
 
+# Silver is stored partitioned by pickup day, so day-scoped reads (an incremental
+# merge, a one-day replay) touch only their days. The column starts with "_", so it
+# is bookkeeping, never a business column.
+SILVER_DAY = "_pickup_day"
+
+
+def with_day_partition(silver: DataFrame) -> DataFrame:
+    """Silver with its day partition column, rebalanced so hot days write even files."""
+    return silver.withColumn(SILVER_DAY, to_date(col(C.PICKUP))).hint("rebalance", SILVER_DAY)
+
+
+def read_silver(store: TableStore, name: str = "silver") -> DataFrame:
+    """Silver as stored, without its partition bookkeeping column."""
+    return store.read(name).drop(SILVER_DAY)
+
+
 class StageFailed(RuntimeError):
     """A stage of the flow failed; later stages were not run."""
 
@@ -39,13 +58,14 @@ def build_silver(store: TableStore, bronze_df: DataFrame, zones: DataFrame, year
     lookup = store.write(zones, "zone_lookup")
     funnel = quality.quality_funnel(bronze_df, year, month, zone_matches=zone_match_counts(lookup)).first().asDict()
     log.info("silver funnel for %04d-%02d: %s", year, month, funnel)
-    store.write(silver_trips(bronze_df, lookup, year, month), "silver")
+    silver = silver_trips(bronze_df, lookup, year, month)
+    store.write(with_day_partition(silver), "silver", partition_by=[SILVER_DAY])
     return funnel
 
 
 def build_gold(store: TableStore) -> None:
     """Replace the four Gold tables from the stored Silver table."""
-    silver = store.read("silver")
+    silver = read_silver(store)
     for name, make in GOLD_TABLES.items():
         store.write(make(silver), name)
 

@@ -72,12 +72,15 @@ class TableStore:
         self._current[name] = path
         return self.read(name)
 
-    def append(self, df: DataFrame, name: str) -> DataFrame:
+    def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Add ``df``'s rows to the current version of table ``name`` in place."""
         path = self.location(name)
         if path is None:
             raise ValueError(f"table {name!r} has no current version in this store")
-        df.write.format(self.fmt).mode("append").save(path)
+        writer = df.write.format(self.fmt).mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(path)
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         return self.read(name)
 
