@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.jobs import common
 from tripflow.jobs.sql_parts import BUSINESS_LIST, MONTH_2024_01, PAYMENT_LABEL, SILVER_CTES, VALID_RULES, mean, total, units
-from tripflow.operators import gold
+from tripflow.operators import gold, quality
 from tripflow.plans.silver import silver_business
 
 
@@ -297,3 +297,35 @@ SELECT trip_date, trips_before, trips_after, trips_after - trips_before AS trip_
        {total('coalesce(ta, 0) - coalesce(tb, 0)')} AS revenue_change
 FROM g
 """
+
+
+def gold_refund_adjustments(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day: Silver revenue, the part later reversed by refund or dispute rows, and the net."""
+    trips = common.trips(spark, tables)
+    month = quality.filter_target_month(trips, common.TARGET_YEAR, common.TARGET_MONTH)
+    return gold.refund_adjustments(silver_for_gold(spark, tables), month)
+
+
+GOLD_REFUND_ADJUSTMENTS_SQL = f"""
+WITH {SILVER_CTES}, rev AS (
+  SELECT DISTINCT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance,
+         -total_amount AS total_amount, -fare_amount AS fare_amount
+  FROM taxi_trips WHERE {MONTH_2024_01} AND total_amount < 0
+), f AS (
+  SELECT s.tpep_pickup_datetime, s.total_amount, r.VendorID IS NOT NULL AS reversed
+  FROM silver s LEFT JOIN rev r
+    ON s.VendorID = r.VendorID AND s.tpep_pickup_datetime = r.tpep_pickup_datetime
+   AND s.tpep_dropoff_datetime = r.tpep_dropoff_datetime AND s.PULocationID = r.PULocationID
+   AND s.DOLocationID = r.DOLocationID AND s.trip_distance = r.trip_distance
+   AND s.total_amount = r.total_amount AND s.fare_amount = r.fare_amount
+), g AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, count(*) AS trip_count,
+         count(*) FILTER (WHERE reversed) AS reversed_trips,
+         {units('total_amount')} AS t,
+         sum(CAST(CAST(total_amount AS DECIMAL(18,4)) * 10000 AS BIGINT)) FILTER (WHERE reversed) AS tr
+  FROM f GROUP BY 1
+)
+SELECT trip_date, trip_count, reversed_trips, {total('t')} AS total_revenue,
+       coalesce({total('tr')}, 0.0) AS reversed_revenue, {total('coalesce(t, 0) - coalesce(tr, 0)')} AS net_revenue
+FROM g
+"""

@@ -428,3 +428,16 @@ def table_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 
 TABLE_SCAN_SQL = "SELECT * FROM taxi_trips"
+
+
+def store_and_fwd_flag_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw spellings of the store-and-forward flag, what each stands for, and their rows."""
+    return quality.flag_value_audit(common.trips(spark, tables))
+
+
+STORE_AND_FWD_FLAG_AUDIT_SQL = """
+SELECT store_and_fwd_flag AS raw_value,
+       CASE WHEN upper(trim(store_and_fwd_flag)) IN ('Y', 'N') THEN upper(trim(store_and_fwd_flag)) END AS normalized_value,
+       count(*) AS row_count, store_and_fwd_flag IN ('Y', 'N') AS is_canonical
+FROM taxi_trips GROUP BY 1
+"""

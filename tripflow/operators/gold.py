@@ -263,3 +263,46 @@ def late_file_corrections(trips: DataFrame, zones: DataFrame, year: int, month:
         .cast("double")
         .alias("revenue_change"),
     )
+
+
+REFUND_IDENTITY = ["VendorID", C.PICKUP, C.DROPOFF, C.PU_ID, C.DO_ID, C.DISTANCE]
+
+
+def refund_adjustments(silver: DataFrame, bronze_month: DataFrame) -> DataFrame:
+    """Per pickup day: Silver trips and revenue, the trips a later refund or dispute row
+    reversed, their revenue, and the revenue net of those reversals.
+
+    A reversal is a source row of the same trip (vendor, pickup, dropoff, zones,
+    distance) whose fare and total are the negated amounts; such rows fail the fare
+    rule, so Silver keeps the charge and this report shows what it gives back.
+    """
+    reversals = (
+        bronze_month.where(F.col(C.TOTAL) < 0)
+        .select(
+            *[F.col(c).alias(f"_r_{c}") for c in REFUND_IDENTITY],
+            (-F.col(C.TOTAL)).alias("_r_total"),
+            (-F.col(C.FARE)).alias("_r_fare"),
+        )
+        .distinct()
+    )
+    cond = [silver[c] == reversals[f"_r_{c}"] for c in REFUND_IDENTITY]
+    cond += [silver[C.TOTAL] == reversals["_r_total"], silver[C.FARE] == reversals["_r_fare"]]
+    flagged = silver.join(reversals.withColumn("_reversed", F.lit(True)), cond, "left").select(
+        silver[C.PICKUP], silver[C.TOTAL], F.coalesce(F.col("_reversed"), F.lit(False)).alias("_reversed")
+    )
+    grouped = flagged.groupBy(TP.pickup_date().alias("trip_date")).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.count_if("_reversed").alias("reversed_trips"),
+        M.dec_sum(C.TOTAL).alias("_rev"),
+        F.sum(F.when(F.col("_reversed"), M.as_money(C.TOTAL))).alias("_rev_reversed"),
+    )
+    return grouped.select(
+        "trip_date",
+        "trip_count",
+        "reversed_trips",
+        M.rounded_total("_rev").alias("total_revenue"),
+        F.coalesce(M.rounded_total("_rev_reversed"), F.lit(0.0)).alias("reversed_revenue"),
+        F.round(F.coalesce(F.col("_rev"), F.lit(0)) - F.coalesce(F.col("_rev_reversed"), F.lit(0)), 2)
+        .cast("double")
+        .alias("net_revenue"),
+    )

@@ -155,3 +155,19 @@ def column_profile(df: DataFrame, distinct_rsd: float = 0.02) -> DataFrame:
         F.col("null_rows").cast("bigint"),
         F.col("approx_distinct").cast("bigint"),
     )
+
+
+def flag_value_audit(trips: DataFrame, column: str = "store_and_fwd_flag", allowed=("Y", "N")) -> DataFrame:
+    """Each raw value of a Y/N flag with its rows, the value it stands for once trimmed
+    and upper-cased, and whether it was already written canonically."""
+    raw = F.col(column)
+    return (
+        trips.groupBy(raw.alias("raw_value"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(
+            "raw_value",
+            F.when(F.upper(F.trim("raw_value")).isin(*allowed), F.upper(F.trim("raw_value"))).alias("normalized_value"),
+            "row_count",
+            (F.col("raw_value").isin(*allowed)).alias("is_canonical"),
+        )
+    )
