@@ -17,6 +17,7 @@ from tripflow.plans.silver import silver_business
 
 
 def silver_for_gold(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver of the target month without lineage: what the Gold reports aggregate."""
     return silver_business(common.trips(spark, tables), common.zones(spark, tables), common.TARGET_YEAR, common.TARGET_MONTH)
 
 
