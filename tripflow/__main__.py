@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m tripflow <job> <tables_folder> [--output PATH] [--show N] [--scale]
-    spark-submit --py-files tripflow.zip -m tripflow gold_reports.daily_summary /data/warehouse --output /data/gold/daily
+    spark-submit --py-files tripflow.zip tripflow/__main__.py gold_reports.daily_summary /data/warehouse --output /data/gold/daily
 
 ``<job>`` is ``<module>.<function>`` from ``tripflow.jobs`` (or just the function name when
 it is unique). The result is written as Parquet to ``--output`` (replacing it), or its
