@@ -87,3 +87,22 @@ def test_zone_lookup_load_rejects_nothing_in_the_published_revision(spark):
     loaded = zone_jobs.zone_lookup_load(spark, tables)
     assert loaded.count() == loaded.select("LocationID").distinct().count()
     assert loaded.where(F.col("LocationID").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_one_scan_gold_equals_the_four_separate_aggregates(spark, folder):
+    from tripflow.jobs.gold_reports import silver_for_gold
+    from tripflow.operators import gold
+
+    silver = silver_for_gold(spark, os.path.join(data_root(), folder))
+    parts = gold.split_gold_sets(gold.gold_grouping_sets(silver))
+    separate = {
+        "daily_summary": gold.daily_summary,
+        "revenue_by_zone": gold.revenue_by_zone,
+        "hourly_patterns": gold.hourly_patterns,
+        "payment_type_breakdown": gold.payment_type_breakdown,
+    }
+    for name, make in separate.items():
+        want = make(silver)
+        assert parts[name].columns == want.columns
+        assert sorted(parts[name].collect(), key=str) == sorted(want.collect(), key=str)

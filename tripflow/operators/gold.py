@@ -306,3 +306,67 @@ def refund_adjustments(silver: DataFrame, bronze_month: DataFrame) -> DataFrame:
         .cast("double")
         .alias("net_revenue"),
     )
+
+
+# The four published Gold tables, their grouping keys and their measures.
+GOLD_SETS = {
+    "daily_summary": (["trip_date"], ["trip_count", "total_revenue", "avg_fare", "avg_distance"]),
+    "revenue_by_zone": (["pickup_borough", "pickup_zone"], ["trip_count", "total_revenue", "avg_fare"]),
+    "hourly_patterns": (["pickup_hour"], ["trip_count", "avg_fare"]),
+    "payment_type_breakdown": (["payment_type_label"], ["trip_count", "total_revenue", "avg_tip"]),
+}
+
+
+def gold_grouping_sets(silver: DataFrame) -> DataFrame:
+    """All four Gold tables' exact sums and counts from one scan of Silver.
+
+    One ``GROUPING SETS`` aggregate: each Silver row feeds the four groupings, and
+    partial aggregation map-side leaves only a few rows per task and grouping to
+    shuffle. ``_set`` says which grouping a row belongs to, so a NULL zone name
+    stays a group of its own. Finish with :func:`split_gold_sets`.
+    """
+    keyed = silver.select(
+        TP.pickup_date().alias("trip_date"),
+        F.col("pickup_borough"),
+        F.col("pickup_zone"),
+        TP.pickup_hour().alias("pickup_hour"),
+        L.payment_label().alias("payment_type_label"),
+        M.as_money(C.TOTAL).alias("_total"),
+        M.as_money(C.FARE).alias("_fare"),
+        M.as_money(C.DISTANCE).alias("_distance"),
+        M.as_money(C.TIP).alias("_tip"),
+    )
+    keys = ["trip_date", "pickup_borough", "pickup_zone", "pickup_hour", "payment_type_label"]
+    sets = [[F.col(k) for k in GOLD_SETS[name][0]] for name in GOLD_SETS]
+    return keyed.groupingSets(sets, *[F.col(k) for k in keys]).agg(
+        F.grouping_id().alias("_set"),
+        F.count(F.lit(1)).alias("trip_count"),
+        F.sum("_total").alias("_s_total_revenue"),
+        F.sum("_fare").alias("_s_fare"),
+        F.count("_fare").alias("_n_fare"),
+        F.sum("_distance").alias("_s_distance"),
+        F.count("_distance").alias("_n_distance"),
+        F.sum("_tip").alias("_s_tip"),
+        F.count("_tip").alias("_n_tip"),
+    )
+
+
+def _set_id(keys: list[str]) -> int:
+    order = ["trip_date", "pickup_borough", "pickup_zone", "pickup_hour", "payment_type_label"]
+    return sum(1 << (len(order) - 1 - i) for i, k in enumerate(order) if k not in keys)
+
+
+def split_gold_sets(sets: DataFrame) -> dict[str, DataFrame]:
+    """The four Gold tables, rounded, from :func:`gold_grouping_sets`' result."""
+    finish = {
+        "trip_count": F.col("trip_count"),
+        "total_revenue": M.rounded_total("_s_total_revenue").alias("total_revenue"),
+        "avg_fare": M.rounded_mean("_s_fare", "_n_fare").alias("avg_fare"),
+        "avg_distance": M.rounded_mean("_s_distance", "_n_distance").alias("avg_distance"),
+        "avg_tip": M.rounded_mean("_s_tip", "_n_tip").alias("avg_tip"),
+    }
+    out = {}
+    for name, (keys, measures) in GOLD_SETS.items():
+        rows = sets.where(F.col("_set") == F.lit(_set_id(keys)))
+        out[name] = rows.select(*[F.col(k) for k in keys], *[finish[m] for m in measures])
+    return out

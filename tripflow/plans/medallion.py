@@ -64,10 +64,15 @@ def build_silver(store: TableStore, bronze_df: DataFrame, zones: DataFrame, year
 
 
 def build_gold(store: TableStore) -> None:
-    """Replace the four Gold tables from the stored Silver table."""
-    silver = read_silver(store)
-    for name, make in GOLD_TABLES.items():
-        store.write(make(silver), name)
+    """Replace the four Gold tables from the stored Silver table.
+
+    Silver is scanned once: a single grouping-sets aggregate yields the sums and
+    counts of all four tables, is written once (it is small), and each Gold table
+    is cut from it.
+    """
+    sets = store.write(gold.gold_grouping_sets(read_silver(store)), "_gold_sets")
+    for name, table in gold.split_gold_sets(sets).items():
+        store.write(table, name)
 
 
 def run_medallion(
