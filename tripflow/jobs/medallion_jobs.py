@@ -106,12 +106,15 @@ def gold_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     store = _store(spark, "gold_reconciliation")
     silver = store.write(silver_for_gold(spark, tables), "silver")
     silver_rows = silver.count()
-    parts = []
-    for name, make in medallion.GOLD_TABLES.items():
-        g = make(silver).agg(F.sum("trip_count").cast("bigint").alias("trip_count_sum"))
-        parts.append(g.select(F.lit(name).alias("table_name"), F.coalesce("trip_count_sum", F.lit(0)).cast("bigint").alias("trip_count_sum")))
-    out = parts[0]
-    for p in parts[1:]:
+    parts = gold.split_gold_sets(store.write(gold.gold_grouping_sets(silver), "_gold_sets"))
+    sums = [
+        table.agg(F.sum("trip_count").cast("bigint").alias("trip_count_sum")).select(
+            F.lit(name).alias("table_name"), F.coalesce("trip_count_sum", F.lit(0)).cast("bigint").alias("trip_count_sum")
+        )
+        for name, table in parts.items()
+    ]
+    out = sums[0]
+    for p in sums[1:]:
         out = out.unionByName(p)
     return out.select(
         "table_name",
