@@ -106,3 +106,17 @@ def test_one_scan_gold_equals_the_four_separate_aggregates(spark, folder):
         want = make(silver)
         assert parts[name].columns == want.columns
         assert sorted(parts[name].collect(), key=str) == sorted(want.collect(), key=str)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_funnel_from_written_silver_equals_the_one_pass_funnel(spark, folder):
+    from tripflow.operators import enrich, quality
+    from tripflow.plans.silver import silver_trips
+
+    tables = os.path.join(data_root(), folder)
+    trips, zones = common.trips(spark, tables), common.zones(spark, tables)
+    matches = enrich.zone_match_counts(zones)
+    silver = silver_trips(trips, zones, 2024, 1)
+    got = quality.funnel_from_silver(trips, silver, matches, 2024, 1).first()
+    want = quality.quality_funnel(trips, 2024, 1, zone_matches=matches).first()
+    assert got.asDict() == want.asDict()

@@ -54,12 +54,16 @@ class StageFailed(RuntimeError):
 
 
 def build_silver(store: TableStore, bronze_df: DataFrame, zones: DataFrame, year: int, month: int) -> dict:
-    """Store the lookup, report the quality funnel and replace Silver in full."""
+    """Store the lookup, replace Silver in full, and report the quality funnel.
+
+    The funnel comes from a narrow scan of Bronze and of the written Silver, so the
+    build shuffles Bronze only once (for the dedup).
+    """
     lookup = store.write(zones, "zone_lookup")
-    funnel = quality.quality_funnel(bronze_df, year, month, zone_matches=zone_match_counts(lookup)).first().asDict()
-    log.info("silver funnel for %04d-%02d: %s", year, month, funnel)
     silver = silver_trips(bronze_df, lookup, year, month)
-    store.write(with_day_partition(silver), "silver", partition_by=[SILVER_DAY])
+    written = store.write(with_day_partition(silver), "silver", partition_by=[SILVER_DAY])
+    funnel = quality.funnel_from_silver(bronze_df, written, zone_match_counts(lookup), year, month).first().asDict()
+    log.info("silver funnel for %04d-%02d: %s", year, month, funnel)
     return funnel
 
 
