@@ -108,3 +108,10 @@ def test_a_repeated_zone_id_is_rejected(spark):
     df = spark.createDataFrame([(1, "a", "x", "s"), (1, "b", "y", "s")], "LocationID int, Borough string, Zone string, service_zone string")
     with pytest.raises(ValueError):
         zone_csv.require_unique_ids(df)
+
+
+def test_a_table_can_be_replaced_from_its_own_contents(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.write(spark.range(10), "t")
+    store.write(store.read("t").where("id % 2 = 0"), "t")
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 2, 4, 6, 8]
