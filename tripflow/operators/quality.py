@@ -173,15 +173,10 @@ def flag_value_audit(trips: DataFrame, column: str = "store_and_fwd_flag", allow
     )
 
 
-def funnel_from_silver(bronze: DataFrame, silver: DataFrame, zone_matches: DataFrame, year: int, month: int, rules=None) -> DataFrame:
-    """The funnel of :func:`quality_funnel`, from Bronze and the Silver it produced,
-    without shuffling either.
-
-    Bronze is scanned for its month and rule columns only. Silver (after the zone
-    joins) holds each distinct trip exactly ``weight`` times, the product of its
-    ids' lookup matches, so the distinct trips are the sum over weights of
-    ``rows / weight``, an exact integer.
-    """
+def funnel_counts_from_silver(
+    bronze: DataFrame, silver: DataFrame, zone_matches: DataFrame, year: int, month: int, rules=None, small: bool | None = None
+) -> dict:
+    """The counts of :func:`funnel_from_silver` as a plain dict."""
     month_ok, valid = _stage_flags(year, month, rules)
     stages = bronze.agg(
         F.count(F.lit(1)).alias("input_rows"),
@@ -189,18 +184,32 @@ def funnel_from_silver(bronze: DataFrame, silver: DataFrame, zone_matches: DataF
         F.count_if(month_ok & ~valid).alias("dropped_invalid"),
         F.count_if(month_ok & valid).alias("_valid"),
     ).first()
-    weighted = with_match_weight(silver.select(C.PU_ID, C.DO_ID), zone_matches)
+    weighted = with_match_weight(silver.select(C.PU_ID, C.DO_ID), zone_matches, small)
     by_weight = weighted.groupBy("_weight").agg(F.count(F.lit(1)).alias("_rows")).collect()
     enriched = sum(r["_rows"] for r in by_weight)
     distinct = sum(r["_rows"] // r["_weight"] for r in by_weight)
-    row = (
-        stages["input_rows"],
-        stages["dropped_month"],
-        stages["dropped_invalid"],
-        stages["_valid"] - distinct,
-        distinct,
-        enriched,
-    )
+    return {
+        "input_rows": stages["input_rows"],
+        "dropped_month": stages["dropped_month"],
+        "dropped_invalid": stages["dropped_invalid"],
+        "dropped_duplicate": stages["_valid"] - distinct,
+        "silver_rows": distinct,
+        "enriched_rows": enriched,
+    }
+
+
+def funnel_from_silver(bronze: DataFrame, silver: DataFrame, zone_matches: DataFrame, year: int, month: int, rules=None) -> DataFrame:
+    """The funnel of :func:`quality_funnel`, from Bronze and the Silver it produced,
+    without shuffling either.
+
+    Bronze is scanned for its month and rule columns only. Silver (after the zone
+    joins) holds each distinct trip exactly ``weight`` times, the product of its
+    ids' lookup matches, so the distinct trips are the sum over weights of
+    ``rows / weight``, an exact integer.
+    """
+    counts = funnel_counts_from_silver(bronze, silver, zone_matches, year, month, rules)
+    names = ["input_rows", "dropped_month", "dropped_invalid", "dropped_duplicate", "silver_rows", "enriched_rows"]
+    row = tuple(counts[n] for n in names)
     return bronze.sparkSession.createDataFrame(
         [row],
         "input_rows bigint, dropped_month bigint, dropped_invalid bigint, dropped_duplicate bigint, silver_rows bigint, enriched_rows bigint",

@@ -17,7 +17,7 @@ from pyspark.sql.functions import col, to_date
 from tripflow.functions import columns as C
 
 from tripflow.operators import gold, quality
-from tripflow.operators.enrich import zone_match_counts
+from tripflow.operators.enrich import fits_broadcast, zone_match_counts
 from tripflow.plans.silver import silver_trips
 from tripflow.sources import landing
 from tripflow.sources.tables import TableStore
@@ -60,9 +60,10 @@ def build_silver(store: TableStore, bronze_df: DataFrame, zones: DataFrame, year
     build shuffles Bronze only once (for the dedup).
     """
     lookup = store.write(zones, "zone_lookup")
-    silver = silver_trips(bronze_df, lookup, year, month)
+    small = fits_broadcast(lookup)
+    silver = silver_trips(bronze_df, lookup, year, month, small_zones=small)
     written = store.write(with_day_partition(silver), "silver", partition_by=[SILVER_DAY])
-    funnel = quality.funnel_from_silver(bronze_df, written, zone_match_counts(lookup), year, month).first().asDict()
+    funnel = quality.funnel_counts_from_silver(bronze_df, written, zone_match_counts(lookup), year, month, small=small)
     log.info("silver funnel for %04d-%02d: %s", year, month, funnel)
     return funnel
 
