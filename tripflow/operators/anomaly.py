@@ -23,6 +23,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow import session
 from tripflow.functions import columns as C
 from tripflow.functions import time_parts as TP
 
@@ -84,9 +85,15 @@ def fit_fare_model(features: DataFrame, rounds: int = 3):
 
 
 def score_fares(clean: DataFrame, threshold: float = SCORE_THRESHOLD, rounds: int = 3) -> DataFrame:
-    """Each clean trip with its expected fare, residual, score and flag."""
-    usable = clean.where(F.col(C.FARE).isNotNull() & ~F.isnan(C.FARE))
-    features = feature_pipeline().fit(trip_features(usable)).transform(trip_features(usable))
+    """Each clean trip with its expected fare, residual, score and flag.
+
+    The model reads its inputs several times, so the assembled features are
+    written once to the shared checkpoint folder and every pass reads them there
+    instead of recomputing the clean trips.
+    """
+    session.shared_root(clean.sparkSession)
+    usable = trip_features(clean.where(F.col(C.FARE).isNotNull() & ~F.isnan(C.FARE))).checkpoint(eager=True)
+    features = feature_pipeline().fit(usable).transform(usable).checkpoint(eager=True)
     model, scale = fit_fare_model(features, rounds)
     scored = model.transform(features)
     residual = F.col(C.FARE) - F.col("expected_fare")
