@@ -330,3 +330,11 @@ SELECT trip_date, trip_count, reversed_trips, {total('t')} AS total_revenue,
        coalesce({total('tr')}, 0.0) AS reversed_revenue, {total('coalesce(t, 0) - coalesce(tr, 0)')} AS net_revenue
 FROM g
 """
+
+
+def silver_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver of the target month without lineage columns: the distinct clean trips with zone names."""
+    return silver_for_gold(spark, tables)
+
+
+SILVER_TRIPS_SQL = f"WITH {SILVER_CTES} SELECT * FROM silver"
