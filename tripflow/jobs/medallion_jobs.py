@@ -220,7 +220,7 @@ def bronze_schema_drift_ingest(spark: SparkSession, tables: str) -> DataFrame:
         batch = landing.land_by_day(S.business_frame(common.table(spark, tables, source)), land, source)
         schema, _ = bronze.track_schema(spark, schema_dir, bronze.batch_schema(spark, batch))
         bronze.ingest_bronze(spark, land, bronze_path, cp, schema)
-    rows = bronze.read_bronze(spark, bronze_path)
+    rows = bronze.read_bronze(spark, bronze_path, schema)
     source = F.regexp_extract(F.col(C.SOURCE_FILE), r"/batch=([^/]+)/", 1)
     return rows.groupBy(source.alias("source")).agg(
         F.count(F.lit(1)).alias("row_count"),

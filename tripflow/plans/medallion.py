@@ -107,8 +107,9 @@ def run_medallion(
     def ingest():
         schema, _ = bronze.track_schema(spark, f"{root}/_bronze_schema", bronze.batch_schema(spark, batch))
         bronze.ingest_bronze(spark, landing_root, bronze_path, f"{root}/_bronze_checkpoint", schema)
+        return schema
 
-    stage("bronze", ingest)
-    stage("silver", lambda: build_silver(store, bronze.read_bronze(spark, bronze_path), zones, year, month))
+    schema = stage("bronze", ingest)
+    stage("silver", lambda: build_silver(store, bronze.read_bronze(spark, bronze_path, schema), zones, year, month))
     stage("gold", lambda: build_gold(store))
     return store

@@ -119,8 +119,22 @@ def ingest_bronze(
     return query
 
 
-def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Bronze as written by committed micro-batches only."""
+def bronze_schema(business: T.StructType) -> T.StructType:
+    """The Bronze table's schema: the business columns, then the two lineage columns."""
+    return T.StructType(
+        list(business.fields)
+        + [T.StructField(C.SOURCE_FILE, T.StringType(), True), T.StructField(C.INGESTED_AT, T.TimestampType(), True)]
+    )
+
+
+def read_bronze(spark: SparkSession, bronze_path: str, business: T.StructType | None = None) -> DataFrame:
+    """Bronze as written by committed micro-batches only.
+
+    With the stored business schema the read needs no footer merge: files written
+    before a column was added read it as NULL. Without it, file schemas are merged.
+    """
+    if business is not None:
+        return spark.read.schema(bronze_schema(business)).parquet(bronze_path)
     return spark.read.option("mergeSchema", "true").parquet(bronze_path)
 
 
