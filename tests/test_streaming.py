@@ -159,3 +159,25 @@ def test_streaming_summary_and_dedup_match_the_batch_result(spark):
     silver = silver_stream.stream_dedup_to_silver(*dedup_args, timeout_s=300)
     assert sorted(r.VendorID for r in silver.collect()) == [1, 2, 2, 4]
     assert silver.where(F.col("VendorID") == 1).first()["_source_file"].split("/")[-2] == "a"
+
+
+def test_relanded_batches_reach_bronze_and_silver_drops_exact_copies(spark):
+    from tripflow.operators import quality
+    from tripflow.sources import landing
+
+    root = tempfile.mkdtemp(prefix="reland-")
+    land = f"{root}/landing"
+    source = business_frame(trips(spark, trip(VendorID=1), trip(VendorID=2), trip(VendorID=3, tpep_pickup_datetime=dt.datetime(2024, 1, 12, 9, 0), tpep_dropoff_datetime=dt.datetime(2024, 1, 12, 9, 30))))
+    batch = landing.land_by_day(source, land, "0001")
+    schema, _ = bronze.track_schema(spark, f"{root}/schema", bronze.batch_schema(spark, batch))
+    _run(spark, root, land, schema)
+    landing.land_by_day(source, land, "0001")
+    _run(spark, root, land, schema)
+    assert bronze.read_bronze(spark, f"{root}/bronze", schema).count() == 3
+    day = business_frame(trips(spark, trip(VendorID=1), trip(VendorID=2, tip_amount=5.0)))
+    landing.land_by_day(day, land, "0001", replace=True)
+    _run(spark, root, land, schema)
+    rows = bronze.read_bronze(spark, f"{root}/bronze", schema)
+    assert rows.count() == 5
+    silver = quality.clean_business_trips(rows, 2024, 1)
+    assert sorted((r.VendorID, r.tip_amount) for r in silver.collect()) == [(1, 2.0), (2, 2.0), (2, 5.0), (3, 2.0)]
