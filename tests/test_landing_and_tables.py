@@ -115,3 +115,21 @@ def test_a_table_can_be_replaced_from_its_own_contents(spark):
     store.write(spark.range(10), "t")
     store.write(store.read("t").where("id % 2 = 0"), "t")
     assert sorted(r.id for r in store.read("t").collect()) == [0, 2, 4, 6, 8]
+
+
+def test_zone_csv_round_trips_random_fields(spark):
+    rng = __import__("random").Random(5)
+    pieces = ["Harbor", " ", ",", '"', "N/A", "NA", "é", "Point", "x"]
+    rows = []
+    for i in range(1, 200):
+        fields = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 4))) for _ in range(3)]
+        rows.append((i, *fields))
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator="\n")
+    writer.writerow(["LocationID", "Borough", "Zone", "service_zone"])
+    writer.writerows(rows)
+    lines = buf.getvalue().split("\n")
+    df = spark.createDataFrame(list(enumerate(lines, start=1)), "line_no bigint, line string")
+    got = sorted(tuple(r) for r in zone_csv.parse_csv_lines(df).collect())
+    want = sorted((i, *[f if f != "" else None for f in fields]) for i, *fields in rows)
+    assert got == want
