@@ -39,6 +39,9 @@ def test_land_by_day_round_trip_keeps_every_row(spark):
     assert _rows(back.drop("pickup_date", "batch")) == _rows(src)
     days = {r.pickup_date: r.row_count for r in landing.landed_day_counts(spark, root).collect()}
     assert days == {dt.date(2024, 1, 10): 2, dt.date(2002, 1, 5): 1, None: 1, dt.date(2024, 2, 1): 1}
+    files = landing.landed_files(spark, root).collect()
+    assert sum(f.row_count for f in files) == 5
+    assert all(os.path.exists(f.file_path.removeprefix("file:")) for f in files)
     # the helper date lives only in the folder names, never inside the files
     one_file = next(os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet"))
     assert "pickup_date" not in spark.read.parquet(one_file).columns

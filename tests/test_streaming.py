@@ -181,3 +181,14 @@ def test_relanded_batches_reach_bronze_and_silver_drops_exact_copies(spark):
     assert rows.count() == 5
     silver = quality.clean_business_trips(rows, 2024, 1)
     assert sorted((r.VendorID, r.tip_amount) for r in silver.collect()) == [(1, 2.0), (2, 2.0), (2, 5.0), (3, 2.0)]
+
+
+def test_lineage_keeps_blanks_percent_and_plus_in_file_names(spark):
+    root = tempfile.mkdtemp(prefix="bronze-")
+    landing = f"{root}/landing"
+    _land(spark, business_frame(trips(spark, trip())), landing, "day 1+2%x")
+    schema = bronze.batch_schema(spark, landing)
+    _run(spark, root, landing, schema, lineage_root="/mnt/landing")
+    path = bronze.read_bronze(spark, f"{root}/bronze", schema).first()["_source_file"]
+    assert path.startswith("/mnt/landing/day 1+2%x/part-")
+    assert os.path.exists(os.path.join(landing, path[len("/mnt/landing/"):]))

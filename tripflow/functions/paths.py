@@ -24,3 +24,12 @@ def batch_of(path: Column | str) -> Column:
     """The text between ``batch=`` and the next ``/``, or NULL."""
     p = F.col(path) if isinstance(path, str) else path
     return F.when(p.rlike(BATCH_PATTERN), F.regexp_extract(p, BATCH_PATTERN, 1))
+
+
+def decoded_path(file_uri: Column | str) -> Column:
+    """A file URI as Spark reports it (``_metadata.file_path``), percent-escapes decoded.
+
+    URI paths do not encode ``+``, so it is protected before decoding.
+    """
+    p = F.col(file_uri) if isinstance(file_uri, str) else file_uri
+    return F.url_decode(F.replace(p, F.lit("+"), F.lit("%2B")))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import columns as C
 from tripflow.functions import time_parts as TP
+from tripflow.functions.paths import decoded_path
 
 DATE_PARTITION = "pickup_date"
 MAX_RECORDS_PER_FILE = 2_000_000
@@ -65,5 +66,5 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: path, pickup date, batch, rows and modification time."""
     df = read_landed(spark, root)
     return df.groupBy(
-        F.col("_metadata.file_path").alias("file_path"), F.col(DATE_PARTITION), F.col("batch")
+        decoded_path(F.col("_metadata.file_path")).alias("file_path"), F.col(DATE_PARTITION), F.col("batch")
     ).agg(F.count(F.lit(1)).alias("row_count"), F.max("_metadata.file_modification_time").alias("landed_at"))

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tripflow.functions import columns as C
+from tripflow.functions.paths import decoded_path
 from tripflow.functions import schema as S
 from tripflow.operators.enrich import fits_broadcast
 
@@ -51,12 +52,13 @@ def _stream_reader(spark: SparkSession, schema: T.StructType, max_files_per_trig
 
 
 def lineage_path(file_path, landing_root: str, lineage_root: str | None):
-    """The path recorded as ``_source_file``.
+    """The path recorded as ``_source_file``: the file's real name, not its URI escape.
 
     With ``lineage_root`` the file's location under ``landing_root`` is re-rooted
     there, so lineage names files the way the source system does whatever the
-    storage scheme or mount; otherwise the full file URI is kept.
+    storage scheme or mount; otherwise the full (decoded) file URI is kept.
     """
+    file_path = decoded_path(file_path)
     if lineage_root is None:
         return file_path
     root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", landing_root.rstrip("/"))
