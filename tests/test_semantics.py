@@ -198,3 +198,21 @@ def test_column_profile_counts_nulls_exactly_and_distincts_closely(spark):
     assert rows["a"].approx_distinct == 10
     assert abs(rows["b"].approx_distinct - 2000) <= 100
     assert [r.position for r in column_profile(df).orderBy("position").collect()] == [1, 2]
+
+
+def test_dedup_paths_agree_with_and_without_the_lineage_dictionary(spark):
+    df = trips(
+        spark,
+        trip(VendorID=1, _source_file="/a/taxi_2024-01-10-p000.parquet"),
+        trip(VendorID=1, _source_file="/b/taxi_2024-01-10-p000.parquet"),
+        trip(VendorID=2, tip_amount=None, _source_file=None),
+        trip(VendorID=2, tip_amount=None, _source_file="/c/taxi_2024-01-10-p000.parquet"),
+        trip(VendorID=3),
+    )
+    business = [c for c in df.columns if not c.startswith("_")]
+    for limit in (1_000, 0):
+        out = quality.dedup_business_rows(df, max_lineages=limit)
+        assert out.columns == df.columns
+        assert sorted(out.select(*business).collect()) == sorted(df.select(*business).distinct().collect())
+        lineage_of = {(r.VendorID, r._source_file, r._landed_at) for r in df.collect()}
+        assert all((r.VendorID, r._source_file, r._landed_at) in lineage_of for r in out.collect())
