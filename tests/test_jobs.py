@@ -120,3 +120,21 @@ def test_funnel_from_written_silver_equals_the_one_pass_funnel(spark, folder):
     got = quality.funnel_from_silver(trips, silver, matches, 2024, 1).first()
     want = quality.quality_funnel(trips, 2024, 1, zone_matches=matches).first()
     assert got.asDict() == want.asDict()
+
+
+def test_a_second_full_run_lands_and_ingests_nothing_and_gives_the_same_gold(spark, tmp_path):
+    from tripflow.functions.schema import business_frame
+    from tripflow.plans.medallion import run_medallion
+    from tripflow.sources.tables import TableStore
+    from tripflow.streaming import bronze
+
+    tables = os.path.join(data_root(), "sf0.001")
+    source, zones = business_frame(common.trips(spark, tables)), common.zones(spark, tables)
+    root = str(tmp_path / "flow")
+    store = TableStore(spark, f"{root}/tables", database="flow_rerun_check")
+    run_medallion(spark, source, zones, root, 2024, 1, batch_id="0001", store=store)
+    first = sorted(spark.table("flow_rerun_check.daily_summary").collect())
+    bronze_rows = bronze.read_bronze(spark, f"{root}/bronze").count()
+    run_medallion(spark, source, zones, root, 2024, 1, batch_id="0001", store=store)
+    assert sorted(spark.table("flow_rerun_check.daily_summary").collect()) == first
+    assert bronze.read_bronze(spark, f"{root}/bronze").count() == bronze_rows == source.count()
