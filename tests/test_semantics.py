@@ -216,3 +216,59 @@ def test_dedup_paths_agree_with_and_without_the_lineage_dictionary(spark):
         assert sorted(out.select(*business).collect()) == sorted(df.select(*business).distinct().collect())
         lineage_of = {(r.VendorID, r._source_file, r._landed_at) for r in df.collect()}
         assert all((r.VendorID, r._source_file, r._landed_at) in lineage_of for r in out.collect())
+
+
+def test_funnel_and_dedup_on_random_odd_rows_match_plain_python(spark):
+    import math
+    import random as _random
+
+    rng = _random.Random(3)
+    rows = []
+    for i in range(400):
+        start = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=rng.randint(-2000, 46000))
+        rows.append(
+            trip(
+                VendorID=rng.choice([1, 2, None]),
+                tpep_pickup_datetime=rng.choice([start, start, start, None]),
+                tpep_dropoff_datetime=start + dt.timedelta(minutes=rng.choice([-5, 0, 7, 30])),
+                passenger_count=rng.choice([0, 1, 2, None]),
+                trip_distance=rng.choice([0.0, -0.0, 1.5, -2.0, None]),
+                fare_amount=rng.choice([10.0, 0.0, -3.0, float("nan"), None]),
+                PULocationID=rng.choice([1, 2, 7, None]),
+                _source_file=f"/f/taxi_2024-01-01-p{i % 5:03d}.parquet",
+            )
+        )
+    rows += rows[:60]  # exact copies, some landed in other files below
+    rows += [r[:-2] + ("/g/taxi_2024-01-02-p000.parquet", r[-1]) for r in rows[60:90]]
+    df = trips(spark, *rows)
+    z = zones(spark, [(1, "A", "a", "x"), (2, "B", "b", "y"), (7, "C", "c1", "x"), (7, "C", "c2", "x")])
+    matches = enrich.zone_match_counts(z)
+
+    def norm(v):
+        if isinstance(v, float) and math.isnan(v):
+            return "NaN"
+        return 0.0 if v == 0.0 and isinstance(v, float) else v
+
+    def ok(r):
+        p, d = r[1], r[2]
+        in_month = p is not None and dt.datetime(2024, 1, 1) <= p < dt.datetime(2024, 2, 1)
+        valid = (
+            d is not None and p is not None and d > p
+            and r[4] is not None and (math.isnan(r[4]) or r[4] >= 0)
+            and r[10] is not None and (math.isnan(r[10]) or r[10] >= 0)
+            and r[3] is not None and r[3] >= 1
+        )
+        return in_month, valid
+
+    flags = [ok(r) for r in rows]
+    distinct_valid = {tuple(norm(v) for v in r[:-2]) for r, (m, v) in zip(rows, flags) if m and v}
+    f = quality.quality_funnel(df, 2024, 1, zone_matches=matches).first()
+    assert f.input_rows == len(rows)
+    assert f.dropped_month == sum(1 for m, _ in flags if not m)
+    assert f.dropped_invalid == sum(1 for m, v in flags if m and not v)
+    assert f.silver_rows == len(distinct_valid)
+    assert f.input_rows == f.dropped_month + f.dropped_invalid + f.dropped_duplicate + f.silver_rows
+    silver = silver_trips(df, z, 2024, 1)
+    again = quality.funnel_from_silver(df, silver, matches, 2024, 1).first()
+    assert again.asDict() == f.asDict()
+    assert quality.clean_trips(df, 2024, 1).count() == len(distinct_valid)
