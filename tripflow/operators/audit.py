@@ -117,14 +117,29 @@ TRIP_IDENTITY = [
 
 
 def trip_correction_versions(trips: DataFrame, identity: list[str] | None = None) -> DataFrame:
-    """Trips delivered in two or more versions, with their version and file counts."""
+    """Trips delivered in two or more versions, with their version and file counts.
+
+    Rows collapse first to one per (version, file); versions and files per trip are
+    then counted by two aggregates over that shared result and joined per trip.
+    Every step pre-aggregates map-side, and no row is duplicated the way two
+    distinct counts in one aggregate would.
+    """
     identity = TRIP_IDENTITY if identity is None else identity
     names = C.business_columns(trips.columns)
-    version = F.struct(*[F.col(f"`{c}`") for c in names])
-    out = trips.groupBy(*identity).agg(
-        F.count_distinct(version).alias("versions"), F.count_distinct(C.SOURCE_FILE).alias("files")
+    version_cols = [F.col(f"`{c}`") for c in names]
+    per_version_file = trips.groupBy(*version_cols, F.col(C.SOURCE_FILE)).agg(F.count(F.lit(1)).alias("_n"))
+    versions = (
+        per_version_file.groupBy(*version_cols)
+        .agg(F.count(F.lit(1)).alias("_files_of_version"))
+        .groupBy(*identity)
+        .agg(F.count(F.lit(1)).alias("versions"))
+        .where(F.col("versions") >= 2)
+    )
+    files = per_version_file.select(*identity, C.SOURCE_FILE).distinct().groupBy(*identity).agg(
+        F.count(F.lit(1)).alias("files")
     )
-    return out.where(F.col("versions") >= 2)
+    cond = [versions[c].eqNullSafe(files[c]) for c in identity]
+    return versions.join(files, cond).select(*[versions[c] for c in identity], "versions", "files")
 
 
 def checkpoint_coverage(trips: DataFrame, commits: DataFrame) -> DataFrame:
