@@ -61,16 +61,20 @@ def lineage_file_day_check(trips: DataFrame) -> DataFrame:
 
 
 def relanded_day_report(trips: DataFrame) -> DataFrame:
-    """Days whose files carry two or more batches, with their rows and distinct rows."""
+    """Days whose files carry two or more batches, with their rows and distinct rows.
+
+    Rows collapse to one per file before batches and files are counted per day.
+    """
     tagged = trips.select(
         P.file_date(C.SOURCE_FILE).alias("_day"), P.batch_of(C.SOURCE_FILE).alias("_batch"), C.SOURCE_FILE, *_keys(trips)
     )
+    per_file = tagged.groupBy("_day", "_batch", C.SOURCE_FILE).agg(F.count(F.lit(1)).alias("_rows"))
     days = (
-        tagged.groupBy("_day")
+        per_file.groupBy("_day")
         .agg(
             F.count_distinct("_batch").alias("batch_count"),
-            F.count_distinct(C.SOURCE_FILE).alias("file_count"),
-            F.count(F.lit(1)).alias("rows"),
+            F.count(F.lit(1)).alias("file_count"),
+            F.sum("_rows").alias("rows"),
         )
         .where(F.col("batch_count") >= 2)
     )
