@@ -188,7 +188,11 @@ def stream_dedup_to_silver(
         if existing is not None:
             cond = reduce(lambda a, b: a & b, [winners[f"`{k}`"].eqNullSafe(existing[f"_k_{i}"]) for i, k in enumerate(keys)])
             entering = winners.join(existing, cond, "left_anti")
-        out = enrich.enrich_zones(entering, zones, small).withColumn(BATCH_PARTITION, F.lit(batch_id).cast("bigint"))
+        out = (
+            enrich.enrich_zones(entering, zones, small)
+            .withColumn(BATCH_PARTITION, F.lit(batch_id).cast("bigint"))
+            .hint("rebalance", DATE_PARTITION)
+        )
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
