@@ -192,3 +192,17 @@ def test_lineage_keeps_blanks_percent_and_plus_in_file_names(spark):
     path = bronze.read_bronze(spark, f"{root}/bronze", schema).first()["_source_file"]
     assert path.startswith("/mnt/landing/day 1+2%x/part-")
     assert os.path.exists(os.path.join(landing, path[len("/mnt/landing/"):]))
+
+
+def test_streams_over_an_empty_landing_folder_publish_empty_results(spark):
+    root = tempfile.mkdtemp(prefix="empty-")
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    schema = business_frame(trips(spark, trip())).schema
+    store = TableStore(spark, f"{root}/tables")
+    z = zones(spark, [(1, "A", "a", "x")])
+    summary = silver_stream.stream_daily_summary(spark, landing, schema, z, store, f"{root}/cp1", 2024, 1, timeout_s=300)
+    assert summary.count() == 0 and summary.columns[0] == "trip_date"
+    counts = silver_stream.stream_quality_counts(spark, landing, schema, store, f"{root}/cp2", 2024, 1, timeout_s=300)
+    assert tuple(counts.first()) == (0, 0, 0, 0, 0)
+    assert silver_stream.stream_pickup_day_counts(spark, landing, schema, store, f"{root}/cp3", timeout_s=300).count() == 0

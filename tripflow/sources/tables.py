@@ -88,7 +88,7 @@ class TableStore:
         return self.spark.table(self.qualified(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()

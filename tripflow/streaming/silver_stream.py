@@ -47,6 +47,14 @@ def _drain(query, timeout_s: float | None):
     return query
 
 
+def _published(store: TableStore, table: str, empty_schema: str, empty_rows: list | None = None) -> DataFrame:
+    """The table a stream publishes; when no micro-batch has run yet (nothing has
+    landed), an empty result (or ``empty_rows``) is published first."""
+    if not store.exists(table):
+        store.write(store.spark.createDataFrame(empty_rows or [], empty_schema), table)
+    return store.read(table)
+
+
 def _clean_stream(stream: DataFrame, year: int, month: int) -> DataFrame:
     return stream.where(TP.in_month(year, month) & R.all_pass())
 
@@ -100,7 +108,8 @@ def stream_daily_summary(
         .start()
     )
     _drain(query, timeout_s)
-    return store.read(table).orderBy("trip_date")
+    schema = "trip_date date, trip_count bigint, total_revenue double, avg_fare double, avg_distance double"
+    return _published(store, table, schema).orderBy("trip_date")
 
 
 def stream_quality_counts(
@@ -135,9 +144,10 @@ def stream_quality_counts(
             .start()
         )
         _drain(q, timeout_s)
-    distinct_rows = store.read("distinct_valid").first()
+    distinct_rows = _published(store, "distinct_valid", "silver_rows bigint", [(0,)]).first()
     silver_rows = distinct_rows["silver_rows"] if distinct_rows is not None else 0
-    out = store.read("stage_counts").select(
+    stage_schema = "input_rows bigint, dropped_month bigint, dropped_invalid bigint, valid_rows bigint"
+    out = _published(store, "stage_counts", stage_schema, [(0, 0, 0, 0)]).select(
         "input_rows",
         "dropped_month",
         "dropped_invalid",
@@ -271,4 +281,4 @@ def stream_pickup_day_counts(
         .start()
     )
     _drain(query, timeout_s)
-    return store.read(table)
+    return _published(store, table, "pickup_date date, row_count bigint")
