@@ -138,3 +138,15 @@ def test_a_second_full_run_lands_and_ingests_nothing_and_gives_the_same_gold(spa
     run_medallion(spark, source, zones, root, 2024, 1, batch_id="0001", store=store)
     assert sorted(spark.table("flow_rerun_check.daily_summary").collect()) == first
     assert bronze.read_bronze(spark, f"{root}/bronze").count() == bronze_rows == source.count()
+
+
+def test_an_empty_source_runs_the_whole_flow_to_empty_gold(spark, tmp_path):
+    from tests.builders import trip, trips
+    from tripflow.functions.schema import business_frame
+    from tripflow.plans.medallion import run_medallion
+
+    source = business_frame(trips(spark, trip())).limit(0)
+    zones = common.zones(spark, os.path.join(data_root(), "sf0.001"))
+    store = run_medallion(spark, source, zones, str(tmp_path / "flow"), 2024, 1)
+    for name in ["silver", "daily_summary", "revenue_by_zone", "hourly_patterns", "payment_type_breakdown"]:
+        assert store.read(name).count() == 0

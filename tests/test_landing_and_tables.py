@@ -136,3 +136,12 @@ def test_zone_csv_round_trips_random_fields(spark):
     got = sorted(tuple(r) for r in zone_csv.parse_csv_lines(df).collect())
     want = sorted((i, *[f if f != "" else None for f in fields]) for i, *fields in rows)
     assert got == want
+
+
+def test_an_empty_partitioned_table_reads_empty_and_accepts_appends(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    empty = spark.range(0).withColumn("day", F.lit("2024-01-01"))
+    assert store.write(empty, "t", partition_by=["day"]).count() == 0
+    grown = store.append(spark.range(3).withColumn("day", F.lit("2024-01-02")), "t", partition_by=["day"])
+    assert grown.count() == 3
+    assert store.append(spark.range(2).withColumn("day", F.lit("2024-01-03")), "t", partition_by=["day"]).count() == 5

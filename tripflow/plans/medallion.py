@@ -102,10 +102,11 @@ def run_medallion(
         except Exception as exc:
             raise StageFailed(f"stage {name!r} failed: {exc}") from exc
 
-    batch = stage("land", lambda: landing.land_by_day(source, landing_root, batch_id))
+    stage("land", lambda: landing.land_by_day(source, landing_root, batch_id))
 
     def ingest():
-        schema, _ = bronze.track_schema(spark, f"{root}/_bronze_schema", bronze.batch_schema(spark, batch))
+        # The landed files hold exactly the source's columns and types.
+        schema, _ = bronze.track_schema(spark, f"{root}/_bronze_schema", source.schema)
         bronze.ingest_bronze(spark, landing_root, bronze_path, f"{root}/_bronze_checkpoint", schema)
         return schema
 

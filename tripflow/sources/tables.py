@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from tripflow import session
 
@@ -53,15 +54,29 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS "
-            f"SELECT * FROM {self.fmt}.`{_quote(path)}`"
-        )
+        try:
+            self._point(name, path)
+        except AnalysisException:
+            if not partition_by:
+                raise
+            # A partitioned write of no rows leaves no files to read a schema from;
+            # the empty table is stored unpartitioned, which keeps its schema.
+            path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
+            df.limit(0).write.format(self.fmt).mode("errorifexists").save(path)
+            self._point(name, path)
+            self._empty = getattr(self, "_empty", set()) | {name}
+        else:
+            self._empty = getattr(self, "_empty", set()) - {name}
         if not hasattr(self, "_current"):
             self._current = {}
         self._current[name] = path
         return self.read(name)
 
+    def _point(self, name: str, path: str) -> None:
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {self.fmt}.`{_quote(path)}`"
+        )
+
     def register(self, name: str, path: str) -> DataFrame:
         """Name existing data at ``path`` as a table without copying it."""
         self.spark.sql(
@@ -77,6 +92,10 @@ class TableStore:
         path = self.location(name)
         if path is None:
             raise ValueError(f"table {name!r} has no current version in this store")
+        if partition_by and name in getattr(self, "_empty", set()):
+            # The current version is the empty, unpartitioned stand-in: start the
+            # partitioned layout with these rows instead.
+            return self.write(df, name, partition_by=partition_by)
         writer = df.write.format(self.fmt).mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -136,7 +136,11 @@ def read_bronze(spark: SparkSession, bronze_path: str, business: T.StructType |
     before a column was added read it as NULL. Without it, file schemas are merged.
     """
     if business is not None:
-        return spark.read.schema(bronze_schema(business)).parquet(bronze_path)
+        try:
+            return spark.read.schema(bronze_schema(business)).parquet(bronze_path)
+        except AnalysisException:
+            # Nothing has been ingested yet: Bronze is empty.
+            return spark.createDataFrame([], bronze_schema(business))
     return spark.read.option("mergeSchema", "true").parquet(bronze_path)
 
 
