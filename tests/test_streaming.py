@@ -206,3 +206,19 @@ def test_streams_over_an_empty_landing_folder_publish_empty_results(spark):
     counts = silver_stream.stream_quality_counts(spark, landing, schema, store, f"{root}/cp2", 2024, 1, timeout_s=300)
     assert tuple(counts.first()) == (0, 0, 0, 0, 0)
     assert silver_stream.stream_pickup_day_counts(spark, landing, schema, store, f"{root}/cp3", timeout_s=300).count() == 0
+
+
+def test_the_named_bronze_table_ignores_files_of_uncommitted_batches(spark):
+    import shutil
+
+    root = tempfile.mkdtemp(prefix="bronze-")
+    landing = f"{root}/landing"
+    _land(spark, business_frame(trips(spark, trip(VendorID=1), trip(VendorID=2))), landing, "a")
+    schema = bronze.batch_schema(spark, landing)
+    _run(spark, root, landing, schema)
+    # a made-up leftover file of a micro-batch that never committed
+    written = glob.glob(f"{root}/bronze/*.parquet")[0]
+    shutil.copy(written, f"{root}/bronze/part-99999-leftover.snappy.parquet")
+    store = TableStore(spark, f"{root}/tables")
+    assert store.register("bronze", f"{root}/bronze").count() == 2
+    assert bronze.read_bronze(spark, f"{root}/bronze", schema).count() == 2

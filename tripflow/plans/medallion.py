@@ -108,6 +108,8 @@ def run_medallion(
         # The landed files hold exactly the source's columns and types.
         schema, _ = bronze.track_schema(spark, f"{root}/_bronze_schema", source.schema)
         bronze.ingest_bronze(spark, landing_root, bronze_path, f"{root}/_bronze_checkpoint", schema)
+        # Readers of the named table, like Spark path reads, see committed micro-batches only.
+        store.register("bronze", bronze_path, bronze.bronze_schema(schema))
         return schema
 
     schema = stage("bronze", ingest)

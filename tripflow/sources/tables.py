@@ -77,11 +77,18 @@ class TableStore:
             f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {self.fmt}.`{_quote(path)}`"
         )
 
-    def register(self, name: str, path: str) -> DataFrame:
-        """Name existing data at ``path`` as a table without copying it."""
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {self.fmt}.`{_quote(path)}`"
-        )
+    def register(self, name: str, path: str, schema=None) -> DataFrame:
+        """Name existing data at ``path`` as a table without copying it.
+
+        When ``path`` holds no data files yet and ``schema`` is given, the name
+        reads as an empty table of that schema until the next registration.
+        """
+        try:
+            self._point(name, path)
+        except AnalysisException:
+            if schema is None:
+                raise
+            return self.write(self.spark.createDataFrame([], schema), name)
         if not hasattr(self, "_current"):
             self._current = {}
         self._current[name] = path
