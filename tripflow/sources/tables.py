@@ -37,6 +37,8 @@ class TableStore:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.database = database or session.unique_name("tripflow")
+        self._current: dict[str, str] = {}
+        self._empty: set[str] = set()
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'"
         )
@@ -45,7 +47,7 @@ class TableStore:
         return f"`{self.database}`.`{name}`"
 
     def location(self, name: str) -> str | None:
-        return getattr(self, "_current", {}).get(name)
+        return self._current.get(name)
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the new contents read back by name."""
@@ -64,11 +66,9 @@ class TableStore:
             path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
             df.limit(0).write.format(self.fmt).mode("errorifexists").save(path)
             self._point(name, path)
-            self._empty = getattr(self, "_empty", set()) | {name}
+            self._empty.add(name)
         else:
-            self._empty = getattr(self, "_empty", set()) - {name}
-        if not hasattr(self, "_current"):
-            self._current = {}
+            self._empty.discard(name)
         self._current[name] = path
         return self.read(name)
 
@@ -89,8 +89,7 @@ class TableStore:
             if schema is None:
                 raise
             return self.write(self.spark.createDataFrame([], schema), name)
-        if not hasattr(self, "_current"):
-            self._current = {}
+        self._empty.discard(name)
         self._current[name] = path
         return self.read(name)
 
@@ -99,7 +98,7 @@ class TableStore:
         path = self.location(name)
         if path is None:
             raise ValueError(f"table {name!r} has no current version in this store")
-        if partition_by and name in getattr(self, "_empty", set()):
+        if partition_by and name in self._empty:
             # The current version is the empty, unpartitioned stand-in: start the
             # partitioned layout with these rows instead.
             return self.write(df, name, partition_by=partition_by)
