@@ -14,6 +14,9 @@
   appended exactly once.
 * :func:`stream_hourly_windows` counts trips per pickup hour, closing windows
   after a watermark; rows later than the watermark are dropped.
+* :func:`stream_pickup_day_counts` counts the streamed rows per pickup day.
+
+A stream that has not seen any file yet publishes an empty result.
 """
 
 from __future__ import annotations
