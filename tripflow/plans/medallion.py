@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import col, to_date
 
 from tripflow.functions import columns as C
-
 from tripflow.operators import gold, quality
 from tripflow.operators.enrich import fits_broadcast, zone_match_counts
 from tripflow.plans.silver import silver_trips
