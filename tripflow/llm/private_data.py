@@ -75,8 +75,8 @@ def _passes(kind: str, found: Column) -> Column:
     return F.lit(kind == "email")
 
 
-def _candidates(text: Column, kind: str) -> Column:
-    """All finds of a kind's pattern with their places, counted in code points.
+def _placed(text: Column, found: Column, kind: str) -> Column:
+    """The finds of a kind's pattern with their places, counted in code points.
 
     The texts between the finds, together with the finds, give each find's place.
     """
@@ -92,15 +92,21 @@ def _candidates(text: Column, kind: str) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
     pairs = F.arrays_zip(gaps.alias("gap"), found.alias("found"))
-    return F.aggregate(pairs, start, add)["spans"]
+    return F.when(F.size(found) > 0, F.aggregate(pairs, start, add)["spans"]).otherwise(start["spans"])
 
 
-def candidate_spans(text: Column) -> Column:
-    """Every candidate of every kind, in the order of :data:`KINDS`, then by place."""
-    return F.concat(*[_candidates(text, kind) for kind in KINDS])
+def candidate_spans(docs: DataFrame, row: Column) -> DataFrame:
+    """``row`` and every candidate of every kind, in the order of :data:`KINDS`, then by place.
+
+    Every pattern needs an @, a digit or an assignment, so most texts are only searched for these.
+    """
+    texts = docs.select(row.alias("row"), text_of().alias("body"))
+    told = texts.select("*", F.col("body").contains("@").alias("at"), F.col("body").rlike("[0-9=:]").alias("digit"))
+    search = lambda kind: F.when(F.col("at" if kind == "email" else "digit"), F.regexp_extract_all("body", F.lit((CHECKED | PROPOSED)[kind]), F.lit(0)))
+    found = told.select("row", "body", *[F.coalesce(search(k), F.array().cast("array<string>")).alias(k) for k in KINDS])
+    return found.select("row", F.concat(*[_placed(F.col("body"), F.col(k), k) for k in KINDS]).alias("candidates"))
 
 
 def _features(span: Column) -> list[Column]:
@@ -157,11 +163,13 @@ def _labelled(docs: DataFrame, documents: int) -> DataFrame:
     order = F.xxhash64("doc_id")
     last = docs.select(order.alias("h")).orderBy("h").limit(documents).agg(F.max("h")).first()[0]
     sample = docs.where(order <= F.lit(last)).limit(documents) if last is not None else docs.limit(0)
-    spans = sample.select(order.alias("h"), candidate_spans(text_of()).alias("spans"))
+    spans = candidate_spans(sample, order).select(F.col("row").alias("h"), F.col("candidates").alias("spans"))
     overlaps = lambda a: lambda b: b["checked"] & (b["start"] < a["end"]) & (a["start"] < b["end"])
     key = r"^(?i:password|passwd|pwd|token|secret|api_?key)|^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_|^sk-"
     known = lambda a: F.exists("spans", overlaps(a)) | ((a["kind"] == "secret") & a["found"].rlike(key))
-    rows = spans.select("h", F.explode(F.transform("spans", lambda a: F.struct(a.alias("span"), known(a).cast("double").alias("label"))))).select("h", "col.*")
+    told = F.transform("spans", lambda a: F.struct(a.alias("span"), known(a).cast("double").alias("label")))
+    # The outer form keeps the optimizer from testing the array's size first, which would build it twice.
+    rows = spans.select("h", F.explode_outer(told)).where("col is not null").select("h", "col.*")
     return rows.select("h", "label", "span.kind", *[f.alias(f"f{i}") for i, f in enumerate(_features(F.col("span")))])
 
 
@@ -201,8 +209,7 @@ def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     A null text has none. Equal rows get equal spans.
     """
-    found = docs.select(whole_row(docs).alias("row"), candidate_spans(text_of()).alias("candidates"))
-    return found.select("row", F.filter("candidates", model.accepts).alias("spans"))
+    return candidate_spans(docs, whole_row(docs)).select("row", F.filter("candidates", model.accepts).alias("spans"))
 
 
 def redact(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
