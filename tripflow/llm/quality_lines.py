@@ -106,7 +106,9 @@ def keep_clean(docs: DataFrame, max_loss: float = MAX_LOSS) -> DataFrame:
     """
     fresh = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
     same = F.col("clean_text") == F.col("row.text")
-    return judge_documents(docs, max_loss).where("kept").select(
+    # A filter on the verdict itself would be moved below the steps that lead to it and repeat them for every word.
+    passed = F.explode_outer(F.when(F.col("kept"), F.array(F.lit(True)))).alias("passed")
+    return judge_documents(docs, max_loss).select("row", "clean_text", passed).where("passed").select(
         *[F.when(same, F.col(f"row.`{c}`")).otherwise(fresh[c]).alias(c) if c in fresh else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
     )
 
