@@ -1,7 +1,7 @@
 """Exact money measures.
 
 Sums and means are computed exactly: each value is taken to four decimals as a
-``DECIMAL(18,4)`` (NaN, infinity and values too large for it become NULL), summed
+``DECIMAL(28,4)`` (NaN, infinity and values of 10^24 or more become NULL), summed
 as a decimal, and only the final result is rounded half away from zero. A mean is
 rounded from the exact quotient with integer arithmetic, so it never suffers the
 double rounding of ``round(avg(x), 2)`` and does not depend on partitioning or row
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,4)"
+MONEY = "decimal(28,4)"
 
 
 def as_money(col: Column | str) -> Column:

@@ -27,6 +27,18 @@ def batch_path(root: str, batch_id: str) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
+def _success_marker(spark: SparkSession, path: str):
+    """The file system of a batch's folder, and the marker that a finished write leaves there."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), marker
+
+
+def is_landed(spark: SparkSession, path: str) -> bool:
+    """Whether a batch's folder holds a finished write, not just the remains of a killed one."""
+    files, marker = _success_marker(spark, path)
+    return files.exists(marker)
+
+
 def land_by_day(
     trips: DataFrame,
     root: str,
@@ -37,18 +49,21 @@ def land_by_day(
 ) -> str:
     """Write ``trips`` by pickup date into the batch's folder and return that folder.
 
-    Landing a batch id that already exists does nothing. With ``replace=True`` the
-    days present in ``trips`` replace that batch's days of the same date and every
-    other day stays untouched (dynamic partition overwrite).
+    Landing a batch id that has already landed does nothing; what a killed write left
+    is replaced. With ``replace=True`` the days present in ``trips`` replace that
+    batch's days of the same date and every other day stays untouched (dynamic
+    partition overwrite).
     """
     path = batch_path(root, batch_id)
+    spark = trips.sparkSession
+    if not replace and is_landed(spark, path):
+        return path
     dated = trips.withColumn(DATE_PARTITION, TP.pickup_date(ts)).hint("rebalance", DATE_PARTITION)
     writer = dated.write.partitionBy(DATE_PARTITION).option("maxRecordsPerFile", max_records_per_file)
-    if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("ignore")
-    writer.parquet(path)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    # Overwriting single days leaves no marker of its own.
+    files, marker = _success_marker(spark, path)
+    files.create(marker, True).close()
     return path
 
 

@@ -8,6 +8,7 @@ no reader ever finds the name missing or half written.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,12 @@ class TableStore:
         return f"`{self.database}`.`{name}`"
 
     def location(self, name: str) -> str | None:
+        """The folder of the table's current version, also if another store has written it."""
+        if name not in self._current and self.exists(name):
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'View Text'").first()
+            stored = re.search(r"FROM \w+\.`((?:[^`]|``)+)`", details["data_type"]) if details else None
+            if stored:
+                self._current[name] = stored[1].replace("``", "`")
         return self._current.get(name)
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:

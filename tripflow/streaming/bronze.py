@@ -35,8 +35,8 @@ from tripflow.functions import schema as S
 from tripflow.operators.enrich import fits_broadcast
 
 # Files older than this relative to the newest file seen would be skipped by the
-# file source; landing files may arrive weeks late, so keep the window wide.
-MAX_FILE_AGE = "3650d"
+# file source; a thousand years is more than any file's time can differ.
+MAX_FILE_AGE = "365000d"
 # Files per micro-batch: a large backlog drains in several bounded micro-batches,
 # oldest files first, instead of one batch holding everything.
 MAX_FILES_PER_TRIGGER = 10_000
