@@ -26,7 +26,7 @@ BANDS, ROWS = 32, 5
 #: Values compared at a time, and the probability of a link below which a pair is dropped.
 STEP, TOLERANCE = 16, 1e-5
 #: Texts of a group that are all compared with one another.
-SMALL = 256
+SMALL = 64
 SKETCH = "doc_id long, text_key string, signature binary, shingles binary, bands array<long>"
 
 
@@ -132,6 +132,10 @@ def find_links(spark: SparkSession, sketches: DataFrame, members: DataFrame, thr
         groups = members.groupBy("band").agg(F.min(F.struct("doc_id", "label")).alias("first"), F.count("*").alias("n"), F.min("label").alias("l"), F.max("label").alias("m"))
         groups = groups.where("l < m").select("band", F.col("first.doc_id").alias("a"), F.col("first.label").alias("la"), "n")
         placed = members.select("band", F.col("doc_id").alias("b"), F.col("label").alias("lb")).join(groups, "band")
+        if number == 0:
+            # Most texts share no band with another; later steps needn't carry their sketches.
+            sketches.join(placed.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi").drop("bands").write.parquet(f"{folder}/sketches")
+            sketches = spark.read.parquet(f"{folder}/sketches")
         left = placed.where(F.col("n") <= SMALL).select("band", F.col("b").alias("a"), F.col("lb").alias("la"))
         small = placed.where(F.col("n") <= SMALL).select("band", "b", "lb").join(left, "band").where("a < b and la != lb")
         large = placed.where((F.col("n") > SMALL) & (F.col("a") < F.col("b")))
