@@ -53,7 +53,9 @@ def test_suffix_order_is_right():
         assert repeated_passages.suffix_order(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_passages_match_all_strings(spark, texts):
+@pytest.mark.parametrize("together", [2, repeated_passages.TOGETHER])  # 2: most groups are split
+def test_repeated_passages_match_all_strings(spark, texts, monkeypatch, together):
+    monkeypatch.setattr(repeated_passages, "TOGETHER", together)
     seen, expected = set(), {}
     for doc_id, text in enumerate(texts):
         data = (text or "").encode()

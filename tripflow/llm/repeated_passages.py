@@ -2,8 +2,11 @@
 
 Every string of 100 bytes holds an anchor: the 32 bytes with the least hash among those in
 it. Equal strings have equal anchors, so only the surroundings of anchors that occur twice
-are compared. Equal surroundings count once. The others are put in suffix order, in which
-equal strings are neighbours, and all but the earliest of them are removed.
+matter. Equal surroundings count once, by their hash. Anchors with several surroundings get
+these as bytes: strings that reach about as far to the left form a group, which keeps what
+all of them share as one sign. A group's texts are put in suffix order, in which equal
+strings are neighbours, and all but the earliest are removed. A very large group is split
+further by how far its strings reach, down to single strings, which a plain count settles.
 
 The suffix order is built from groups of suffixes that begin with the same Lyndon word.
 Pointers to the next smaller suffix give the words; groups follow the order of their words,
@@ -13,20 +16,25 @@ and one pass over the finished part of the order puts each group's suffixes in p
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.texts import text_of
+from tripflow.llm.texts import stored, text_of
 from tripflow.session import run_folder
 from tripflow.sources.tables import read_table
 
 LENGTH, ANCHOR = 100, 32
 SPREAD = LENGTH - ANCHOR
-#: Surroundings that are put in order together, about.
+#: Members of a group that are put in order at once; larger groups are split first.
 TOGETHER = 4000
+#: Into how many ranges of reach a group is split.
+PARTS = 3
+#: Neither byte occurs in UTF-8: what a group shares, and a zero byte of a text.
+SHARED, ZERO = b"\xff", b"\xfe"
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -39,20 +47,28 @@ def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def anchors_of(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors in a text."""
+def anchors_of(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the anchors in a text, their hashes and those of up to 68 bytes on either side."""
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    h = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    # Zeros stand for what is missing at the text's ends, as bytes count from one.
+    h = np.zeros(len(data) + 2 * SPREAD, np.uint64)
+    h[SPREAD:-SPREAD] = np.frombuffer(data, np.uint8)
+    h[SPREAD:-SPREAD] += np.uint64(1)
     width = 1
     while width < ANCHOR:
         h = (h[:-width] * np.uint64(0x9E3779B97F4A7C15)) ^ (h[width:] + (h[width:] >> np.uint64(29)))
         width *= 2
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-    least = _sliding(h, SPREAD + 1, np.minimum)
+    inner = h[SPREAD:-SPREAD]
+    least = _sliding(inner, SPREAD + 1, np.minimum)
     edge = np.zeros(SPREAD, np.uint64)
-    places = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), SPREAD + 1, np.maximum) == h)
-    return places, h[places].view(np.int64)
+    places = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), SPREAD + 1, np.maximum) == inner)
+    around = np.zeros(len(places), np.uint64)
+    for step in (0, 32, 64, 96, 128, 2 * SPREAD):
+        around = (around ^ h[places + step]) * np.uint64(0x94D049BB133111EB)
+        around ^= around >> np.uint64(31)
+    return places, inner[places].view(np.int64), around.view(np.int64)
 
 
 def suffix_order(text: bytes) -> list[int]:
@@ -88,92 +104,136 @@ def suffix_order(text: bytes) -> list[int]:
     return order
 
 
-def later_copies(parts: list[tuple[bytes, int, tuple[int, int]]]) -> list[list[int]]:
-    """For surroundings (bytes, length before the anchor, doc_id and start): offsets of strings that start earlier elsewhere."""
-    text = b"\x00".join(p[0] for p in parts)
-    owner = np.repeat(np.arange(len(parts)), [len(p[0]) + 1 for p in parts])
-    begins = np.cumsum([0] + [len(p[0]) + 1 for p in parts])
-    out: list[list[int]] = [[] for _ in parts]
-    equal: list[tuple[tuple[int, int], int, int]] = []
-    before = None
-
-    def settle() -> None:
-        if len(equal) > 1:
-            first = min(e[0] for e in equal)
-            for place, part, offset in equal:
-                if place != first:
-                    out[part].append(offset)
+def later_copies(members: list[tuple[bytes, bytes, tuple[int, int]]], low: int, high: int) -> list[tuple[int, int]]:
+    """Starts (doc_id, place) of strings of one group that start earlier elsewhere.
 
+    ``members``: the bytes to the left and right of what the group shares, and the anchor's
+    place. The strings reach ``low`` to ``high`` bytes to the anchor's left.
+    """
+    # In falling order no Lyndon word reaches beyond its member.
+    parts = sorted(((left.replace(b"\0", ZERO) + SHARED + right.replace(b"\0", ZERO), len(left), at) for left, right, at in members), reverse=True)
+    text = b"\0".join(p[0] for p in parts)
+    owner = [i for i, p in enumerate(parts) for _ in range(len(p[0]) + 1)]
+    begins = np.cumsum([0] + [len(p[0]) + 1 for p in parts]).tolist()
+    size = high - low + 1
+    out: list[tuple[int, int]] = []
+    equal: list[tuple[int, int]] = []
+    before = None
     for start in suffix_order(text):
-        part = int(owner[start])
-        offset = start - int(begins[part])
-        data, left, (doc, at) = parts[part]
-        if offset > left or offset + LENGTH > len(data):
+        part, left, (doc, place) = parts[owner[start]]
+        offset = start - begins[owner[start]]
+        if offset > left or offset + size > len(part):
             continue
-        string = data[offset : offset + LENGTH]
+        string = part[offset : offset + size]
         if string != before:
-            settle()
+            out += sorted(equal)[1:]
             equal, before = [], string
-        equal.append(((doc, at + offset), part, offset))
-    settle()
-    return out
-
-
-def _ranges(starts: np.ndarray) -> list[int]:
-    """Sorted starts as first, last, first, last, ..."""
-    if not len(starts):
-        return []
-    gaps = np.flatnonzero(np.diff(starts) > 1)
-    return np.stack([starts[np.concatenate([[0], gaps + 1])], starts[np.concatenate([gaps, [len(starts) - 1]])]], 1).ravel().tolist()
+        equal.append((doc, place - low - left + offset))
+    return out + sorted(equal)[1:]
+
+
+def _without_firsts(rows: DataFrame, firsts: DataFrame, by: list[str]) -> DataFrame:
+    """Rows that have an equal one earlier, with all of their strings as one range of starts."""
+    repeated = firsts.where("n > 1").select(*by, "first")
+    later = rows.join(repeated, by).where("first.doc_id != doc_id or first.place != place")
+    return later.select("doc_id", (F.col("place") - F.col("most")).alias("begin"), (F.col("place") - F.col("least")).alias("last"))
+
+
+def _split(rows: DataFrame) -> DataFrame:
+    """Each row once for each range of reach, with what all strings of that range share moved to the key."""
+    low, high, n = F.col("low"), F.col("high"), F.length("left")
+    step = F.ceil((high - low + 1) / PARTS).cast("int")
+    each = rows.select("*", F.explode(F.sequence(low, high, step)).alias("from")).withColumn("to", F.least(F.col("from") + step - 1, high))
+    a, b = F.col("from") - low, high - F.col("to")
+    begin = F.greatest(n - (F.col("to") - low), F.lit(0))
+    return (
+        each.where((n >= a) & (F.length("right") >= b))
+        .select(
+            F.xxhash64("key", F.substring("left", n - a + 1, a), F.substring("right", F.lit(1), b), "from").alias("key"),
+            "doc_id",
+            "place",
+            F.col("from").alias("low"),
+            F.col("to").alias("high"),
+            F.substring("left", begin + 1, n - a - begin).alias("left"),
+            F.substring("right", b + 1, F.col("to") - F.col("from")).alias("right"),
+        )
+        .withColumn("most", F.col("low") + F.length("left"))
+        .withColumn("least", F.col("high") - F.length("right"))
+        .where("least <= most")
+    )
+
+
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = []
+        for m in batch.itertuples(index=False):
+            members = [(x["left"], x["right"], (x["first"]["doc_id"], x["first"]["place"])) for x in m.members]
+            found += later_copies(members, m.low, m.high)
+        starts = pd.DataFrame(found, columns=["doc_id", "begin"])
+        yield starts.assign(last=starts["begin"])
 
 
 def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``ranges`` of starts (first, last, ...) of strings that occur earlier."""
-    folder = run_folder(spark, "repeated-passages")
-    texts = docs.select("doc_id", F.encode(text_of(), "UTF-8").alias("data"))
+    """Ranges of starts (``doc_id``, ``begin``, ``last``) of strings that occur earlier."""
+    folder, number = run_folder(spark, "repeated-passages"), 0
+    texts = docs.where("doc_id is not null").select("doc_id", F.encode(text_of(), "UTF-8").alias("data"))
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [anchors_of(d) for d in batch["data"]]
+            counts = [len(p) for p, _, _ in found]
+            place = np.concatenate([p for p, _, _ in found])
+            size = np.repeat(batch["data"].map(len).to_numpy(), counts)
             yield pd.DataFrame({
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(p) for p, _ in found]),
-                "place": np.concatenate([p for p, _ in found]),
-                "anchor": np.concatenate([h for _, h in found]),
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts),
+                "place": place,
+                "key": np.concatenate([h for _, h, _ in found]),
+                "around": np.concatenate([h for _, _, h in found]),
+                "most": np.minimum(place, SPREAD),
+                "least": np.maximum(place + LENGTH - size, 0),
             })
 
-    anchors = texts.mapInPandas(mark, "doc_id long, place long, anchor long")
-    twice = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = anchors.join(twice, "anchor").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-
-    # Each anchor with up to 68 bytes before it and 100 from its start on.
-    each = texts.join(places, "doc_id").select("doc_id", "data", F.explode("places").alias("place"))
-    begin = F.greatest(F.col("place") - SPREAD, F.lit(0)).cast("int")
-    around = each.select("doc_id", begin.alias("start"), (F.col("place") - begin).cast("int").alias("left"), F.substring("data", begin + 1, F.col("place").cast("int") + LENGTH - begin).alias("around"), F.substring("data", F.col("place").cast("int") + 1, F.lit(ANCHOR)).alias("core"))
-    around.write.parquet(f"{folder}/around")
-    around = spark.read.parquet(f"{folder}/around")
-    distinct = around.groupBy("core", "left", "around").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    several = distinct.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
-    compared = distinct.join(several, "core")
-    parts = max(1, compared.count() // TOGETHER)
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        rows = [(a, left, (f["doc_id"], f["start"])) for a, left, f in zip(group["around"], group["left"], group["first"], strict=True)]
-        ranges = [_ranges(np.sort(np.array([r[2][1] + o for o in found], np.int64))) for r, found in zip(rows, later_copies(rows), strict=True)]
-        return pd.DataFrame({"doc_id": [r[2][0] for r in rows], "ranges": ranges})
-
-    firsts = compared.groupBy(F.pmod(F.xxhash64("core"), F.lit(parts)).alias("part")).applyInPandas(compare, "doc_id long, ranges array<long>")
-    # Whatever has equal surroundings earlier is a copy as a whole.
-    last = F.least(F.col("start") + F.col("left"), F.col("start") + F.length("around") - LENGTH)
-    copies = around.join(distinct, ["core", "left", "around"]).where("first.doc_id != doc_id or first.start != start").where(last >= F.col("start"))
-    whole = copies.select("doc_id", F.array(F.col("start").cast("long"), last.cast("long")).alias("ranges"))
-    return firsts.where(F.size("ranges") > 0).unionByName(whole).groupBy("doc_id").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    marks = stored(texts.mapInPandas(mark, "doc_id long, place int, key long, around long, most int, least int"), f"{folder}/marks")
+    twice = marks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    marks = stored(marks.join(twice, "key"), f"{folder}/repeated")
+    first = F.min(F.struct("doc_id", "place")).alias("first")
+    firsts = stored(marks.groupBy("key", "around").agg(first, F.count("*").alias("n")), f"{folder}/firsts")
+    ranges = [stored(_without_firsts(marks, firsts, ["key", "around"]), f"{folder}/ranges")]
+
+    several = firsts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    places = firsts.join(several, "key").groupBy("first.doc_id").agg(F.collect_list(F.struct("key", "first.place")).alias("places"))
+    place = F.col("at.place")
+    begin = F.greatest(place - SPREAD, F.lit(0))
+    rows = texts.join(places, "doc_id").select("doc_id", "data", F.explode("places").alias("at")).select(
+        "at.key",
+        "doc_id",
+        "at.place",
+        F.lit(0).alias("low"),
+        F.lit(SPREAD).alias("high"),
+        F.substring("data", begin + 1, place - begin).alias("left"),
+        F.substring("data", place + ANCHOR + 1, F.lit(SPREAD)).alias("right"),
+    )
+    while True:
+        rows = stored(_split(rows), f"{folder}/rows-{number}")
+        by = ["key", "low", "high", "left", "right"]
+        firsts = stored(rows.groupBy(by).agg(first, F.count("*").alias("n")), f"{folder}/firsts-{number}")
+        ranges.append(stored(_without_firsts(rows, firsts, by), f"{folder}/ranges-{number}"))
+        sizes = firsts.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+        groups = firsts.join(sizes, "key")
+        small = groups.where(F.col("members") <= TOGETHER).groupBy("key", "low", "high").agg(F.collect_list(F.struct("left", "right", "first")).alias("members"))
+        ranges.append(stored(small.select("low", "high", "members").mapInPandas(_compare, "doc_id long, begin int, last int"), f"{folder}/compared-{number}"))
+        rows = groups.where(F.col("members") > TOGETHER).select("key", "first.doc_id", "first.place", "low", "high", "left", "right")
+        if rows.isEmpty():
+            return reduce(DataFrame.unionByName, ranges)
+        number += 1
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """What is left of each text: ``doc_id``, ``kept`` bytes, ``n_bytes``, ``n_removed``, ``n_spans``.
 
     Overlapping strings count, and all are judged on the texts as they came. A null text
-    counts as empty. Rows that share a doc_id are taken for the same text.
+    counts as empty. Rows that share a doc_id are taken for the same text. Texts without a
+    doc_id stay whole.
     """
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,14 +242,16 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
             for doc_id, data, ranges in zip(batch["doc_id"], batch["data"], batch["ranges"], strict=True):
                 change = np.zeros(len(data) + 1, np.int64)
                 if ranges is not None:
-                    np.add.at(change, ranges[::2], 1)
-                    np.add.at(change, ranges[1::2] + LENGTH, -1)
+                    # Rows that share a doc_id can differ in length.
+                    np.add.at(change, np.minimum([r["begin"] for r in ranges], len(data)), 1)
+                    np.add.at(change, np.minimum([r["last"] + LENGTH for r in ranges], len(data)), -1)
                 gone = change.cumsum()[:-1] > 0
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 rows.append((doc_id, np.frombuffer(data, np.uint8)[~gone].tobytes(), len(data), int(gone.sum()), spans))
             yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    texts = docs.select("doc_id", F.encode(text_of(), "UTF-8").alias("data")).join(find_repeats(spark, docs), "doc_id", "left")
+    ranges = find_repeats(spark, docs).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "last")).alias("ranges"))
+    texts = docs.select("doc_id", F.encode(text_of(), "UTF-8").alias("data")).join(ranges, "doc_id", "left")
     return texts.mapInPandas(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 

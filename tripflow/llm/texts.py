@@ -22,3 +22,15 @@ def words_of(text: Column) -> Column:
 def whole_row(df: DataFrame) -> Column:
     """All columns as one struct, so that new columns can't clash with them."""
     return F.struct(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows``, written to a new folder and read back. Shuffle files that only the write needed are removed after it."""
+    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, "false")
+    conf.set(setting, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        conf.set(setting, before)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
