@@ -169,8 +169,12 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for m in batch.itertuples(index=False):
             members = [(x["left"], x["right"], (x["first"]["doc_id"], x["first"]["place"])) for x in m.members]
             found += later_copies(members, m.low, m.high)
-        starts = pd.DataFrame(found, columns=["doc_id", "begin"])
-        yield starts.assign(last=starts["begin"])
+        starts = np.array(sorted(set(found)), np.int64).reshape(-1, 2)
+        # Neighbouring starts make one range.
+        step = np.diff(starts, axis=0)
+        breaks = np.flatnonzero((step[:, 0] != 0) | (step[:, 1] != 1))
+        heads, tails = np.concatenate([[0], breaks + 1])[: len(starts)], np.concatenate([breaks, [len(starts) - 1]])[: len(starts)]
+        yield pd.DataFrame({"doc_id": starts[heads, 0], "begin": starts[heads, 1], "last": starts[tails, 1]})
 
 
 def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -194,13 +198,14 @@ def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
             })
 
     marks = stored(texts.mapInPandas(mark, "doc_id long, place int, key long, around long, most int, least int"), f"{folder}/marks")
-    twice = marks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Stored, such counts are small enough to broadcast, or joined with hot keys split.
+    twice = stored(marks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), f"{folder}/twice")
     marks = stored(marks.join(twice, "key"), f"{folder}/repeated")
     first = F.min(F.struct("doc_id", "place")).alias("first")
     firsts = stored(marks.groupBy("key", "around").agg(first, F.count("*").alias("n")), f"{folder}/firsts")
     ranges = [stored(_without_firsts(marks, firsts, ["key", "around"]), f"{folder}/ranges")]
 
-    several = firsts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    several = stored(firsts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), f"{folder}/several")
     places = firsts.join(several, "key").groupBy("first.doc_id").agg(F.collect_list(F.struct("key", "first.place")).alias("places"))
     place = F.col("at.place")
     begin = F.greatest(place - SPREAD, F.lit(0))
@@ -218,7 +223,7 @@ def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
         by = ["key", "low", "high", "left", "right"]
         firsts = stored(rows.groupBy(by).agg(first, F.count("*").alias("n")), f"{folder}/firsts-{number}")
         ranges.append(stored(_without_firsts(rows, firsts, by), f"{folder}/ranges-{number}"))
-        sizes = firsts.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+        sizes = stored(firsts.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), f"{folder}/sizes-{number}")
         groups = firsts.join(sizes, "key")
         small = groups.where(F.col("members") <= TOGETHER).groupBy("key", "low", "high").agg(F.collect_list(F.struct("left", "right", "first")).alias("members"))
         ranges.append(stored(small.select("low", "high", "members").mapInPandas(_compare, "doc_id long, begin int, last int"), f"{folder}/compared-{number}"))
