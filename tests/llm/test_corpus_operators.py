@@ -24,7 +24,8 @@ def texts():
     return [*docs, None, "", "  ", "one", "one", "z" * 5000]
 
 
-def test_similar_documents_match_all_pairs(spark, texts, monkeypatch):
+@pytest.mark.parametrize("partings", [0, 1])
+def test_similar_documents_match_all_pairs(spark, texts, monkeypatch, partings):
     shingles = []
     for text in texts:
         words = (text or "").split()
@@ -41,6 +42,8 @@ def test_similar_documents_match_all_pairs(spark, texts, monkeypatch):
                 parent[y] = x
     docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
     monkeypatch.setattr(similar_documents, "SMALL", 2)  # most groups take the way of large ones
+    monkeypatch.setattr(similar_documents, "PARTINGS", partings)
+    monkeypatch.setattr(similar_documents, "BLOCK", 2)
     got = {r.doc_id: r for r in similar_documents.group_similar(spark, docs).collect()}
     assert {i: r.class_id for i, r in got.items()} == {i: top(i) for i in range(len(texts))}
     assert all(r.links > 0 for r in got.values() if r.class_id != r.doc_id)

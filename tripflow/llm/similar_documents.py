@@ -2,8 +2,9 @@
 
 Texts with the same words are one text from the start. Every text gets 160 MinHash values;
 texts that share a band of five are candidates. In a large group the texts are first compared
-with one of them, which settles most and parts the rest by distance. A pair is compared a few MinHash values at a time and dropped as soon as it is very unlikely to
-reach the threshold; all other pairs are verified on their full shingle sets.
+with one of them, which settles most and parts the rest by distance; what is left is compared
+in blocks. A pair is compared a few MinHash values at a time and dropped as soon as it is very
+unlikely to reach the threshold; all other pairs are verified on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.texts import text_of, words_of
+from tripflow.llm.texts import stored, text_of, words_of
 from tripflow.session import run_folder
 from tripflow.sources.tables import read_table
 
@@ -27,6 +28,8 @@ BANDS, ROWS = 32, 5
 STEP, TOLERANCE = 16, 1e-5
 #: Texts of a group that are all compared with one another.
 SMALL = 64
+#: How often a larger group is parted by distance from one text, and the size of the blocks compared after that.
+PARTINGS, BLOCK = 2, 500
 SKETCH = "doc_id long, text_key string, signature binary, shingles binary, bands array<long>"
 
 
@@ -114,6 +117,59 @@ def _compared(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFr
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(compare, "a long, b long, j double")
 
 
+def block_links(ids: np.ndarray, signatures: np.ndarray, shingles: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
+    """Links that connect all similar texts of a block, one fewer than texts at most."""
+    n, sizes = len(ids), np.array([len(x) for x in shingles])
+    same, open_pairs = np.zeros((n, n), np.int16), np.ones((n, n), bool)
+    for step, least in enumerate(least_matches(threshold)):
+        for column in signatures.T[step * STEP : (step + 1) * STEP]:
+            same += column[:, None] == column
+        open_pairs &= same >= least
+    _, place, counts = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    owner, shared = np.repeat(np.arange(n), sizes), counts > 1
+    column = (np.cumsum(shared) - 1)[place]
+    order = np.argsort(column, kind="stable")
+    order = order[shared[place[order]]]
+    owner, column = owner[order], column[order]
+    common = np.zeros((n, n), np.float32)
+    for start in range(0, int(shared.sum()), 2048):
+        chosen = slice(*np.searchsorted(column, [start, start + 2048]))
+        holds = np.zeros((n, 2048), np.float32)
+        holds[owner[chosen], column[chosen] - start] = 1
+        common += holds @ holds.T
+    linked = open_pairs & (common >= threshold * (sizes[:, None] + sizes - common).astype(np.float64) - 1e-9)
+    links, new = [], np.ones(n, bool)
+    for root in range(n):
+        queue = [root] if new[root] else []
+        new[root] = False
+        for x in queue:
+            found = np.flatnonzero(linked[x] & new)
+            new[found] = False
+            queue += found.tolist()
+            links += [tuple(sorted((int(ids[x]), int(ids[y])))) for y in found]
+    return links
+
+
+def _in_blocks(groups: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Links within groups (``band``, ``n``, ``b``) of any size: each two blocks of a group meet in one task."""
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for members in batch["members"]:
+                ids = np.array([m["b"] for m in members])
+                signatures = np.stack([np.frombuffer(m["signature"], np.uint32) for m in members])
+                links = block_links(ids, signatures, [np.frombuffer(m["shingles"], np.uint32) for m in members], threshold)
+                yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("b"), blocks)
+    each = groups.select("band", "b", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"), blocks.alias("blocks"))
+    # A block meets itself only where there is no other.
+    each = each.where("own != other or blocks = 1").select("band", "b", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    full = each.join(sketches.select(F.col("doc_id").alias("b"), "signature", "shingles"), "b")
+    return full.groupBy("band", "x", "y").agg(F.collect_list(F.struct("b", "signature", "shingles")).alias("members")).select("members").mapInPandas(link, "a long, b long")
+
+
 def find_links(spark: SparkSession, sketches: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """Links that connect all similar texts. ``members``: ``band`` and ``doc_id``.
 
@@ -121,7 +177,8 @@ def find_links(spark: SparkSession, sketches: DataFrame, members: DataFrame, thr
     member. In a larger group only the first text meets all others. By their distance from
     it the others fall into two new groups: those that may be like a settled text, and those
     that are too far for that. Texts within their own distance of both bounds go to either.
-    Texts that earlier links have joined under one label need no further comparison.
+    Texts that earlier links have joined under one label need no further comparison. After
+    :data:`PARTINGS` rounds the groups that are still large are compared in blocks.
     """
     folder, number, links = run_folder(spark, "similar-documents"), 0, None
     near = 1 - 2 * (1 - threshold)
@@ -138,12 +195,15 @@ def find_links(spark: SparkSession, sketches: DataFrame, members: DataFrame, thr
             sketches = spark.read.parquet(f"{folder}/sketches")
         left = placed.where(F.col("n") <= SMALL).select("band", F.col("b").alias("a"), F.col("lb").alias("la"))
         small = placed.where(F.col("n") <= SMALL).select("band", "b", "lb").join(left, "band").where("a < b and la != lb")
-        large = placed.where((F.col("n") > SMALL) & (F.col("a") < F.col("b")))
+        large = placed.where((F.col("n") > SMALL) & (F.col("a") < F.col("b")) & F.lit(number < PARTINGS))
         pairs = small.select("a", "b").unionByName(large.where("la != lb").select("a", "b")).distinct()
         _compared(pairs, sketches, near).write.parquet(f"{folder}/pairs-{number}")
         judged = spark.read.schema("a long, b long, j double").parquet(f"{folder}/pairs-{number}")
         found = judged.where(F.col("j") >= threshold).select("a", "b").distinct()
         links = found if links is None else links.unionByName(found)
+        if number == PARTINGS:
+            rest = stored(_in_blocks(placed.where(F.col("n") > SMALL), sketches, threshold), f"{folder}/blocks")
+            return links.unionByName(rest).distinct()
         if large.isEmpty():
             return links
         j = F.coalesce("j", F.lit(1.0))  # not compared: joined already
