@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import trip, trips
 from tripflow.functions import measures
+from tripflow.operators import anomaly, audit
 from tripflow.sources import landing
 from tripflow.sources.tables import TableStore
 from tripflow.streaming import bronze
@@ -41,3 +42,16 @@ def test_another_store_can_append(spark, tmp_path):
     first.write(spark.range(3), "numbers")
     second = TableStore(spark, str(tmp_path), database=first.database)
     assert second.append(spark.range(2), "numbers").agg(F.count("*")).first()[0] == 5
+
+
+def test_values_that_are_no_numbers_do_not_stop_the_fare_model(spark):
+    nan = float("nan")
+    rows = [trip(trip_distance=float(i), fare_amount=3.0 + 2 * i + i % 2) for i in range(1, 30)]
+    scored = anomaly.score_fares(trips(spark, *rows, trip(trip_distance=nan), trip(fare_amount=nan))).collect()
+    assert len(scored) == 31
+    assert [(r.anomaly_score, r.is_anomaly) for r in scored if r.fare_amount != r.fare_amount] == [(None, True)]
+
+
+def test_files_without_a_day_are_not_reported_as_landed_again(spark):
+    rows = trips(spark, *[trip(_source_file=f"/landing/feed=000/batch=00{i}/taxi.parquet") for i in (1, 2)])
+    assert audit.relanded_day_report(rows).count() == 0

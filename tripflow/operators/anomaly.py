@@ -38,7 +38,7 @@ def trip_features(trips: DataFrame) -> DataFrame:
     return trips.select(
         *[F.col(f"`{c}`") for c in trips.columns],
         (TP.duration_micros() / F.lit(60_000_000.0)).alias("duration_min"),
-        F.coalesce(F.col(C.DISTANCE), F.lit(0.0)).alias("_distance"),
+        F.coalesce(F.nanvl(C.DISTANCE, F.lit(0.0)), F.lit(0.0)).alias("_distance"),
         *[F.coalesce(F.col(c).cast("string"), F.lit("none")).alias(f"_{c}_key") for c in CATEGORICAL],
     )
 
@@ -89,13 +89,16 @@ def score_fares(clean: DataFrame, threshold: float = SCORE_THRESHOLD, rounds: in
 
     The model reads its inputs several times, so the assembled features are
     written once to the shared checkpoint folder and every pass reads them there
-    instead of recomputing the clean trips.
+    instead of recomputing the clean trips. A fare that is no number can't be scored:
+    such a trip is flagged and has no score.
     """
     session.shared_root(clean.sparkSession)
-    usable = trip_features(clean.where(F.col(C.FARE).isNotNull() & ~F.isnan(C.FARE))).checkpoint(eager=True)
+    trips = trip_features(clean.where(F.col(C.FARE).isNotNull())).checkpoint(eager=True)
+    usable = trips.where(~F.isnan(C.FARE))
     features = feature_pipeline().fit(usable).transform(usable).checkpoint(eager=True)
     model, scale = fit_fare_model(features, rounds)
-    scored = model.transform(features)
+    unscored = trips.where(F.isnan(C.FARE)).withColumn("expected_fare", F.lit(None).cast("double"))
+    scored = model.transform(features).select(unscored.columns).unionByName(unscored)
     residual = F.col(C.FARE) - F.col("expected_fare")
     score = residual / F.lit(scale if scale > 0 else 1.0)
     return scored.select(
@@ -111,5 +114,5 @@ def score_fares(clean: DataFrame, threshold: float = SCORE_THRESHOLD, rounds: in
         F.round("expected_fare", 2).alias("expected_fare"),
         F.round(residual, 2).alias("residual"),
         F.round(score, 3).alias("anomaly_score"),
-        (F.abs(score) > F.lit(threshold)).alias("is_anomaly"),
+        F.coalesce(F.abs(score) > F.lit(threshold), F.lit(True)).alias("is_anomaly"),
     )

@@ -63,11 +63,12 @@ def lineage_file_day_check(trips: DataFrame) -> DataFrame:
 def relanded_day_report(trips: DataFrame) -> DataFrame:
     """Days whose files carry two or more batches, with their rows and distinct rows.
 
-    Rows collapse to one per file before batches and files are counted per day.
+    Rows collapse to one per file before batches and files are counted per day. Files
+    without a day in their name belong to none and are left out.
     """
     tagged = trips.select(
         P.file_date(C.SOURCE_FILE).alias("_day"), P.batch_of(C.SOURCE_FILE).alias("_batch"), C.SOURCE_FILE, *_keys(trips)
-    )
+    ).where("_day is not null")
     per_file = tagged.groupBy("_day", "_batch", C.SOURCE_FILE).agg(F.count(F.lit(1)).alias("_rows"))
     days = (
         per_file.groupBy("_day")
