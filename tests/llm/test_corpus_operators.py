@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -93,15 +94,35 @@ def test_halves_encode_like_the_whole():
         assert codec.decode(ids) == text
 
 
-def test_probabilities_after_each_word_sum_to_one():
-    rng = np.random.default_rng(1)
-    pairs = np.floor(rng.exponential(1.2, (30, 30)) ** 2)
-    first = pairs.sum(1) + 3
-    single = rng.dirichlet(np.ones(31))[:30]
-    after, backoff = backoff_model.katz(pairs, first, single)
-    for row, weight in zip(after, backoff):
-        unseen = 1 - single[~np.isnan(row)].sum()
-        assert abs(np.nansum(10**row) + 10**weight * unseen - 1) < 1e-9
+@pytest.mark.parametrize("known", [3, backoff_model.KNOWN_WORDS])  # 3: most words and pairs are joined
+def test_backoff_scores_use_all_pairs_and_sum_to_one(spark, monkeypatch, known):
+    monkeypatch.setattr(backoff_model, "KNOWN_WORDS", known)
+    monkeypatch.setattr(backoff_model, "KNOWN_PAIRS", known)
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(2500)]
+    texts = [" ".join(words[min(int(rng.paretovariate(0.6)) - 1, 2499)] for _ in range(60)) for _ in range(150)]
+    split = [[*t.split(), "\n"] for t in texts]
+    single, pairs = Counter(w for t in split for w in t), Counter(p for t in split for p in zip(t, t[1:]))
+    kept, pair_kept = (backoff_model.discounts(Counter(c.values())) for c in (single, pairs))
+    share = lambda n, d: n * (d[n] if n <= backoff_model.RELIABLE else 1.0)
+    p = {w: share(n, kept) / single.total() for w, n in single.items()}
+    after = {}
+    for (a, b), n in pairs.items():
+        after.setdefault(a, {})[b] = share(n, pair_kept) / single[a]
+    weight = {}
+    for a, seen in after.items():
+        whole = sum(seen.values())
+        after[a] = seen = {b: x * min(1, 0.999 / whole) for b, x in seen.items()}
+        weight[a] = (1 - sum(seen.values())) / (1 - sum(p[b] for b in seen))
+        assert abs(sum(seen.values()) + weight[a] * (1 - sum(p[b] for b in seen)) - 1) < 1e-9
+    tests = [*texts[:50], "w0 w2499 w1 w0", "w3 w2 w1 w0 w0 w5 w9"]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    model = backoff_model.learn_model(spark, docs)
+    got = {r.doc_id: r.score for r in backoff_model.score_documents(spark, spark.createDataFrame(list(enumerate(tests)), SCHEMA), model).collect()}
+    for i, text in enumerate(tests):
+        own = [*text.split(), "\n"]
+        score = np.log10(p[own[0]]) + sum(np.log10(after[a].get(b) or weight[a] * p[b]) for a, b in zip(own, own[1:]))
+        assert abs(got[i] - score) < 1e-4
 
 
 def test_backoff_scores_handle_odd_rows(spark, texts):

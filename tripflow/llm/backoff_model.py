@@ -2,10 +2,12 @@
 
 Counts are discounted after Good and Turing; what that frees for a word's successors is
 given to the successors never seen after it, in proportion to their single-word
-probability, so the probabilities after each word sum to exactly one. Words are counted
-over all training texts and kept in a partitioned table. Pairs are kept for the
-:data:`PAIR_WORDS` most frequent words, which bounds the part of the model that every task
-holds; all other words back off to their single-word probability.
+probability, so the probabilities after each word sum to exactly one. Words and pairs are
+counted over all training texts and kept in tables.
+
+A text's score is the sum of what each word gives by itself (its probability and the weight
+with which it backs off) and of each seen pair's gain over backing off. Every task holds the
+most frequent words and pairs; all others are joined.
 """
 
 from __future__ import annotations
@@ -19,12 +21,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.language_profiles import held_out
-from tripflow.llm.texts import text_of, words_of
+from tripflow.llm.texts import stored, text_of, words_of
 from tripflow.session import run_folder
 from tripflow.sources.tables import read_table
 
-#: Most frequent words whose pairs are counted, and whose counts are held by every task.
-PAIR_WORDS, KNOWN_WORDS = 2048, 100_000
+#: Most frequent words and pairs that are held by every task.
+KNOWN_WORDS, KNOWN_PAIRS = 100_000, 1_000_000
+#: Words whose values are broadcast at most; more are joined by a shuffle.
+BROADCAST_WORDS = 1_000_000
+#: Places for held pairs, a power of two. Of pairs with the same place, the most frequent is held.
+PLACES = 2**21
+#: Pairs that a task adds up at a time.
+TOGETHER = 4_000_000
 #: Counts above this are taken as they are.
 RELIABLE = 5
 END = "\n"  # not a word, so it can't be one of a text's own
@@ -54,96 +62,128 @@ def discounts(of_counts: dict[int, int]) -> np.ndarray:
 
 @dataclass
 class BackoffModel:
-    """``counts``: path of the table of all words. ``hashes`` and ``known``: the frequent words and their counts, by hash.
-
-    ``rank``: a frequent word's number among those with pairs, or -1. ``after``: log10 of the
-    probability of the second word of a pair after the first. ``backoff``: log10 of each first
-    word's backoff weight. ``kept``: discounts of single words. ``unseen``: log10 of the
-    probability that a word is none of the training words.
+    """``words``: table of all words with their count ``n``, the log10 of their probability
+    (``single``) and of their backoff weight (``weight``). ``gains``: each seen pair's log10
+    gain over backing off. ``unseen``: log10 of the probability that a word is none of the
+    training words.
+
+    The others are held by every task. ``hashes``, ``known`` and ``value``: the frequent words,
+    their counts, and the sum of ``single`` and ``weight``, by hash. ``pairs`` and ``gain``: the
+    frequent pairs, each at the place that its last bits name.
     """
 
-    counts: str
+    words: DataFrame
+    gains: DataFrame
     tokens: int
     types: int
-    kept: np.ndarray
     unseen: float
     hashes: np.ndarray
     known: np.ndarray
-    rank: np.ndarray
-    after: np.ndarray
-    backoff: np.ndarray
+    value: np.ndarray
+    pairs: np.ndarray
+    gain: np.ndarray
+
+
+def _sent(words: DataFrame, types: int) -> DataFrame:
+    return F.broadcast(words) if types <= BROADCAST_WORDS else words
+
+
+def _discounted(count: Column, kept: np.ndarray) -> Column:
+    return count * F.coalesce(*[F.when(count == r, F.lit(float(kept[r]))) for r in range(1, RELIABLE + 1)], F.lit(1.0))
+
+
+def _pair_key(first: Column, second: Column) -> Column:
+    """One number for a pair of word hashes; :func:`_neighbours` gives the same."""
+    return F.shiftleft(first, 1).bitwiseXOR(second)
 
-    def single(self, count: Column) -> Column:
-        """log10 probability of a word with this training count; null or 0: never seen."""
-        share = F.coalesce(*[F.when(count == r, F.lit(float(self.kept[r]))) for r in range(1, RELIABLE + 1)], F.lit(1.0))
-        return F.when(count > 0, F.log10(share * count / self.tokens)).otherwise(self.unseen)
 
+def _neighbours(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of some texts, each text's length, the pair key of each word and the next, and whether both are in one text."""
+    sizes = np.array([len(t) for t in texts], np.int64)
+    words = np.concatenate(list(texts)).astype(np.int64)
+    inside = np.ones(len(words), bool)
+    inside[np.cumsum(sizes) - 1] = False
+    return words, sizes, (words << 1) ^ np.append(words[1:], 0), inside
 
-def _pairs(tokens: DataFrame, frequent: np.ndarray, order: np.ndarray) -> DataFrame:
-    """How often each pair of frequent words occurs; each task adds up its own pairs first."""
-    size = len(frequent)
+
+def _pairs(tokens: DataFrame) -> DataFrame:
+    """How often each word (``first``) is followed by each other (``second``); each task adds up its own pairs first."""
+
+    def add(keys: list[np.ndarray], firsts: list[np.ndarray]) -> pd.DataFrame:
+        pair, at, n = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
+        first = np.concatenate(firsts)[at]
+        return pd.DataFrame({"first": first, "second": pair ^ (first << 1), "n": n})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size * size, np.int64)
+        keys, firsts, held = [], [], 0
         for batch in batches:
-            for words in batch["tokens"]:
-                place = np.minimum(np.searchsorted(frequent, words), size - 1)
-                ids = np.where(frequent[place] == words, order[place], -1)
-                both = (ids[:-1] >= 0) & (ids[1:] >= 0)
-                np.add.at(total, ids[:-1][both] * size + ids[1:][both], 1)
-        pair = np.flatnonzero(total)
-        yield pd.DataFrame({"pair": pair, "n": total[pair]})
+            if len(batch):
+                words, _, pair, inside = _neighbours(batch["tokens"])
+                keys.append(pair[inside])
+                firsts.append(words[inside])
+                held += len(keys[-1])
+            if held >= TOGETHER:
+                yield add(keys, firsts)
+                keys, firsts, held = [], [], 0
+        if held:
+            yield add(keys, firsts)
 
-    return tokens.select("tokens").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return tokens.select("tokens").mapInPandas(count, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
 
 
 def learn_model(spark: SparkSession, docs: DataFrame) -> BackoffModel:
     """Count the words and pairs of all texts in ``docs`` and derive the probabilities."""
     folder = run_folder(spark, "backoff-model")
     tokens = docs.select(tokens_of(text_of()).alias("tokens"))
-    words = tokens.select(F.explode_outer("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    words.withColumn("part", F.pmod("word", F.lit(16))).write.partitionBy("part").parquet(f"{folder}/words")
-    words = spark.read.schema("word long, n long, part int").parquet(f"{folder}/words")
+    words = stored(tokens.select(F.explode_outer("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("n")), f"{folder}/counts")
     total = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).first()
     n = total["tokens"] or 0
     few = {r["n"]: r["count"] for r in words.where(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()}
     kept = discounts(few)
-    top = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).select("word", "n").toPandas()
-    by_hash = np.argsort(top["word"].to_numpy(np.int64))
-    hashes, known = top["word"].to_numpy(np.int64)[by_hash], top["n"].to_numpy(np.int64)[by_hash]
-    rank = np.where(by_hash < PAIR_WORDS, by_hash, -1)
-    size = min(PAIR_WORDS, len(top))
-
     # Discounted single-word mass that is left for words never seen.
     free = sum((1 - kept[r]) * r * few.get(r, 0) for r in range(1, RELIABLE + 1)) / max(n, 1)
     unseen = float(np.log10(free if free > 0 else 0.1 / (n + 1)))
-    first = top["n"].to_numpy(float)[:size]
-    single = np.where(first <= RELIABLE, kept[np.minimum(first, RELIABLE).astype(int)], 1.0) * first / max(n, 1)
-
-    pairs = np.zeros((size, size))
-    if size:
-        ranked = rank >= 0
-        _pairs(tokens, hashes[ranked], rank[ranked]).write.parquet(f"{folder}/pairs")
-        found = spark.read.parquet(f"{folder}/pairs").toPandas()
-        pairs.flat[found["pair"].to_numpy(np.int64)] = found["n"]
-    after, backoff = katz(pairs, first, single)
-    return BackoffModel(f"{folder}/words", n, total["types"], kept, unseen, hashes, known, rank, after.astype(np.float32), backoff)
 
-
-def katz(pairs: np.ndarray, first: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log10 probabilities of seen pairs (others: NaN) and of the backoff weights.
-
-    ``first`` are the counts of the pairs' first words, which also precede words outside the table.
+    pairs = stored(_pairs(tokens), f"{folder}/pairs")
+    top = 100_000  # higher counts are told as this one
+    of_counts = {r["n"]: r["count"] for r in pairs.groupBy(F.least("n", F.lit(top)).alias("n")).count().collect()}
+    words = words.withColumn("p", _discounted(F.col("n"), kept) / max(n, 1))
+    weights = backoff_weights(pairs, _sent(words.select(F.col("word").alias("second"), "p"), total["types"]), discounts(of_counts))
+    words = words.join(weights, "word", "left").select("word", "n", F.log10("p").alias("single"), F.coalesce("weight", F.lit(0.0)).alias("weight"), "share")
+    words = stored(words, f"{folder}/words")
+    first = words.select(F.col("word").alias("first"), (F.col("share") - F.col("weight")).alias("own"))
+    joined = pairs.join(_sent(first, total["types"]), "first").join(_sent(words.select(F.col("word").alias("second"), "single"), total["types"]), "second")
+    gain = F.log10(_discounted(F.col("n"), discounts(of_counts))) + F.col("own") - F.col("single")
+    gains = joined.select(_pair_key(F.col("first"), F.col("second")).alias("pair"), "n", gain.cast("float").alias("gain"))
+
+    frequent = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).select("word", "n", (F.col("single") + F.col("weight")).alias("value")).toArrow()
+    hashes, known, value = [frequent[c].to_numpy() for c in ("word", "n", "value")]
+    by_hash = np.argsort(hashes)
+    least, held = 2**62, 0
+    for count in sorted(of_counts, reverse=True):
+        held += of_counts[count]
+        if held > KNOWN_PAIRS:
+            break
+        least = count
+    often = gains.where(F.col("n") >= least).toArrow()
+    rising = np.argsort(often["n"].to_numpy(), kind="stable")
+    pair = often["pair"].to_numpy()[rising]
+    places, gain = np.zeros(PLACES, np.int64), np.zeros(PLACES, np.float32)
+    places[pair & (PLACES - 1)] = pair
+    gain[pair & (PLACES - 1)] = often["gain"].to_numpy()[rising]
+    return BackoffModel(words, gains.select("pair", "gain"), n, total["types"], unseen, hashes[by_hash], known[by_hash], value[by_hash], places, gain)
+
+
+def backoff_weights(pairs: DataFrame, words: DataFrame, kept: np.ndarray) -> DataFrame:
+    """For each ``word`` with successors: log10 of its backoff ``weight``, and of the ``share`` that a discounted pair count is multiplied by.
+
+    ``words`` has each word as ``second`` and its probability ``p``.
     """
-    kept = discounts({r: int((pairs == r).sum()) for r in range(1, RELIABLE + 2)})
-    share = np.where(pairs <= RELIABLE, kept[np.minimum(pairs, RELIABLE).astype(int)], 1.0)
-    seen = share * pairs / np.maximum(first, 1)[:, None]
-    # A word all of whose successors are in the table still leaves something for others.
-    whole = seen.sum(1, keepdims=True)
-    seen = np.where(whole > 0.999, seen * 0.999 / np.maximum(whole, 1e-12), seen)
-    rest = 1 - np.where(seen > 0, single, 0).sum(1)
-    with np.errstate(divide="ignore"):
-        return np.where(seen > 0, np.log10(seen), np.nan), np.log10((1 - seen.sum(1)) / np.maximum(rest, 1e-12))
+    after = pairs.join(words, "second").groupBy(F.col("first").alias("word"))
+    sums = after.agg(F.sum("n").alias("all"), F.sum(_discounted(F.col("n"), kept)).alias("seen"), F.sum("p").alias("p"))
+    # A word whose successors are all frequent still leaves something for others.
+    seen = F.least(F.col("seen") / F.col("all"), F.lit(0.999))
+    return sums.select("word", F.log10((1 - seen) / F.greatest(1 - F.col("p"), F.lit(1e-12))).alias("weight"), F.log10(seen / F.col("seen")).alias("share"))
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, model: BackoffModel) -> DataFrame:
@@ -153,43 +193,52 @@ def score_documents(spark: SparkSession, docs: DataFrame, model: BackoffModel) -
     are added up as one document.
     """
     least = 0.1 * (model.types + 1) + model.tokens
-    shared = spark.sparkContext.broadcast(model)
+    # An entry that no word has keeps the search simple where there are no training texts.
+    hashes, known, value = (model.hashes, model.known, model.value) if len(model.hashes) else (np.zeros(1, np.int64), np.zeros(1), np.zeros(1))
+    shared = spark.sparkContext.broadcast((hashes, np.log10((known + 0.1) / least), value, model.pairs, model.gain))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = shared.value
-        share = np.where(m.known <= RELIABLE, m.kept[np.minimum(m.known, RELIABLE)], 1.0)
-        single, base = np.log10(share * m.known / max(m.tokens, 1)), np.log10((m.known + 0.1) / least)
+        hashes, base, value, pairs, gain = shared.value
         for batch in batches:
-            rows = []
-            for doc_id, words in zip(batch["doc_id"], batch["tokens"], strict=True):
-                place = np.minimum(np.searchsorted(m.hashes, words), max(len(m.hashes) - 1, 0))
-                found = m.hashes[place] == words if len(m.hashes) else np.zeros(len(words), bool)
-                rank = np.where(found, m.rank[place], -1) if len(m.hashes) else np.full(len(words), -1)
-                before = np.concatenate([[-1], rank[:-1]])
-                # First the pair, then the first word's weight and the single word.
-                pair = np.full(len(words), np.nan)
-                both = (before >= 0) & (rank >= 0)
-                pair[both] = m.after[before[both], rank[both]]
-                weight = np.where(before >= 0, m.backoff[before], 0.0) if len(m.backoff) else np.zeros(len(words))
-                backed = weight + (np.where(found, single[place], 0.0) if len(single) else 0.0)
-                rows.append((doc_id, len(words), int(found.sum()), float(base[place[found]].sum()), float(np.where(np.isnan(pair), backed, pair).sum()), words[~found]))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    folder = run_folder(spark, "backoff-scores")
+            if not len(batch):
+                continue
+            words, sizes, pair, inside = _neighbours(batch["tokens"])
+            starts = np.cumsum(sizes) - sizes
+            place = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
+            found = hashes[place] == words
+            slot = pair & (len(pairs) - 1)
+            held = inside & (pairs[slot] == pair)
+            add = lambda x: np.add.reduceat(x, starts)
+            parted = lambda x, chosen: np.split(x[chosen], np.cumsum(add(chosen.astype(np.int64)))[:-1])
+            yield pd.DataFrame(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": sizes,
+                    "n_known": add(found.astype(np.int64)),
+                    "base_score": add(np.where(found, base[place], 0.0)),
+                    "score": add(np.where(found, value[place], 0.0) + np.where(held, gain[slot], 0.0)),
+                    "rare": parted(words, ~found),
+                    "pairs": parted(pair, inside & ~held),
+                }
+            )
+
     tokens = docs.select("doc_id", tokens_of(text_of()).alias("tokens"))
-    tokens.mapInPandas(score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>").write.parquet(folder)
-    parts = spark.read.parquet(folder)
-    # Words outside the frequent ones are too many to hold, and each of them is rare: they are joined.
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>, pairs array<long>"
+    parts = stored(tokens.mapInPandas(score, schema), run_folder(spark, "backoff-scores"))
+    # Words and pairs outside the frequent ones are too many to hold, and each of them is rare: they are joined.
     rare = parts.select("doc_id", F.explode_outer("rare").alias("word")).where("word is not null").groupBy("doc_id", "word").agg(F.count("*").alias("times"))
-    words = spark.read.schema("word long, n long, part int").parquet(model.counts).select("word", "n")
-    looked_up = rare.join(words, "word", "left").select(
+    none = F.lit(0).cast("long")
+    looked_up = rare.join(_sent(model.words.select("word", "n", "single", "weight"), model.types), "word", "left").select(
         "doc_id",
-        F.lit(0).cast("long").alias("n_tokens"),
+        none.alias("n_tokens"),
         F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("n_known"),
         (F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / least)).alias("base_score"),
-        (F.col("times") * model.single(F.col("n"))).alias("score"),
+        (F.col("times") * F.coalesce(F.col("single") + F.col("weight"), F.lit(model.unseen))).alias("score"),
     )
-    return parts.drop("rare").unionByName(looked_up).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    others = parts.select("doc_id", F.explode_outer("pairs").alias("pair")).where("pair is not null").join(model.gains, "pair")
+    gained = others.select("doc_id", none.alias("n_tokens"), none.alias("n_known"), F.lit(0.0).alias("base_score"), F.col("gain").cast("double").alias("score"))
+    whole = parts.drop("rare", "pairs").unionByName(looked_up).unionByName(gained)
+    return whole.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
