@@ -84,6 +84,14 @@ def test_redaction_merges_overlaps_and_survives_missing_examples(spark):
     assert private_data.redact(docs.limit(0)).count() == 0
 
 
+def test_long_secrets_are_redacted_whole(spark):
+    # The keys are made up for this test.
+    key = "a1B2c3D4e5" * 3000
+    docs = spark.createDataFrame([(1, f"token={key} end"), (2, f"see {key} end")], "doc_id long, text string")
+    model = private_data.SpanModel(thresholds=(("secret", 0.0),))
+    assert {r.doc_id: r.text for r in private_data.redact(docs, model).collect()} == {1: "<SECRET> end", 2: "see <SECRET> end"}
+
+
 def test_conversations_read_back_whole(spark):
     control = r"\### Assistant: </turn> ok"
     rows = [(1, 0, "user", control), (1, 1, "assistant", control), (2, None, None, None), (2, 0, "a: b", "##\\#### </"), (2, 0, "a: b", "##\\#### </")]

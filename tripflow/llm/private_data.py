@@ -38,8 +38,8 @@ CHECKED = {
 PROPOSED = {
     "number": r"(?<![\w.+(-])\(?[0-9]{3}\)?[\x20.-][0-9]{2,4}[\x20.-][0-9]{4}(?![\w-])",
     "secret": (
-        r"(?i)(?<![a-z0-9_])(?:password|passwd|pwd|token|secret|api_?key)\x20?[=:]\x20?[\"']?[^\s\"']{6,200}+"
-        r"|(?<![A-Za-z0-9_/+-])(?=[A-Za-z_-]{0,40}+[0-9])[A-Za-z0-9_-]{16,200}+"
+        r"(?i)(?<![a-z0-9_])(?:password|passwd|pwd|token|secret|api_?key)\x20?[=:]\x20?[\"']?[^\s\"']{6,}+"
+        r"|(?<![A-Za-z0-9_/+-])(?=[A-Za-z_-]{0,40}+[0-9])[A-Za-z0-9_-]{16,}+"
     ),
 }
 KINDS = [*CHECKED, *PROPOSED]
