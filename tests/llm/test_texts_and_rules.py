@@ -92,6 +92,18 @@ def test_long_secrets_are_redacted_whole(spark):
     assert {r.doc_id: r.text for r in private_data.redact(docs, model).collect()} == {1: "<SECRET> end", 2: "see <SECRET> end"}
 
 
+def test_rare_secrets_and_local_numbers_are_found(spark):
+    # All numbers and the password are made up for this test.
+    rows = [f"card 4111 1111 1111 1111, part 100 20{i % 90 + 10} 3000, mail a{i}@b.com" for i in range(3000)]
+    rows += ["password=hunter2hunter2", "Call 323-555-9830 today", "number 123-45-6789 is", "row 000-45-6789 is"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    model = private_data.fit_spans(docs)
+    assert dict(model.thresholds)["secret"] == private_data.DEFAULT
+    found = {r.doc_id: r.text for r in private_data.redact(docs, model).where("doc_id >= 3000 or doc_id = 5").collect()}
+    assert found[5] == "card <CARD>, part 100 2015 3000, mail <EMAIL>"
+    assert [found[i] for i in range(3000, 3004)] == ["<SECRET>", "Call <NUMBER> today", "number <NUMBER> is", "row 000-45-6789 is"]
+
+
 def test_conversations_read_back_whole(spark):
     control = r"\### Assistant: </turn> ok"
     rows = [(1, 0, "user", control), (1, 1, "assistant", control), (2, None, None, None), (2, 0, "a: b", "##\\#### </"), (2, 0, "a: b", "##\\#### </")]

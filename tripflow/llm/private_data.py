@@ -2,27 +2,31 @@
 
 Patterns propose spans; kinds are searched separately, so spans of different kinds may
 overlap. Addresses, phone and card numbers that pass their own format checks are always
-taken. Other candidates (digit groups, assignments, key-like words) go to gradient-boosted
-trees that look at a span's format and at the words before it, and are taken if their score
-reaches the threshold of their kind.
-
-The trees learn from the patterns' own checks on a bounded sample of documents: what passes
-a strict check is an example of personal data, what merely resembles it is not. Half of the
-sample fits the trees, the other half sets each kind's threshold. The fitted trees become
-plain column expressions, so all documents are scored inside their own rows without a
-shuffle.
+taken, and so are secrets, local phone numbers and identity numbers that their form or the
+words before them tell. Other candidates (digit groups, key-like words) go to
+gradient-boosted trees that look at a span's format and at the words before it, and are
+taken if their score reaches the threshold of their kind.
+
+The trees learn from what is told by form: that is an example of personal data, what merely
+resembles it is not. The candidates of half of all documents fit the trees, a bounded number
+of each kind and label, so rare kinds take part. Those of the other half set each kind's
+threshold. The fitted trees become plain column expressions, so all documents are scored
+inside their own rows without a shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.texts import text_of, whole_row
+from tripflow.llm.texts import stored, text_of, whole_row
+from tripflow.session import run_folder
 from tripflow.sources.tables import read_table
 
 #: Possessive groups keep the search linear and its stack flat, however long a run is.
@@ -46,10 +50,18 @@ KINDS = [*CHECKED, *PROPOSED]
 HINTS = r"(?i)(phone|call|tel|fax|mobile|card|account|ssn|passport|password|token|secret|key|mail|contact)"
 #: Characters before a span that are searched for hints.
 CONTEXT = 24
-#: Documents whose candidates fit the trees and thresholds, chosen by the hash of doc_id.
-SAMPLE_DOCUMENTS = 2000
+#: Forms of known keys, of identity numbers, and of local phone numbers.
+KEY = r"^(?i:password|passwd|pwd|token|secret|api_?key)|^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_|^sk-"
+IDENTITY = r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}$"
+LOCAL_PHONE = r"^(?:\([2-9][0-9]{2}\)|[2-9][0-9]{2})[\x20.-][0-9]{3}[\x20.-][0-9]{4}$"
+#: Words before a local phone number that tell it from other numbers of its form.
+PHONE_WORDS = r"(?i)(?<![a-z])(?:phone|telephone|call|tel|fax|mobile|cell|contact|dial)(?![a-z])"
+#: About how many candidates of each kind and label fit the trees, chosen by the hash of doc_id.
+EXAMPLES = 2000
 #: Share of right spans that a kind's threshold must reach on the held-out half.
 PRECISION = 0.98
+#: Kinds with fewer held-out candidates than this get the default threshold.
+RARE, DEFAULT = 50, 0.5
 SPAN = "struct<kind:string,start:int,end:int,found:string,before:string,checked:boolean>"
 
 
@@ -109,6 +121,13 @@ def candidate_spans(docs: DataFrame, row: Column) -> DataFrame:
     return found.select("row", F.concat(*[_placed(F.col("body"), F.col(k), k) for k in KINDS]).alias("candidates"))
 
 
+def _told(span: Column) -> Column:
+    """Whether a candidate's form, or the words before it, tell that it is private."""
+    phone = span["found"].rlike(LOCAL_PHONE) & span["before"].rlike(PHONE_WORDS)
+    number = (span["kind"] == "number") & (span["found"].rlike(IDENTITY) | phone)
+    return span["checked"] | number | ((span["kind"] == "secret") & span["found"].rlike(KEY))
+
+
 def _features(span: Column) -> list[Column]:
     count = lambda pattern: F.regexp_count(span["found"], F.lit(pattern))
     return [
@@ -138,9 +157,9 @@ class SpanModel:
 
     def accepts(self, span: Column) -> Column:
         if not self.thresholds:
-            return span["checked"]
+            return _told(span)
         least = F.coalesce(*[F.when(span["kind"] == kind, F.lit(t)) for kind, t in self.thresholds], F.lit(2.0))
-        return span["checked"] | (self.score(F.array(*_features(span))) >= least)
+        return _told(span) | (self.score(F.array(*_features(span))) >= least)
 
 
 def _tree_column(lines: list[str], features: Column) -> Column:
@@ -154,53 +173,58 @@ def _tree_column(lines: list[str], features: Column) -> Column:
     return F.when(F.get(features, F.lit(int(number))) <= float(bound), low).otherwise(_tree_column(lines, features))
 
 
-def _labelled(docs: DataFrame, documents: int) -> DataFrame:
-    """Candidates of a bounded sample of documents, each with its label and features.
+def _labelled(docs: DataFrame) -> DataFrame:
+    """The candidates of all documents, each with its label and features.
 
-    Right: passes its kind's check, overlaps a span that does, or has the form of a known
-    kind of key. Wrong: every other candidate.
+    Right: told by its form, or overlaps a span that passes its kind's check. Local phone
+    numbers without a word that tells them may be either, so they have no label and are left
+    out. Wrong: every other candidate.
     """
-    order = F.xxhash64("doc_id")
-    last = docs.select(order.alias("h")).orderBy("h").limit(documents).agg(F.max("h")).first()[0]
-    sample = docs.where(order <= F.lit(last)).limit(documents) if last is not None else docs.limit(0)
-    spans = candidate_spans(sample, order).select(F.col("row").alias("h"), F.col("candidates").alias("spans"))
+    spans = candidate_spans(docs, F.xxhash64("doc_id")).select(F.col("row").alias("h"), F.col("candidates").alias("spans"))
     overlaps = lambda a: lambda b: b["checked"] & (b["start"] < a["end"]) & (a["start"] < b["end"])
-    key = r"^(?i:password|passwd|pwd|token|secret|api_?key)|^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_|^sk-"
-    known = lambda a: F.exists("spans", overlaps(a)) | ((a["kind"] == "secret") & a["found"].rlike(key))
-    told = F.transform("spans", lambda a: F.struct(a.alias("span"), known(a).cast("double").alias("label")))
+    right = lambda a: _told(a) | F.exists("spans", overlaps(a))
+    label = lambda a: F.when(right(a), 1.0).when((a["kind"] != "number") | ~a["found"].rlike(LOCAL_PHONE), 0.0)
+    told = F.transform("spans", lambda a: F.struct(a.alias("span"), label(a).alias("label")))
     # The outer form keeps the optimizer from testing the array's size first, which would build it twice.
-    rows = spans.select("h", F.explode_outer(told)).where("col is not null").select("h", "col.*")
+    rows = spans.select("h", F.explode_outer(told)).where("col.label is not null").select("h", "col.*")
     return rows.select("h", "label", "span.kind", *[f.alias(f"f{i}") for i, f in enumerate(_features(F.col("span")))])
 
 
-def fit_spans(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, precision: float = PRECISION) -> SpanModel:
-    """Fit the trees and thresholds on at most ``documents`` rows of ``docs``.
+def fit_spans(docs: DataFrame, examples: int = EXAMPLES, precision: float = PRECISION) -> SpanModel:
+    """Fit the trees on about ``examples`` candidates of each kind and label, and the thresholds on half of ``docs``.
 
     Without examples of both right and wrong candidates there is no model: only spans
-    that pass their checks are then taken.
+    that are told by their form are then taken.
     """
+    rows = stored(_labelled(docs), run_folder(docs.sparkSession, "private-data"))
+    half = F.pmod(F.shiftright("h", 7), F.lit(2)) == 0
+    groups = rows.where(half).groupBy("kind", "label").count().collect()
+    if len({g["label"] for g in groups}) < 2:
+        return SpanModel()
+    place = F.pmod(F.shiftright("h", 8), F.lit(1_000_000_000)) / 1e9
+    chosen = [(F.col("kind") == g["kind"]) & (F.col("label") == g["label"]) & (place < examples / g["count"]) for g in groups]
     # Few and bounded rows: four partitions keep the many small steps of the fit short.
-    rows = _labelled(docs, documents).repartition(4).persist()
+    sample = rows.where(half & reduce(or_, chosen)).repartition(4).persist()
     try:
-        half = F.pmod(F.shiftright("h", 7), F.lit(2)) == 0
-        if rows.where(half).select("label").distinct().count() < 2:
+        if sample.select("label").distinct().count() < 2:
             return SpanModel()
         names = [c for c in rows.columns if c[0] == "f"]
-        vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows.where(half))
+        vectors = VectorAssembler(inputCols=names, outputCol="features").transform(sample)
         fitted = GBTClassifier(maxIter=3, maxDepth=3, stepSize=0.3, seed=7, labelCol="label").fit(vectors)
-        model = SpanModel(tuple(t.toDebugString for t in fitted.trees), tuple(fitted.treeWeights))
-        scored = rows.where(~half).select("kind", F.round(model.score(F.array(*names)), 4).alias("score"), "label")
-        counts = scored.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()
     finally:
-        rows.unpersist()
+        sample.unpersist()
+    model = SpanModel(tuple(t.toDebugString for t in fitted.trees), tuple(fitted.treeWeights))
+    scored = rows.where(~half).select("kind", F.round(model.score(F.array(*names)), 4).alias("score"), "label")
+    counts = scored.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()
     thresholds: dict[str, float] = {}
-    totals: dict[str, list[float]] = {}
+    totals = {kind: [0.0, 0] for kind in KINDS}
     for r in sorted(counts, key=lambda r: -r["score"]):
-        total = totals.setdefault(r["kind"], [0.0, 0.0])
+        total = totals[r["kind"]]
         total[0] += r["right"]
         total[1] += r["all"]
         if total[0] >= precision * total[1]:
             thresholds[r["kind"]] = r["score"] - 1e-4
+    thresholds |= {kind: DEFAULT for kind, (_, n) in totals.items() if n < RARE}
     return SpanModel(model.trees, model.weights, tuple(sorted(thresholds.items())))
 
 
