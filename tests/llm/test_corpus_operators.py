@@ -82,6 +82,14 @@ def test_leaks_are_found_with_other_values(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {(1, 7, 0), (2, 7, 2)}
 
 
+def test_leaks_are_found_beside_their_variants(spark):
+    item = "this morning Anna walks to the old market and buys 12 apples which she sells again to her neighbour"
+    variants = [item.replace("Anna", a).replace("12", n) for a, n in (("Berta", "17"), ("Carla", "19"), ("Dora", "23"))]
+    docs = spark.createDataFrame([(1, " ".join([variants[0], item, variants[1]])), (2, ". Then ".join(variants))], SCHEMA)
+    found = template_leaks.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.covered, r.changed) for r in found.collect()} == {(1, 7, 1.0, 0), (2, 7, 1.0, 2)}
+
+
 def test_halves_encode_like_the_whole():
     vocabulary = bpe_text.read_vocabulary()
     codec, reference = bpe_text.Codec(vocabulary), Tokenizer.from_str(vocabulary)

@@ -2,8 +2,8 @@
 
 Both sides are reduced to templates: numbers, capitalised words and units become typed
 placeholders. Windows of six template words are joined by their hash. Where enough of an
-item's windows occur in a document, the values behind the placeholders are compared: each
-value of the item must always stand for the same value in the document.
+item's windows occur in a document, the values behind the placeholders are compared: within
+one occurrence, each value of the item must always stand for the same value.
 """
 
 from __future__ import annotations
@@ -51,22 +51,39 @@ def _windows(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
-    """The benchmark's telling windows, with the number that their item has."""
+    """The benchmark's telling windows, with the number that their item has and its ``length`` in words."""
     words = benchmark.select("item_id", words_of(_template(_clean(text_of()))).alias("words"))
     plain = lambda i: F.size(F.filter(F.slice("words", i + 1, WINDOW), lambda w: ~w.isin(NUMBER, NAME, UNIT)))
     starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.size("words") - WINDOW)).otherwise(F.array().cast("array<int>"))
     kept = words.select("item_id", "words", F.filter(starts, lambda i: plain(i) >= PLAIN).alias("starts"))
     each = kept.select("item_id", F.size("starts").alias("windows"), "words", F.explode_outer("starts").alias("item_at")).where("item_at is not null")
     hashed = F.xxhash64(*[F.xxhash64(F.get("words", F.col("item_at") + k)) for k in range(WINDOW)])
-    return each.select("item_id", "windows", "item_at", hashed.alias("hash"))
+    return each.select("item_id", "windows", F.size("words").alias("length"), "item_at", hashed.alias("hash"))
+
+
+def _occurrences(pairs: DataFrame, covered: float) -> DataFrame:
+    """For each pair, the ``groups`` of places that cover enough of the item: all together, and those of one occurrence.
+
+    Within an occurrence, places are shifted by about the same number of words. Shifts are
+    grouped by ranges as long as the item, a new one every half of that, so an occurrence
+    lies whole in one of them, apart from the next.
+    """
+    half = F.greatest(F.floor(F.col("length") / 2), F.lit(1))
+    each = pairs.select("doc_id", "item_id", "windows", half.alias("half"), F.explode("_places").alias("place"))
+    near = F.floor(F.col("place.shift") / F.col("half"))
+    ranges = each.select("doc_id", "item_id", "windows", "place", F.explode(F.array(F.lit(None).cast("long"), near, near - 1)).alias("range"))
+    share = F.count_distinct("place.item_at") / F.max("windows")
+    groups = ranges.groupBy("doc_id", "item_id", "range").agg(share.alias("covered"), F.collect_set("place").alias("places")).where(F.col("covered") >= covered)
+    return groups.groupBy("doc_id", "item_id").agg(F.collect_set(F.struct("covered", "places")).alias("groups"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED, consistent: float = CONSISTENT) -> DataFrame:
     """Pairs of documents and the benchmark items they hold.
 
     Returns ``doc_id``, ``item_id``, ``covered`` (share of the item's windows) and
-    ``changed`` (values that differ from the item's). Null texts and items of fewer than six
-    words match nothing. Rows that share a doc_id or item_id count as one text.
+    ``changed`` (values that differ from the item's), both of the occurrence that is most like
+    the item. Null texts and items of fewer than six words match nothing. Rows that share a
+    doc_id or item_id count as one text.
     """
     items = _item_windows(benchmark)
     small = items.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
@@ -75,13 +92,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED,
         matches.groupBy("doc_id", "item_id")
         .agg(
             (F.count_distinct("item_at") / F.max("windows")).alias("covered"),
-            # One place in the document for each of the item's windows: bounded by the item.
+            F.max("windows").alias("windows"),
+            F.max("length").alias("length"),
             F.collect_set(F.struct("item_at", (F.col("at") - F.col("item_at")).alias("shift"))).alias("_places"),
         )
         .where(F.col("covered") >= covered)
     )
     words = lambda name: F.struct(words_of(_clean(text_of())).alias("raw"), words_of(_template(_clean(text_of()))).alias("form")).alias(name)
-    told = pairs.join(docs.select("doc_id", text_of().alias("text")).select("doc_id", words("doc")), "doc_id").join(
+    told = _occurrences(pairs, covered).join(docs.select("doc_id", text_of().alias("text")).select("doc_id", words("doc")), "doc_id").join(
         benchmark.select("item_id", text_of().alias("text")).select("item_id", words("item")), "item_id"
     )
 
@@ -90,14 +108,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED,
         pair = lambda k: F.struct(F.get("item.raw", at + k).alias("item"), F.get("doc.raw", at + k + shift).alias("doc"), F.get("item.form", at + k).alias("form"))
         return F.array(*[pair(k) for k in range(WINDOW)])
 
-    slots = F.filter(F.flatten(F.transform("_places", values)), lambda v: v["form"].isin(NUMBER, NAME, UNIT))
-    compared = told.select("doc_id", "item_id", "covered", F.array_distinct(slots).alias("slots"))
+    def slots(group: Column) -> Column:
+        found = F.filter(F.flatten(F.transform(group["places"], values)), lambda v: v["form"].isin(NUMBER, NAME, UNIT))
+        return F.struct(group["covered"].alias("covered"), F.array_distinct(found).alias("slots"))
+
+    compared = told.select("doc_id", "item_id", F.explode(F.transform("groups", slots)).alias("group")).select("doc_id", "item_id", "group.*")
     known = F.size(F.array_distinct(F.transform("slots", lambda v: v["item"])))
-    return (
-        compared.where(known >= consistent * F.size("slots"))
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("covered").alias("covered"), F.max(F.size(F.filter("slots", lambda v: v["item"] != v["doc"]))).cast("long").alias("changed"))
-    )
+    same = -F.size(F.filter("slots", lambda v: v["item"] != v["doc"])).cast("long")
+    best = compared.where(known >= consistent * F.size("slots")).groupBy("doc_id", "item_id").agg(F.max(F.struct("covered", same.alias("same"))).alias("best"))
+    return best.select("doc_id", "item_id", "best.covered", (-F.col("best.same")).alias("changed"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
