@@ -90,6 +90,13 @@ def test_leaks_are_found_beside_their_variants(spark):
     assert {(r.doc_id, r.item_id, r.covered, r.changed) for r in found.collect()} == {(1, 7, 1.0, 0), (2, 7, 1.0, 2)}
 
 
+def test_items_made_of_values_are_found(spark):
+    items = [(7, "What is 15 times 24 minus 7?"), (8, "12 15 18 21 24 27")]
+    texts = ["So: What is 15 times 24 minus 7? Well.", "What is 3 times 4 minus 2?", "What is 15 times 24 plus 7?", "row 12 15 18 21 24 27 end", "1 2 3 4 5 6 7 8"]
+    found = template_leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {(0, 7, 0), (1, 7, 3), (3, 8, 0)}
+
+
 def test_halves_encode_like_the_whole():
     vocabulary = bpe_text.read_vocabulary()
     codec, reference = bpe_text.Codec(vocabulary), Tokenizer.from_str(vocabulary)

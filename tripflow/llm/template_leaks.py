@@ -3,7 +3,8 @@
 Both sides are reduced to templates: numbers, capitalised words and units become typed
 placeholders. Windows of six template words are joined by their hash. Where enough of an
 item's windows occur in a document, the values behind the placeholders are compared: within
-one occurrence, each value of the item must always stand for the same value.
+one occurrence, each value of the item must always stand for the same value. Of an item
+that consists mostly of values, the whole template must occur.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from tripflow.sources.tables import read_table
 WINDOW = 6
 #: Least plain words of a window; placeholders alone would match anywhere.
 PLAIN = 4
+#: Least plain words of an item without such windows; with fewer, only exact copies count.
+PLAIN_ITEM = 3
 #: Share of an item's windows that a document must hold, and of its values that must agree.
 COVERED, CONSISTENT = 0.4, 0.8
 #: Benchmark windows that are broadcast at most; more are joined by a shuffle.
@@ -51,14 +54,20 @@ def _windows(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
-    """The benchmark's telling windows, with the number that their item has and its ``length`` in words."""
+    """The benchmark's telling windows, with the number that their item has and its ``length`` in words.
+
+    An item without telling windows has all of its windows, and is ``whole``: it needs each of
+    them. It is ``exact`` if it has too few plain words to be told with other values.
+    """
     words = benchmark.select("item_id", words_of(_template(_clean(text_of()))).alias("words"))
-    plain = lambda i: F.size(F.filter(F.slice("words", i + 1, WINDOW), lambda w: ~w.isin(NUMBER, NAME, UNIT)))
+    plain_of = lambda words: F.size(F.filter(words, lambda w: ~w.isin(NUMBER, NAME, UNIT)))
     starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.size("words") - WINDOW)).otherwise(F.array().cast("array<int>"))
-    kept = words.select("item_id", "words", F.filter(starts, lambda i: plain(i) >= PLAIN).alias("starts"))
-    each = kept.select("item_id", F.size("starts").alias("windows"), "words", F.explode_outer("starts").alias("item_at")).where("item_at is not null")
+    telling = F.filter(starts, lambda i: plain_of(F.slice("words", i + 1, WINDOW)) >= PLAIN)
+    whole = F.size(telling) == 0
+    kept = words.select("item_id", "words", F.when(whole, starts).otherwise(telling).alias("starts"), whole.alias("whole"), (whole & (plain_of("words") < PLAIN_ITEM)).alias("exact"))
+    each = kept.select("item_id", F.size("starts").alias("windows"), "words", "whole", "exact", F.explode_outer("starts").alias("item_at")).where("item_at is not null")
     hashed = F.xxhash64(*[F.xxhash64(F.get("words", F.col("item_at") + k)) for k in range(WINDOW)])
-    return each.select("item_id", "windows", F.size("words").alias("length"), "item_at", hashed.alias("hash"))
+    return each.select("item_id", "windows", F.size("words").alias("length"), "whole", "exact", "item_at", hashed.alias("hash"))
 
 
 def _occurrences(pairs: DataFrame, covered: float) -> DataFrame:
@@ -69,12 +78,15 @@ def _occurrences(pairs: DataFrame, covered: float) -> DataFrame:
     lies whole in one of them, apart from the next.
     """
     half = F.greatest(F.floor(F.col("length") / 2), F.lit(1))
-    each = pairs.select("doc_id", "item_id", "windows", half.alias("half"), F.explode("_places").alias("place"))
+    each = pairs.select("doc_id", "item_id", "windows", "whole", "exact", half.alias("half"), F.explode("_places").alias("place"))
     near = F.floor(F.col("place.shift") / F.col("half"))
-    ranges = each.select("doc_id", "item_id", "windows", "place", F.explode(F.array(F.lit(None).cast("long"), near, near - 1)).alias("range"))
+    ranges = each.select("*", F.explode(F.array(F.lit(None).cast("long"), near, near - 1)).alias("range")).where("range is not null or not whole")
     share = F.count_distinct("place.item_at") / F.max("windows")
-    groups = ranges.groupBy("doc_id", "item_id", "range").agg(share.alias("covered"), F.collect_set("place").alias("places")).where(F.col("covered") >= covered)
-    return groups.groupBy("doc_id", "item_id").agg(F.collect_set(F.struct("covered", "places")).alias("groups"))
+    groups = ranges.groupBy("doc_id", "item_id", "range").agg(
+        share.alias("covered"), F.collect_set("place").alias("places"), F.max("whole").alias("whole"), F.max("exact").alias("exact")
+    )
+    enough = groups.where(F.col("covered") >= F.when(F.col("whole"), 1.0).otherwise(covered))
+    return enough.groupBy("doc_id", "item_id").agg(F.collect_set(F.struct("covered", "places")).alias("groups"), F.max("exact").alias("exact"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED, consistent: float = CONSISTENT) -> DataFrame:
@@ -93,10 +105,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED,
         .agg(
             (F.count_distinct("item_at") / F.max("windows")).alias("covered"),
             F.max("windows").alias("windows"),
-            F.max("length").alias("length"),
+            *[F.max(c).alias(c) for c in ("length", "whole", "exact")],
             F.collect_set(F.struct("item_at", (F.col("at") - F.col("item_at")).alias("shift"))).alias("_places"),
         )
-        .where(F.col("covered") >= covered)
+        .where(F.col("covered") >= F.when(F.col("whole"), 1.0).otherwise(covered))
     )
     words = lambda name: F.struct(words_of(_clean(text_of())).alias("raw"), words_of(_template(_clean(text_of()))).alias("form")).alias(name)
     told = _occurrences(pairs, covered).join(docs.select("doc_id", text_of().alias("text")).select("doc_id", words("doc")), "doc_id").join(
@@ -112,10 +124,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED,
         found = F.filter(F.flatten(F.transform(group["places"], values)), lambda v: v["form"].isin(NUMBER, NAME, UNIT))
         return F.struct(group["covered"].alias("covered"), F.array_distinct(found).alias("slots"))
 
-    compared = told.select("doc_id", "item_id", F.explode(F.transform("groups", slots)).alias("group")).select("doc_id", "item_id", "group.*")
+    compared = told.select("doc_id", "item_id", "exact", F.explode(F.transform("groups", slots)).alias("group")).select("doc_id", "item_id", "exact", "group.*")
     known = F.size(F.array_distinct(F.transform("slots", lambda v: v["item"])))
     same = -F.size(F.filter("slots", lambda v: v["item"] != v["doc"])).cast("long")
-    best = compared.where(known >= consistent * F.size("slots")).groupBy("doc_id", "item_id").agg(F.max(F.struct("covered", same.alias("same"))).alias("best"))
+    best = compared.where((known >= consistent * F.size("slots")) & (~F.col("exact") | (same == 0))).groupBy("doc_id", "item_id").agg(F.max(F.struct("covered", same.alias("same"))).alias("best"))
     return best.select("doc_id", "item_id", "best.covered", (-F.col("best.same")).alias("changed"))
 
 
