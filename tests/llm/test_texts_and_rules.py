@@ -127,6 +127,16 @@ def test_pages_keep_the_article_only():
     assert main_text(None) == main_text("") == main_text("<script>x") == ""
 
 
+def test_wrappers_with_any_class_keep_their_article():
+    story = "<p>" + "Words of the story go on. " * 9 + "</p>"
+    side = "<div class=sidebar>Other things to read</div>"
+    text = ("Words of the story go on. " * 9).strip()
+    assert main_text(f"<div class='content has-sidebar'><article>{story}</article>{side}</div>") == text
+    assert main_text(f"<main class='no-comments'>{story}<div id=comments>{story * 3}</div></main>") == text
+    assert main_text(f"<div class='content has-sidebar'>{story}{side}</div>") == text
+    assert main_text(f"<article>{story}</article><div class=related><article>A teaser</article></div>") == text
+
+
 def test_the_cut_is_minimal():
     rng = random.Random(3)
     for _ in range(200):

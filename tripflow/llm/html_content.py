@@ -9,7 +9,7 @@ paragraph follows the article around it. The minimum cut is the cheapest labelli
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -30,7 +30,7 @@ BLOCKS = FURNITURE | ARTICLE | set(
     "tbody td tfoot th thead tr ul".split()
 )
 VOID = {"hr", "br", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
-#: Words in class or id that mark furniture.
+#: Words in class, id or role that speak for furniture.
 MARKS = set(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar "
@@ -40,6 +40,8 @@ MARKS = set(
 NOTICE = re.compile(r"©|copyright|all rights reserved|cookie|newsletter|log in|sign up", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CERTAIN = 1e6
+#: Cost of calling a block content that stands in a container with such a word.
+MARKED = 8.0
 #: Strength of the edges between neighbours in the page and in one container.
 NEXT, SIBLING = 0.5, 1.0
 
@@ -50,6 +52,7 @@ class Block:
     furniture: bool
     article: bool
     heading: bool
+    marks: tuple[int, ...] = ()
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -61,7 +64,7 @@ class Block:
         words = self.text.count(" ") + 1
         links = self.linked / max(1, len(self.text))
         notice = words < 30 and NOTICE.search(self.text) is not None
-        return 3.0 * self.article + 1.0 * self.heading + min(words, 40) / 10 - 4.0 * links - 2.0 * notice
+        return 3.0 * self.article + 1.0 * self.heading + min(words, 40) / 10 - 4.0 * links - 2.0 * notice - MARKED * bool(self.marks)
 
 
 class PageReader(HTMLParser):
@@ -70,7 +73,9 @@ class PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self.open: list[tuple[str, int, bool, bool, tuple[int, ...]]] = [("", 0, False, False, ())]
+        #: Marked containers that are or hold an article.
+        self.around: set[int] = set()
         self.containers = self.hidden = self.links = 0
         self.block: Block | None = None
 
@@ -87,12 +92,15 @@ class PageReader(HTMLParser):
                 return
             if self.open[-1][0] in ("p", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6") and (tag == self.open[-1][0] or self.open[-1][0] == "p"):
                 self.open.pop()
-            _, _, furniture, article = self.open[-1]
+            _, _, furniture, article, marks = self.open[-1]
             named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
             marked = bool(named) and tag not in ("html", "body") and any(w.lower() in MARKS for w in WORD.findall(named))
             self.containers += 1
             page_header = tag == "header" and not article
-            self.open.append((tag, self.containers, furniture or marked or page_header or tag in FURNITURE, article or tag in ARTICLE))
+            marks += (self.containers,) * marked
+            if tag in ARTICLE:
+                self.around.update(marks)
+            self.open.append((tag, self.containers, furniture or page_header or tag in FURNITURE, article or tag in ARTICLE, marks))
 
     def handle_startendtag(self, tag, attrs):
         if tag not in UNSEEN:
@@ -114,9 +122,9 @@ class PageReader(HTMLParser):
         if self.hidden:
             return
         if self.block is None:
-            tag, _, furniture, article = self.open[-1]
+            tag, _, furniture, article, marks = self.open[-1]
             container = self.open[-2][1] if len(self.open) > 1 else 0
-            self.block = Block(container, furniture, article, tag in ("h1", "h2", "h3", "h4", "h5", "h6"))
+            self.block = Block(container, furniture, article, tag in ("h1", "h2", "h3", "h4", "h5", "h6"), marks)
             self.blocks.append(self.block)
         self.block.parts.append(data)
         self.block.linked += self.links * len(data)
@@ -128,7 +136,17 @@ def read_blocks(html: str) -> list[Block]:
     reader.close()
     for block in reader.blocks:
         block.text = " ".join("".join(block.parts).split())
-    return [b for b in reader.blocks if b.text]
+    blocks = [b for b in reader.blocks if b.text]
+    # A wrapper of the article, or of most text where no article is named, may have any class.
+    articles = any(b.article for b in blocks)
+    held: Counter[int | str] = Counter()
+    for block in blocks:
+        if block.article or not articles:
+            held.update(dict.fromkeys(("page", *block.marks), len(block.text)))
+    wrappers = {m for m, n in held.items() if 2 * n > held["page"] and (m in reader.around or not articles)}
+    for block in blocks:
+        block.marks = tuple(m for m in block.marks if m not in wrappers)
+    return blocks
 
 
 def cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
