@@ -68,7 +68,8 @@ def test_fingerprints_of_edited_and_next_texts(spark, texts):
     for (doc_id, text), (_, after) in zip(own, own[1:] + own[:1], strict=True):
         half, row = len(text) // 2, rows[doc_id]
         assert row.edited == text[: len(text) - half] + after[:half]
-        assert row["next"].text == after
+        assert row.n_chars == len(text)
+        by_text[after].add(tuple(row.next_fingerprint))
         by_text[text].add(tuple(row.fingerprint))
         by_text[row.edited].add(tuple(row.edited_fingerprint))
     assert all(len(prints) == 1 for prints in by_text.values())

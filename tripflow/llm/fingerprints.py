@@ -12,9 +12,10 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType
 
 from tripflow.llm.texts import text_of, words_of
 from tripflow.sources.tables import read_table
@@ -59,6 +60,23 @@ def _simhash_of(words: pd.Series) -> pd.Series:
     return words.map(simhash)
 
 
+@F.pandas_udf(BinaryType())
+def _packed(text: pd.Series) -> pd.Series:
+    packer = zstandard.ZstdCompressor(level=1)
+    return text.map(lambda t: packer.compress(t.encode()))
+
+
+@F.pandas_udf(StringType())
+def _edited(packed: pd.Series, following: pd.Series) -> pd.Series:
+    """Each text with its last half replaced by the start of the text that follows."""
+    packer, edited = zstandard.ZstdDecompressor(), []
+    for own, after in zip(packed, following, strict=True):
+        text = packer.decompress(own).decode()
+        half = len(text) // 2
+        edited.append(text[: len(text) - half] + packer.decompress(after).decode()[:half])
+    return pd.Series(edited)
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text, as :data:`NUMBERS` 64-bit numbers."""
     return _simhash_of(F.transform(words_of(text), lambda w: F.xxhash64(w)))
@@ -106,7 +124,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``docs`` with a struct ``next``: the ``columns`` of the document with the next smaller doc_id.
 
     After the smallest id follows the greatest. Rows that share a doc_id follow each other by
-    their text. Documents are ordered within ranges of ids; each range also gets the first
+    the first of ``columns``. Documents are ordered within ranges of ids; each range also gets the first
     documents of the range that follows.
     """
     ids = docs.select("doc_id")
@@ -123,7 +141,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     own = F.struct(F.col("range"), F.lit(False).alias("ahead"))
     before = F.struct(((F.col("range") + 1) % max(len(bounds), 1)).alias("range"), F.lit(True).alias("ahead"))
     placed = docs.withColumn("range", range_of("doc_id")).withColumn("place", F.explode(F.when(is_bound, F.array(own, before)).otherwise(F.array(own))))
-    order = Window.partitionBy("place.range").orderBy("place.ahead", F.desc("doc_id"), "text")
+    order = Window.partitionBy("place.range").orderBy("place.ahead", F.desc("doc_id"), columns[0])
     followed = placed.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("not place.ahead")
     return followed.drop("range", "place")
 
@@ -131,14 +149,17 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprints of all texts, and of each with its last half replaced by the start of the next document.
 
-    Returns ``doc_id``, ``text``, ``fingerprint``, ``edited`` (the changed text), its
-    ``edited_fingerprint``, and the ``next`` document's text and fingerprint. A null text counts
-    as empty.
+    Returns ``doc_id``, ``n_chars``, ``fingerprint``, ``edited`` (the changed text), its
+    ``edited_fingerprint``, and the fingerprint of the next document, ``next_fingerprint``. A
+    null text counts as empty.
     """
-    prints = docs.select("doc_id", text_of().alias("text")).withColumn("fingerprint", fingerprint(F.col("text")))
-    half = F.floor(F.char_length("text") / 2).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), F.char_length("text") - half), F.substring(F.col("next.text"), F.lit(1), half))
-    return with_next(prints, ["text", "fingerprint"]).withColumn("edited", edited).withColumn("edited_fingerprint", fingerprint(F.col("edited")))
+    # Texts are packed while they are sorted, which halves what is moved.
+    packed = _packed(text_of()).alias("packed")
+    prints = docs.select("doc_id", F.char_length(text_of()).cast("long").alias("n_chars"), packed, fingerprint(text_of()).alias("fingerprint"))
+    followed = with_next(prints, ["packed", "fingerprint"]).select(
+        "doc_id", "n_chars", "fingerprint", _edited("packed", "next.packed").alias("edited"), F.col("next.fingerprint").alias("next_fingerprint")
+    )
+    return followed.withColumn("edited_fingerprint", fingerprint(F.col("edited")))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,10 +167,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     prints = edited_fingerprints(read_table(spark, folder, "documents"))
     return prints.select(
         "doc_id",
-        F.char_length("text").cast("long").alias("n_chars"),
+        "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
         as_hex(F.col("fingerprint")).alias("fingerprint"),
         as_hex(F.col("edited_fingerprint")).alias("edited_fingerprint"),
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next.fingerprint")).alias("near_next"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
