@@ -200,7 +200,7 @@ def test_column_profile_counts_nulls_exactly_and_distincts_closely(spark):
     assert [r.position for r in column_profile(df).orderBy("position").collect()] == [1, 2]
 
 
-def test_dedup_paths_agree_with_and_without_the_lineage_dictionary(spark):
+def test_dedup_takes_lineage_from_one_copy_without_running_a_job_first(spark):
     df = trips(
         spark,
         trip(VendorID=1, _source_file="/a/taxi_2024-01-10-p000.parquet"),
@@ -210,12 +210,14 @@ def test_dedup_paths_agree_with_and_without_the_lineage_dictionary(spark):
         trip(VendorID=3),
     )
     business = [c for c in df.columns if not c.startswith("_")]
-    for limit in (1_000, 0):
-        out = quality.dedup_business_rows(df, max_lineages=limit)
-        assert out.columns == df.columns
-        assert sorted(out.select(*business).collect()) == sorted(df.select(*business).distinct().collect())
-        lineage_of = {(r.VendorID, r._source_file, r._landed_at) for r in df.collect()}
-        assert all((r.VendorID, r._source_file, r._landed_at) in lineage_of for r in out.collect())
+    spark.sparkContext.setJobGroup("dedup-plan", "jobs that building the plan runs")
+    out = quality.dedup_business_rows(df)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("dedup-plan")
+    assert out.columns == df.columns
+    assert sorted(out.select(*business).collect()) == sorted(df.select(*business).distinct().collect())
+    lineage_of = {(r.VendorID, r._source_file, r._landed_at) for r in df.collect()}
+    assert all((r.VendorID, r._source_file, r._landed_at) in lineage_of for r in out.collect())
+    assert sorted(map(str, quality.dedup_business_rows(df.repartition(5)).collect())) == sorted(map(str, out.collect()))
 
 
 def test_funnel_and_dedup_on_random_odd_rows_match_plain_python(spark):

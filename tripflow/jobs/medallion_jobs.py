@@ -217,8 +217,10 @@ def bronze_schema_drift_ingest(spark: SparkSession, tables: str) -> DataFrame:
     root = session.run_folder(spark, "bronze_schema_drift_ingest")
     land, bronze_path, cp, schema_dir = f"{root}/landing", f"{root}/bronze", f"{root}/_checkpoint", f"{root}/_schema"
     for source in (common.TRIPS, common.DRIFT_TRIPS):
-        batch = landing.land_by_day(S.business_frame(common.table(spark, tables, source)), land, source)
-        schema, _ = bronze.track_schema(spark, schema_dir, bronze.batch_schema(spark, batch))
+        batch = S.business_frame(common.table(spark, tables, source))
+        # A batch that the stored schema can't take must not land.
+        schema, _ = bronze.track_schema(spark, schema_dir, batch.schema)
+        landing.land_by_day(batch, land, source)
         bronze.ingest_bronze(spark, land, bronze_path, cp, schema)
     rows = bronze.read_bronze(spark, bronze_path, schema)
     source = F.regexp_extract(F.col(C.SOURCE_FILE), r"/batch=([^/]+)/", 1)

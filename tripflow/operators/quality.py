@@ -33,21 +33,14 @@ def filter_valid_trips(trips: DataFrame, rules=None) -> DataFrame:
     return trips.where(R.all_pass(rules))
 
 
-# Largest lineage dictionary (distinct lineage values, about one per file) that is
-# broadcast back onto the deduplicated rows.
-LINEAGE_DICTIONARY_MAX_ROWS = 1_000_000
-
-
-def dedup_business_rows(df: DataFrame, max_lineages: int = LINEAGE_DICTIONARY_MAX_ROWS) -> DataFrame:
+def dedup_business_rows(df: DataFrame) -> DataFrame:
     """One row per distinct combination of business columns.
 
     NULL matches NULL and NaN matches NaN. Lineage columns come from one of the
-    copies. Lineage values are few (one per landing file), so they are replaced by
-    a 64-bit id for the wide aggregation, which can then hash instead of sort, and
-    looked up again afterwards in a broadcast dictionary. That path is taken only
-    after one small job proves the dictionary has at most ``max_lineages`` rows and
-    no two lineages share an id; otherwise the copies are dropped by a sort-based
-    aggregation that carries the lineage strings along.
+    copies, the same one on every run. The wide aggregation carries a 64-bit id in place
+    of the lineage, so it can hash instead of sort; the ids are looked up afterwards among
+    the distinct lineages, about one per landing file. Spark picks that join by the sizes
+    it meets. Should two lineages ever share an id, both are told as the smaller one.
     """
     keys = C.business_columns(df.columns)
     if not keys:
@@ -55,18 +48,13 @@ def dedup_business_rows(df: DataFrame, max_lineages: int = LINEAGE_DICTIONARY_MA
     lineage = [c for c in df.columns if c not in keys]
     if not lineage:
         return df.dropDuplicates(keys)
-    key_cols = [F.col(f"`{k}`") for k in keys]
     lineage_cols = [F.col(f"`{c}`") for c in lineage]
     tagged = df.withColumn("_lineage_id", F.xxhash64(*lineage_cols))
-    dictionary = tagged.select("_lineage_id", *lineage_cols).distinct()
-    sized = dictionary.limit(max_lineages + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("_lineage_id").alias("ids")
-    ).first()
-    if sized["n"] > max_lineages or sized["n"] != sized["ids"]:
-        return df.dropDuplicates(keys)
-    winners = tagged.groupBy(*key_cols).agg(F.min("_lineage_id").alias("_lineage_id"))
-    joined = winners.join(F.broadcast(dictionary), "_lineage_id")
-    return joined.select(*[joined[f"`{c}`"] for c in df.columns])
+    winners = tagged.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.min("_lineage_id").alias("_lineage_id"))
+    distinct = tagged.select("_lineage_id", *lineage_cols).distinct()
+    lineages = distinct.groupBy("_lineage_id").agg(F.min(F.struct(*lineage_cols)).alias("_lineage"))
+    joined = winners.join(lineages, "_lineage_id")
+    return joined.select(*[F.col(f"_lineage.`{c}`") if c in lineage else F.col(f"`{c}`") for c in df.columns])
 
 
 def clean_trips(trips: DataFrame, year: int, month: int, rules=None) -> DataFrame:

@@ -32,7 +32,6 @@ from pyspark.sql.utils import AnalysisException
 from tripflow.functions import columns as C
 from tripflow.functions.paths import decoded_path
 from tripflow.functions import schema as S
-from tripflow.operators.enrich import fits_broadcast
 
 # Files older than this relative to the newest file seen would be skipped by the
 # file source; a thousand years is more than any file's time can differ.
@@ -205,6 +204,21 @@ def read_commit_log(spark: SparkSession, commit_log: str) -> DataFrame | None:
         return None
 
 
+def list_files(spark: SparkSession, landing_root: str, lineage_root: str | None = None) -> DataFrame:
+    """Every landed Parquet file without opening it: where it is (``stored_at``), when it landed, and its lineage ``file_path``."""
+    listed = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(landing_root)
+    )
+    return listed.select(
+        F.col("path").alias("stored_at"),
+        F.col("modificationTime").alias("landed_at"),
+        lineage_path(F.col("_metadata.file_path"), landing_root, lineage_root).alias("file_path"),
+    )
+
+
 def ingest_pending_files(
     spark: SparkSession,
     landing_root: str,
@@ -213,50 +227,39 @@ def ingest_pending_files(
     schema: T.StructType,
     committed: DataFrame | None = None,
     lineage_root: str | None = None,
+    files_per_batch: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Append the landed files that no commit names yet, then record them; return the appended rows.
 
     ``committed`` adds the progress of an earlier run (``file_path``,
     ``batch_id``, ``committed_at``) to this job's own commit log. Paths compare
-    exactly; committed paths that no longer exist are ignored. The rows go to
-    their own ``ingest_batch`` partition, replaced as a whole if the job is
-    re-run before its commit is recorded, so every file lands exactly once.
+    exactly; committed paths that no longer exist are ignored. Only lists of paths
+    are compared, so a committed file is never opened again, whatever has become of it.
+
+    Pending files are taken in batches, oldest first. A batch's rows go to their own
+    ``ingest_batch`` partition, replaced as a whole if the job is re-run before the
+    batch's commit is recorded, so every file lands exactly once.
     """
-    landed = (
-        spark.read.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_root)
-        .select(
+    logs = [x for x in (committed, read_commit_log(spark, commit_log)) if x is not None]
+    pending, first_batch = list_files(spark, landing_root, lineage_root), 0
+    for log in logs:
+        last = log.agg(F.max("batch_id")).first()[0]
+        first_batch = max(first_batch, 0 if last is None else last + 1)
+        pending = pending.join(log.select("file_path"), "file_path", "left_anti")
+    # As many paths as Spark lists on the driver for any scan of these files.
+    waiting = [r["stored_at"] for r in pending.orderBy("landed_at", "file_path").select("stored_at").collect()]
+    for number, start in enumerate(range(0, len(waiting), files_per_batch), first_batch):
+        paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", p) for p in waiting[start : start + files_per_batch]]
+        batch = spark.read.schema(schema).parquet(*paths).select(
             *[F.col(f"`{f.name}`") for f in schema.fields],
             lineage_path(F.col("_metadata.file_path"), landing_root, lineage_root).alias(C.SOURCE_FILE),
+            F.current_timestamp().alias(C.INGESTED_AT),
         )
-    )
-    logs = [x for x in (committed, read_commit_log(spark, commit_log)) if x is not None]
-    done = None
-    for log in logs:
-        part = log.select("file_path", "batch_id")
-        done = part if done is None else done.unionByName(part)
-    next_batch = 0
-    pending = landed
-    if done is not None:
-        last = done.agg(F.max("batch_id")).first()[0]
-        next_batch = 0 if last is None else last + 1
-        paths = done.select("file_path").distinct()
-        side = F.broadcast(paths) if fits_broadcast(paths) else paths
-        pending = landed.join(side, landed[C.SOURCE_FILE] == side["file_path"], "left_anti")
-    rows = pending.withColumn(C.INGESTED_AT, F.current_timestamp()).withColumn(INGEST_BATCH, F.lit(next_batch).cast("bigint"))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(INGEST_BATCH)
-        .parquet(bronze_path)
-    )
-    appended = spark.read.parquet(bronze_path).where(F.col(INGEST_BATCH) == F.lit(next_batch))
-    files = appended.select(F.col(C.SOURCE_FILE).alias("file_path")).distinct()
-    (
-        files.select("file_path", F.lit(next_batch).cast("bigint").alias("batch_id"), F.current_timestamp().alias("committed_at"))
-        .coalesce(1)
-        .write.mode("append")
-        .parquet(commit_log)
-    )
-    return appended.drop(INGEST_BATCH)
+        batch.write.mode("overwrite").parquet(f"{bronze_path}/{INGEST_BATCH}={number}")
+        taken = spark.createDataFrame([(p,) for p in waiting[start : start + files_per_batch]], "stored_at string")
+        done = pending.join(taken, "stored_at", "left_semi").select("file_path", F.lit(number).cast("bigint").alias("batch_id"), F.current_timestamp().alias("committed_at"))
+        done.coalesce(1).write.mode("append").parquet(commit_log)
+    if not waiting:
+        return spark.createDataFrame([], bronze_schema(schema))
+    appended = spark.read.schema(T.StructType([*bronze_schema(schema).fields, T.StructField(INGEST_BATCH, T.LongType())])).parquet(bronze_path)
+    return appended.where(F.col(INGEST_BATCH) >= first_batch).drop(INGEST_BATCH)
