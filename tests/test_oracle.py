@@ -8,7 +8,7 @@ import pytest
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
-MODULES = ["gold_reports", "trip_checks", "medallion_jobs", "zone_jobs"]
+MODULES = ["gold_reports", "trip_checks", "medallion_jobs", "zone_jobs", "history_jobs"]
 
 
 def _cases():

@@ -3,11 +3,14 @@ stated bounds, and model-based fare anomaly scores."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.jobs import common
 from tripflow.jobs.gold_reports import silver_for_gold
 from tripflow.operators import anomaly, approx, quality
+from tripflow.operators.forecast import forecast_demand
 
 
 def approx_fare_quantiles_by_hour(spark: SparkSession, tables: str) -> DataFrame:
@@ -29,3 +32,13 @@ def fare_anomaly_detection(spark: SparkSession, tables: str) -> DataFrame:
     """Every clean trip of the month scored against a robust fare model, anomalies flagged."""
     clean = quality.clean_business_trips(common.trips(spark, tables), common.TARGET_YEAR, common.TARGET_MONTH)
     return anomaly.score_fares(clean)
+
+
+#: The week that demand is forecast for, and since when trips are known.
+FORECAST_START, KNOWN_SINCE = dt.datetime(2024, 1, 25), dt.datetime(2024, 1, 1)
+
+
+def zone_demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Expected trips of each pickup zone in each hour of the coming week."""
+    trips = quality.clean_business_trips(common.trips(spark, tables), common.TARGET_YEAR, common.TARGET_MONTH)
+    return forecast_demand(trips, KNOWN_SINCE, FORECAST_START)

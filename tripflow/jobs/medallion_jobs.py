@@ -43,6 +43,26 @@ def gold_order(name: str) -> list:
     }[name]
 
 
+def gold_rows(store: TableStore) -> DataFrame:
+    """The rows of all four Gold tables: table, its one or two groups as text, trips and revenue."""
+    groups = {
+        "daily_summary": ["trip_date"],
+        "revenue_by_zone": ["pickup_borough", "pickup_zone"],
+        "hourly_patterns": ["pickup_hour"],
+        "payment_type_breakdown": ["payment_type_label"],
+    }
+    out = None
+    for name, columns in groups.items():
+        table = store.read(name)
+        first, second = [F.col(c).cast("string") for c in columns] + [F.lit(None).cast("string")] * (2 - len(columns))
+        revenue = F.col("total_revenue") if "total_revenue" in table.columns else F.lit(None).cast("double")
+        part = table.select(
+            F.lit(name).alias("table_name"), first.alias("group_1"), second.alias("group_2"), "trip_count", revenue.alias("total_revenue")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def _store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, session.run_folder(spark, label))
 

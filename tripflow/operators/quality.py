@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import columns as C
@@ -57,6 +57,13 @@ def dedup_business_rows(df: DataFrame) -> DataFrame:
     return joined.select(*[F.col(f"_lineage.`{c}`") if c in lineage else F.col(f"`{c}`") for c in df.columns])
 
 
+def rejection_reasons(year: int, month: int) -> Column:
+    """The names of all rules that a row fails, in order: its month, then the four validity rules."""
+    rules = dict(zip(("dropoff", "distance", "fare", "passengers"), R.trip_rules().values(), strict=True))
+    checks = {"month": TP.in_month(year, month), **rules}
+    return F.array_compact(F.array(*[F.when(R.failed(rule), F.lit(name)) for name, rule in checks.items()]))
+
+
 def clean_trips(trips: DataFrame, year: int, month: int, rules=None) -> DataFrame:
     """Month filter, then rules, then dedup: Silver before enrichment."""
     return dedup_business_rows(filter_valid_trips(filter_target_month(trips, year, month), rules))

@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import columns as C
 from tripflow.functions import time_parts as TP
+from tripflow.functions.paths import file_date
 from tripflow.operators import enrich, quality
 from tripflow.sources.tables import TableStore
 
+# The number of the batch that a file came with, as SQL; empty if there is none.
+BATCH = rf"regexp_extract({C.SOURCE_FILE}, 'batch=([0-9]+)/', 1)"
+
 
 def new_silver_rows(
     existing: DataFrame, increment: DataFrame, zones: DataFrame, year: int, month: int, day_column: str | None = None
@@ -42,6 +46,35 @@ def new_silver_rows(
     return enrich.enrich_zones(entering, zones).select(*existing.columns)
 
 
+def change_feed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns ``before`` into ``after``: rows to ``delete`` and to ``insert``, told by ``change``.
+
+    Equal rows cancel one for one, so of several copies only those too many or too few are
+    listed. NULL equals NULL; text compares exactly.
+    """
+    before = before.select(*[F.col(f"`{c}`") for c in after.columns])
+    parts = {"delete": before.exceptAll(after), "insert": after.exceptAll(before)}
+    deleted, inserted = [rows.select(F.lit(change).alias("change"), "*") for change, rows in parts.items()]
+    return deleted.unionByName(inserted)
+
+
+def latest_deliveries(trips: DataFrame) -> DataFrame:
+    """``trips`` without files that a later batch of the same feed and day has replaced.
+
+    Feed, batch and day come from the file's path. Files that lack any of them always stay.
+    Only the list of files is compared; trips are joined to the replaced ones.
+    """
+    path = F.col(C.SOURCE_FILE)
+    feed = F.when(path.rlike("feed=[^/]*/"), F.regexp_extract(path, "feed=([^/]*)/", 1))
+    files = trips.select(path).distinct().select(
+        path, feed.alias("feed"), file_date(path).alias("day"), F.expr(f"try_cast({BATCH} AS DECIMAL(38,0))").alias("number")
+    )
+    known = files.where("feed is not null and day is not null and number is not null")
+    latest = F.max("number").over(Window.partitionBy("feed", "day"))
+    replaced = known.withColumn("latest", latest).where("number < latest").select(path)
+    return trips.join(replaced, C.SOURCE_FILE, "left_anti").select(*[F.col(f"`{c}`") for c in trips.columns])
+
+
 def merge_into_silver(
     store: TableStore, increment: DataFrame, zones: DataFrame, year: int, month: int, name: str = "silver",
     day_column: str | None = "_pickup_day",

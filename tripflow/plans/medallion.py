@@ -1,7 +1,8 @@
 """The whole flow: landing, Bronze, Silver and Gold, stage by stage.
 
-Stages share data only through storage, as independent scheduled jobs would: a
-stage reads what the previous one wrote. A failing stage raises
+Stages share data only through storage: a stage reads what the previous one wrote,
+so each can also run as a scheduled job of its own, in a process of its own, and be
+run again after it was killed. A failing stage raises
 :class:`StageFailed` and the later stages do not run. Running the flow again over
 the same work folder lands nothing new (the batch exists), ingests nothing new
 (the checkpoint has every file) and rebuilds Silver and Gold to the same result.
@@ -79,6 +80,34 @@ def build_gold(store: TableStore) -> None:
         store.write(table, name)
 
 
+def land_stage(source: DataFrame, work_root: str, batch_id: str = "0001") -> None:
+    """Check the source's schema against the stored one, then land it by pickup day."""
+    # The landed files hold exactly the source's columns and types.
+    bronze.track_schema(source.sparkSession, f"{work_root}/_bronze_schema", source.schema)
+    landing.land_by_day(source, f"{work_root}/landing", batch_id)
+
+
+def bronze_stage(spark: SparkSession, work_root: str, store: TableStore | None = None) -> None:
+    """Append what has landed since the last run to Bronze."""
+    schema = bronze.stored_schema(spark, f"{work_root}/_bronze_schema")
+    bronze.ingest_bronze(spark, f"{work_root}/landing", f"{work_root}/bronze", f"{work_root}/_bronze_checkpoint", schema)
+    # Readers of the named table, like Spark path reads, see committed micro-batches only.
+    store = store or TableStore(spark, f"{work_root}/tables")
+    store.register("bronze", f"{work_root}/bronze", bronze.bronze_schema(schema))
+
+
+def silver_stage(spark: SparkSession, work_root: str, zones: DataFrame, year: int, month: int, store: TableStore | None = None) -> dict:
+    """Rebuild Silver from all of Bronze and return its quality funnel."""
+    schema = bronze.stored_schema(spark, f"{work_root}/_bronze_schema")
+    rows = bronze.read_bronze(spark, f"{work_root}/bronze", schema)
+    return build_silver(store or TableStore(spark, f"{work_root}/tables"), rows, zones, year, month)
+
+
+def gold_stage(spark: SparkSession, work_root: str, store: TableStore | None = None) -> None:
+    """Replace the Gold tables from the stored Silver."""
+    build_gold(store or TableStore(spark, f"{work_root}/tables"))
+
+
 def run_medallion(
     spark: SparkSession,
     source: DataFrame,
@@ -91,27 +120,16 @@ def run_medallion(
 ) -> TableStore:
     """Land ``source``, ingest it into Bronze, rebuild Silver and Gold; return the table store."""
     root = work_root.rstrip("/")
-    landing_root = f"{root}/landing"
-    bronze_path = f"{root}/bronze"
     store = store or TableStore(spark, f"{root}/tables")
-
-    def stage(name, fn):
+    stages = {
+        "land": lambda: land_stage(source, root, batch_id),
+        "bronze": lambda: bronze_stage(spark, root, store),
+        "silver": lambda: silver_stage(spark, root, zones, year, month, store),
+        "gold": lambda: gold_stage(spark, root, store),
+    }
+    for name, stage in stages.items():
         try:
-            return fn()
+            stage()
         except Exception as exc:
             raise StageFailed(f"stage {name!r} failed: {exc}") from exc
-
-    stage("land", lambda: landing.land_by_day(source, landing_root, batch_id))
-
-    def ingest():
-        # The landed files hold exactly the source's columns and types.
-        schema, _ = bronze.track_schema(spark, f"{root}/_bronze_schema", source.schema)
-        bronze.ingest_bronze(spark, landing_root, bronze_path, f"{root}/_bronze_checkpoint", schema)
-        # Readers of the named table, like Spark path reads, see committed micro-batches only.
-        store.register("bronze", bronze_path, bronze.bronze_schema(schema))
-        return schema
-
-    schema = stage("bronze", ingest)
-    stage("silver", lambda: build_silver(store, bronze.read_bronze(spark, bronze_path, schema), zones, year, month))
-    stage("gold", lambda: build_gold(store))
     return store

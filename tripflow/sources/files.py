@@ -51,3 +51,7 @@ class Files:
         self._fs.mkdirs(self._path(target.rsplit("/", 1)[0]))
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"can't move {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder that the caller has made in this run."""
+        self._fs.delete(self._path(folder), True)

@@ -6,6 +6,8 @@
   both live in the query's checkpoint, so a restart continues where it stopped.
 * :func:`stream_quality_counts` keeps the Silver funnel counts: one stateless
   global count of every stage, and one deduplicated count of the valid rows.
+* :func:`stream_quality_counts_by_file` keeps the same counts for each landing file. The
+  distinct valid rows seen so far are its state, kept as a table by pickup date.
 * :func:`stream_dedup_to_silver` appends each newly landed clean trip unless a
   copy was appended before. Within a micro-batch the copy from the earliest
   landed file wins; across micro-batches the Silver table itself is the
@@ -170,6 +172,90 @@ def _existing_silver(spark: SparkSession, path: str, dates: list, before_batch:
     ).select(*[F.col(f"`{k}`").alias(f"_k_{i}") for i, k in enumerate(keys)])
 
 
+def _first_copies(clean: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each distinct combination of ``keys``, with its pickup date and the earliest file that holds it."""
+    earliest = F.min(F.struct(F.col("_file_time"), F.col(C.SOURCE_FILE))).alias("_first")
+    columns = [F.col(f"`{k}`") for k in keys]
+    first = clean.groupBy(*columns).agg(earliest).select(*columns, F.col(f"_first.{C.SOURCE_FILE}").alias(C.SOURCE_FILE))
+    return first.withColumn(DATE_PARTITION, TP.pickup_date())
+
+
+def _not_seen(spark: SparkSession, rows: DataFrame, seen_path: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """``rows`` without those that equal a row which an earlier micro-batch has stored."""
+    # As many dates as a calendar has; only theirs are read.
+    dates = [r[0] for r in rows.select(DATE_PARTITION).distinct().collect()]
+    seen = _existing_silver(spark, seen_path, dates, batch_id, keys) if dates else None
+    if seen is None:
+        return rows
+    same = [rows[f"`{k}`"].eqNullSafe(seen[f"_k_{i}"]) for i, k in enumerate(keys)]
+    return rows.join(seen, reduce(lambda a, b: a & b, same), "left_anti")
+
+
+FILE_COUNTS = ["input_rows", "dropped_month", "dropped_invalid", "dropped_duplicate", "silver_rows"]
+
+
+def stream_quality_counts_by_file(
+    spark: SparkSession,
+    landing_root: str,
+    schema: T.StructType,
+    work_root: str,
+    year: int,
+    month: int,
+    lineage_root: str | None = None,
+    max_files_per_trigger: int | None = None,
+    timeout_s: float | None = None,
+) -> DataFrame:
+    """Drain the landing folder into the quality funnel of each landing file, and return it.
+
+    A row counts at the first stage it fails. A copy counts against the later file, or against
+    its own file if that holds it twice. Progress, the rows seen and the counts lie under
+    ``work_root``; each micro-batch writes partitions of its own, replaced as a whole if it is
+    run again, so a restart neither loses nor repeats a file.
+    """
+    keys = [f.name for f in schema.fields]
+    stream = landing_stream(spark, landing_root, schema, lineage_root, max_files_per_trigger, with_file_time=True)
+    in_month, valid = F.coalesce(TP.in_month(year, month), F.lit(False)), R.all_pass()
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        fresh = _not_seen(spark, _first_copies(batch.where(in_month & valid), keys), f"{work_root}/seen", batch_id, keys)
+        (
+            fresh.withColumn(BATCH_PARTITION, F.lit(batch_id).cast("bigint"))
+            .hint("rebalance", DATE_PARTITION)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DATE_PARTITION, BATCH_PARTITION)
+            .parquet(f"{work_root}/seen")
+        )
+        stages = batch.groupBy(C.SOURCE_FILE).agg(
+            F.count(F.lit(1)).alias("input_rows"),
+            F.count_if(~in_month).alias("dropped_month"),
+            F.count_if(in_month & ~valid).alias("dropped_invalid"),
+            F.count_if(in_month & valid).alias("_valid"),
+        )
+        entered = fresh.groupBy(F.col(C.SOURCE_FILE).alias("_file")).agg(F.count(F.lit(1)).alias("_entered"))
+        silver_rows = F.coalesce("_entered", F.lit(0)).cast("bigint")
+        counts = stages.join(entered, F.col(C.SOURCE_FILE) == F.col("_file"), "left").select(
+            C.SOURCE_FILE, *FILE_COUNTS[:3], (F.col("_valid") - silver_rows).alias("dropped_duplicate"), silver_rows.alias("silver_rows")
+        )
+        counts.write.mode("overwrite").parquet(f"{work_root}/counts/{BATCH_PARTITION}={batch_id}")
+        batch.unpersist()
+
+    query = (
+        stream.writeStream.foreachBatch(count)
+        .option("checkpointLocation", f"{work_root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _drain(query, timeout_s)
+    fields = ", ".join([f"{C.SOURCE_FILE} string", *[f"{c} bigint" for c in FILE_COUNTS]])
+    try:
+        return spark.read.schema(fields).parquet(f"{work_root}/counts").select(C.SOURCE_FILE, *FILE_COUNTS)
+    except AnalysisException:
+        # No file has landed yet.
+        return spark.createDataFrame([], fields)
+
+
 def stream_dedup_to_silver(
     spark: SparkSession,
     landing_root: str,
