@@ -110,6 +110,19 @@ def test_counts_by_file_survive_restarts_and_add_up(spark, tmp_path):
         assert got == {k: v for k, v in want.items() if k <= name}
 
 
+def test_windows_do_not_depend_on_files_per_micro_batch(spark, tmp_path):
+    landing, schema, hour = str(tmp_path / "landing"), business_frame(trips(spark, trip())).schema, lambda d, h: dt.datetime(2024, 1, d, h, 30)
+    for n, pickups in enumerate([[hour(1, 5)], [hour(1, 8), hour(2, 1)], [hour(1, 5), hour(2, 2), None], [hour(1, 23)]]):
+        business_frame(trips(spark, *[trip(tpep_pickup_datetime=p) for p in pickups])).coalesce(1).write.parquet(f"{landing}/{n}")
+        for part in (tmp_path / "landing" / str(n)).glob("*.parquet"):
+            os.utime(part, (1_700_000_000 + n, 1_700_000_000 + n))
+    for per_batch in (1, 3, None):
+        work = f"{tmp_path}/{per_batch}"
+        found = silver_stream.stream_hourly_windows(spark, landing, schema, f"{work}/counts", f"{work}/checkpoint", max_files_per_trigger=per_batch, timeout_s=300)
+        got = {(r.window_start.day, r.window_start.hour): (r.trip_count, r.late_rows) for r in found.collect()}
+        assert got == {(1, 5): (1, 1), (1, 8): (1, 0), (2, 1): (1, 0), (2, 2): (1, 0), (1, 23): (1, 0)}
+
+
 STAGE = """
 import sys
 from pyspark.sql import SparkSession

@@ -162,31 +162,36 @@ def checkpoint_coverage(trips: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def late_rows_by_file(trips: DataFrame, late_after_hours: int = 48) -> DataFrame:
-    """Per file, rows whose pickup is more than ``late_after_hours`` before the high mark:
-    the latest pickup among files that landed strictly earlier.
+def high_marks(files: DataFrame, latest: str = "_file_max_pickup") -> DataFrame:
+    """For each ``landed_at`` of ``files``, ``_mark``: the latest pickup among files that landed strictly earlier.
 
-    Files are ordered by landing time; files landing at the same instant arrive
-    together and do not see each other. The running maximum is a two-level prefix
-    scan over one row per landing instant: a small window over landing days (UTC)
-    carries the maximum of all earlier days, and windows partitioned by day, which
-    run in parallel, add the earlier instants of the same day.
+    Files landing at the same instant arrive together and do not see each other. The
+    running maximum is a two-level prefix scan over one row per landing instant: a small
+    window over landing days (UTC) carries the maximum of all earlier days, and windows
+    partitioned by day, which run in parallel, add the earlier instants of the same day.
     """
-    files = trips.groupBy(C.SOURCE_FILE).agg(
-        F.max(C.LANDED_AT).alias("landed_at"),
-        F.count(F.lit(1)).alias("rows"),
-        F.max(C.PICKUP).alias("_file_max_pickup"),
-    )
-    arrivals = files.groupBy("landed_at").agg(F.max("_file_max_pickup").alias("_max_pickup"))
+    arrivals = files.groupBy("landed_at").agg(F.max(latest).alias("_max_pickup"))
     arrivals = arrivals.withColumn("_day", TP.utc_date(F.col("landed_at")))
     days = arrivals.groupBy("_day").agg(F.max("_max_pickup").alias("_day_max"))
     before_day = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     day_marks = days.select("_day", F.max("_day_max").over(before_day).alias("_earlier_days"))
     within_day = Window.partitionBy("_day").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
     marks = arrivals.select("landed_at", "_day", F.max("_max_pickup").over(within_day).alias("_earlier_today"))
-    marks = marks.join(day_marks, "_day").select(
+    return marks.join(day_marks, "_day").select(
         "landed_at", F.greatest(F.col("_earlier_days"), F.col("_earlier_today")).alias("_mark")
     )
+
+
+def late_rows_by_file(trips: DataFrame, late_after_hours: int = 48) -> DataFrame:
+    """Per file, rows whose pickup is more than ``late_after_hours`` before the high mark:
+    the latest pickup among files that landed strictly earlier (:func:`high_marks`).
+    """
+    files = trips.groupBy(C.SOURCE_FILE).agg(
+        F.max(C.LANDED_AT).alias("landed_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.max(C.PICKUP).alias("_file_max_pickup"),
+    )
+    marks = high_marks(files)
     file_marks = files.join(marks, "landed_at")
     threshold = F.col("_mark") - F.expr(f"INTERVAL {int(late_after_hours)} HOURS")
     mark_side = file_marks.select(C.SOURCE_FILE, "_mark")

@@ -15,7 +15,7 @@
   its own partition, replaced as a whole if the batch is retried, so rows are
   appended exactly once.
 * :func:`stream_hourly_windows` counts trips per pickup hour, closing windows
-  after a watermark; rows later than the watermark are dropped.
+  after a watermark; rows that land later than that are counted apart.
 * :func:`stream_pickup_day_counts` counts the streamed rows per pickup day.
 
 A stream that has not seen any file yet publishes an empty result.
@@ -35,6 +35,7 @@ from tripflow.functions import measures as M
 from tripflow.functions import rules as R
 from tripflow.functions import time_parts as TP
 from tripflow.operators import enrich
+from tripflow.operators.audit import high_marks
 from tripflow.sources.tables import TableStore
 from tripflow.streaming.bronze import landing_stream
 
@@ -315,39 +316,53 @@ def read_stream_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     return spark.read.parquet(silver_path).drop(DATE_PARTITION, BATCH_PARTITION)
 
 
-def event_instant(ts: str = C.PICKUP):
-    """A wall-clock ``TIMESTAMP_NTZ`` as an instant read in UTC, for watermarks."""
-    micros = F.timestamp_diff("MICROSECOND", TP.ntz("1970-01-01 00:00:00"), F.col(ts))
-    return F.timestamp_micros(micros)
+WINDOW_COUNTS = f"landed_at timestamp, window_start timestamp_ntz, trips bigint, latest timestamp_ntz, {BATCH_PARTITION} bigint"
 
 
 def stream_hourly_windows(
     spark: SparkSession,
     landing_root: str,
     schema: T.StructType,
-    output_path: str,
+    counts_path: str,
     checkpoint: str,
-    watermark: str = "6 hours",
+    watermark_hours: int = 6,
+    max_files_per_trigger: int | None = None,
     timeout_s: float | None = None,
 ) -> DataFrame:
-    """Trips per pickup-hour window, each window emitted once the watermark passes it."""
-    stream = landing_stream(spark, landing_root, schema)
-    timed = stream.withColumn("_event", event_instant()).withWatermark("_event", watermark)
-    counts = timed.groupBy(F.window("_event", "1 hour"), TP.hour_start().alias("window_start")).agg(
-        F.count(F.lit(1)).alias("trip_count")
-    )
-    out = counts.select(
-        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "trip_count"
-    )
+    """Trips per pickup-hour window, and the rows that came after their window had closed.
+
+    A window closes for all files that land once a pickup ``watermark_hours`` past its end has
+    been seen in files that landed before. What lands for it later is told as ``late_rows`` and
+    not counted. The stream keeps counts per landing time and hour; which of them are late
+    follows from the files' landing times alone, not from how they were split into
+    micro-batches. With the input drained, the last windows are given too.
+    """
+    stream = landing_stream(spark, landing_root, schema, max_files_per_trigger=max_files_per_trigger, with_file_time=True)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.where(F.col(C.PICKUP).isNotNull()).groupBy(F.col("_file_time").alias("landed_at"), TP.hour_start().alias("window_start"))
+        counts = hours.agg(F.count(F.lit(1)).alias("trips"), F.max(C.PICKUP).alias("latest"))
+        counts.write.mode("overwrite").parquet(f"{counts_path}/{BATCH_PARTITION}={batch_id}")
+
     query = (
-        out.writeStream.outputMode("append")
-        .format("parquet")
+        stream.writeStream.foreachBatch(count)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(output_path)
+        .start()
     )
     _drain(query, timeout_s)
-    return spark.read.parquet(output_path)
+    try:
+        counts = spark.read.schema(WINDOW_COUNTS).parquet(counts_path)
+    except AnalysisException:
+        # No file has landed yet.
+        counts = spark.createDataFrame([], WINDOW_COUNTS)
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    closed = F.coalesce(end + F.expr(f"INTERVAL {int(watermark_hours)} HOURS") <= F.col("_mark"), F.lit(False))
+    rows = lambda which: F.sum(F.when(which, F.col("trips")).otherwise(0)).cast("bigint")
+    windows = counts.join(high_marks(counts, "latest"), "landed_at").groupBy("window_start").agg(
+        rows(~closed).alias("trip_count"), rows(closed).alias("late_rows")
+    )
+    return windows.select("window_start", end.alias("window_end"), "trip_count", "late_rows")
 
 
 def stream_pickup_day_counts(
