@@ -146,3 +146,13 @@ def test_the_cut_is_minimal():
         cost = lambda kept: sum(abs(s) for s, k in zip(scores, kept) if (s > 0) != k) + sum(w for a, b, w in edges if kept[a] != kept[b])
         best = min(cost([bool(m >> i & 1) for i in range(n)]) for m in range(2**n))
         assert abs(cost(cut(scores, edges)) - best) < 1e-6
+
+
+def test_punctuation_of_any_script_keeps_a_text(spark):
+    word = {"en": "word{}", "ur": "لفظ{}", "am": "ቃል{}", "hi": "शब्द{}"}
+    mark = {"en": ".", "ur": "۔", "am": "።", "hi": "।"}
+    texts = [(lang, " ".join(word[lang].format(i) + (mark[lang] if i % 12 == 11 else "") for i in range(60))) for lang in word]
+    bare = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, text) for i, (_, text) in enumerate(texts)] + [(9, bare)]
+    judged = quality_lines.judge_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.row.doc_id: r.kept for r in judged} == {0: True, 1: True, 2: True, 3: True, 9: False}

@@ -22,6 +22,8 @@ BOILERPLATE = (
     r"enable javascript|subscribe to our newsletter|sign up for our newsletter|click here to|lorem ipsum)\b"
 )
 BOILERPLATE_CHARS = 200
+#: Marks that end or part sentences, in any script.
+MARKS = r"""[\p{Po}&&[^#*%&@/\\'"]]"""
 #: Words that a line may have without any punctuation.
 UNPUNCTUATED_WORDS = 30
 #: Words in the windows that are searched for repeats.
@@ -40,7 +42,7 @@ def _line_fails(line: Column) -> Column:
         ((bars >= 3) & (bars * 4 >= words))
         | ((symbols >= 3) & (symbols * 2 >= words))
         | ((shouts >= 3) & (shouts * 2 >= words))
-        | ((words >= UNPUNCTUATED_WORDS) & ~line.rlike(r"[.,;:!?…。、，！？؟।]"))
+        | ((words >= UNPUNCTUATED_WORDS) & ~line.rlike(MARKS))
         | ((F.length(line) <= BOILERPLATE_CHARS) & line.rlike(BOILERPLATE))
     )
 
