@@ -36,9 +36,11 @@ def test_similar_documents_match_all_pairs(spark, texts, monkeypatch, partings):
     def top(i):
         return i if parent[i] == i else top(parent[i])
 
+    links = Counter()
     for a in range(len(texts)):
         for b in range(a):
             if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+                links.update((a, b))
                 x, y = sorted((top(a), top(b)))
                 parent[y] = x
     docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
@@ -47,7 +49,14 @@ def test_similar_documents_match_all_pairs(spark, texts, monkeypatch, partings):
     monkeypatch.setattr(similar_documents, "BLOCK", 2)
     got = {r.doc_id: r for r in similar_documents.group_similar(spark, docs).collect()}
     assert {i: r.class_id for i, r in got.items()} == {i: top(i) for i in range(len(texts))}
-    assert all(r.links > 0 for r in got.values() if r.class_id != r.doc_id)
+    assert {i: r.links for i, r in got.items()} == {i: links[i] for i in range(len(texts))}
+
+
+def test_texts_of_a_large_group_know_all_their_partners(spark):
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join([*words[:i], "changed", *words[i + 1 :]]) for i in range(300)]
+    found = similar_documents.group_similar(spark, spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    assert {(r.class_id, r.links) for r in found} == {(0, 299)}
 
 
 def test_suffix_order_is_right():
@@ -97,6 +106,13 @@ def test_items_made_of_values_are_found(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {(0, 7, 0), (1, 7, 3), (3, 8, 0)}
 
 
+def test_short_items_and_plain_numbers_are_found_word_by_word(spark):
+    items = [(1, "What is 2 plus 2?"), (1, "What is 2 plus 2?"), (2, "Name three rivers"), (3, "two words"), (4, "1 2 3 4 5 6 7 8"), (5, "")]
+    texts = ["Quiz. What is 2 plus 2? Four.", "What is 3 plus 2?", "Name three large rivers", "name. Name three rivers!", "two words", " ".join(map(str, range(3000))), "1 2 3 4 5 6 7 9 2 3 4 5 6 7 8"]
+    found = template_leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.covered, r.changed) for r in found.collect()) == [(0, 1, 1.0, 0), (3, 2, 1.0, 0), (5, 4, 1.0, 0)]
+
+
 def test_halves_encode_like_the_whole():
     vocabulary = bpe_text.read_vocabulary()
     codec, reference = bpe_text.Codec(vocabulary), Tokenizer.from_str(vocabulary)

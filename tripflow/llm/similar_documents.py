@@ -5,6 +5,8 @@ texts that share a band of five are candidates. In a large group the texts are f
 with one of them, which settles most and parts the rest by distance; what is left is compared
 in blocks. A pair is compared a few MinHash values at a time and dropped as soon as it is very
 unlikely to reach the threshold; all other pairs are verified on their full shingle sets.
+That connects all similar texts. How many others each is similar to is then counted within
+the classes found.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ SHINGLE, THRESHOLD = 5, 0.8
 BANDS, ROWS = 32, 5
 #: Values compared at a time, and the probability of a link below which a pair is dropped.
 STEP, TOLERANCE = 16, 1e-5
-#: Texts of a group that are all compared with one another.
-SMALL = 64
+#: Texts of a group that are all compared with one another at once.
+SMALL = 8
 #: How often a larger group is parted by distance from one text, and the size of the blocks compared after that.
 PARTINGS, BLOCK = 2, 500
 SKETCH = "doc_id long, text_key string, signature binary, shingles binary, bands array<long>"
@@ -117,9 +119,9 @@ def _compared(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFr
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(compare, "a long, b long, j double")
 
 
-def block_links(ids: np.ndarray, signatures: np.ndarray, shingles: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
-    """Links that connect all similar texts of a block, one fewer than texts at most."""
-    n, sizes = len(ids), np.array([len(x) for x in shingles])
+def linked_texts(signatures: np.ndarray, shingles: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which of some texts are similar to which: a matrix of truth values."""
+    n, sizes = len(shingles), np.array([len(x) for x in shingles])
     same, open_pairs = np.zeros((n, n), np.int16), np.ones((n, n), bool)
     for step, least in enumerate(least_matches(threshold)):
         for column in signatures.T[step * STEP : (step + 1) * STEP]:
@@ -137,7 +139,12 @@ def block_links(ids: np.ndarray, signatures: np.ndarray, shingles: list[np.ndarr
         holds = np.zeros((n, 2048), np.float32)
         holds[owner[chosen], column[chosen] - start] = 1
         common += holds @ holds.T
-    linked = open_pairs & (common >= threshold * (sizes[:, None] + sizes - common).astype(np.float64) - 1e-9)
+    return open_pairs & (common >= threshold * (sizes[:, None] + sizes - common).astype(np.float64) - 1e-9)
+
+
+def block_links(ids: np.ndarray, signatures: np.ndarray, shingles: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
+    """Links that connect all similar texts of a block, one fewer than texts at most."""
+    linked, n = linked_texts(signatures, shingles, threshold), len(ids)
     links, new = [], np.ones(n, bool)
     for root in range(n):
         queue = [root] if new[root] else []
@@ -184,21 +191,18 @@ def find_links(spark: SparkSession, sketches: DataFrame, members: DataFrame, thr
     near = 1 - 2 * (1 - threshold)
     members = members.withColumn("label", F.col("doc_id"))
     while True:
-        members.write.parquet(f"{folder}/members-{number}")
-        members = spark.read.schema("band long, doc_id long, label long").parquet(f"{folder}/members-{number}")
+        members = stored(members, f"{folder}/members-{number}")
         groups = members.groupBy("band").agg(F.min(F.struct("doc_id", "label")).alias("first"), F.count("*").alias("n"), F.min("label").alias("l"), F.max("label").alias("m"))
         groups = groups.where("l < m").select("band", F.col("first.doc_id").alias("a"), F.col("first.label").alias("la"), "n")
         placed = members.select("band", F.col("doc_id").alias("b"), F.col("label").alias("lb")).join(groups, "band")
         if number == 0:
             # Most texts share no band with another; later steps needn't carry their sketches.
-            sketches.join(placed.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi").drop("bands").write.parquet(f"{folder}/sketches")
-            sketches = spark.read.parquet(f"{folder}/sketches")
+            sketches = stored(sketches.join(placed.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi").drop("bands"), f"{folder}/sketches")
         left = placed.where(F.col("n") <= SMALL).select("band", F.col("b").alias("a"), F.col("lb").alias("la"))
         small = placed.where(F.col("n") <= SMALL).select("band", "b", "lb").join(left, "band").where("a < b and la != lb")
         large = placed.where((F.col("n") > SMALL) & (F.col("a") < F.col("b")) & F.lit(number < PARTINGS))
         pairs = small.select("a", "b").unionByName(large.where("la != lb").select("a", "b")).distinct()
-        _compared(pairs, sketches, near).write.parquet(f"{folder}/pairs-{number}")
-        judged = spark.read.schema("a long, b long, j double").parquet(f"{folder}/pairs-{number}")
+        judged = stored(_compared(pairs, sketches, near), f"{folder}/pairs-{number}")
         found = judged.where(F.col("j") >= threshold).select("a", "b").distinct()
         links = found if links is None else links.unionByName(found)
         if number == PARTINGS:
@@ -217,13 +221,10 @@ def find_links(spark: SparkSession, sketches: DataFrame, members: DataFrame, thr
 def classes_of(spark: SparkSession, links: DataFrame) -> DataFrame:
     """``doc_id`` and the smallest id that it is connected with, for all texts with links."""
     folder, number = run_folder(spark, "classes"), 0
-    both = links.union(links.select("b", "a")).distinct()
-    both.write.parquet(f"{folder}/links")
-    both = spark.read.parquet(f"{folder}/links")
+    both = stored(links.union(links.select("b", "a")).distinct(), f"{folder}/links")
     labels = both.groupBy(F.col("a").alias("doc_id")).agg(F.least(F.min("b"), F.first("a")).alias("class_id"))
     while True:
-        labels.write.parquet(f"{folder}/labels-{number}")
-        labels = spark.read.parquet(f"{folder}/labels-{number}")
+        labels = stored(labels, f"{folder}/labels-{number}")
         near = both.join(labels, both.b == labels.doc_id).groupBy("a").agg(F.min("class_id").alias("near"))
         step = labels.join(near, labels.doc_id == near.a).select("doc_id", F.least("class_id", "near").alias("next"), "class_id")
         if step.where("next < class_id").isEmpty():
@@ -234,37 +235,67 @@ def classes_of(spark: SparkSession, links: DataFrame) -> DataFrame:
         number += 1
 
 
-def group_similar(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per document: ``doc_id``, its ``class_id`` and its ``links``.
+def _partners(texts: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """How many documents have another text that is similar to a document's own: ``first``, ``partners``.
 
-    The class is the smallest doc_id among the documents it is connected with, or its own.
-    ``links`` counts the verified links of its text, and one for being a copy of another
-    document's words. Null texts and texts without words are copies of each other. Rows that
-    share a doc_id give one row each.
+    ``texts`` has each distinct text once (``first``), with its ``class_id`` and its ``copies``.
+    Similar texts share a class, so only those are compared. A class is cut into blocks, and
+    each two blocks meet in one task, which adds up the partners and gives no pairs.
     """
-    folder = run_folder(spark, "sketches")
-    _sketches(docs).write.parquet(folder)
-    sketches = spark.read.schema(SKETCH).parquet(folder)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for x, y, members in zip(batch["x"], batch["y"], batch["members"], strict=True):
+                signatures = np.stack([np.frombuffer(m["signature"], np.uint32) for m in members])
+                linked = linked_texts(signatures, [np.frombuffer(m["shingles"], np.uint32) for m in members], threshold)
+                own = np.array([m["own"] for m in members])
+                np.fill_diagonal(linked, False)
+                # Within a block, pairs count where it meets itself.
+                linked &= (own[:, None] != own) | (x == y)
+                partners = linked @ np.array([m["copies"] for m in members])
+                yield pd.DataFrame({"first": [m["first"] for m in members], "partners": partners})
+
+    sizes = texts.groupBy("class_id").agg(F.count("*").alias("n")).where("n > 1")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    placed = texts.join(sizes, "class_id").select("class_id", "first", "copies", F.pmod(F.xxhash64("first"), blocks).alias("own"), F.sequence(F.lit(0).cast("long"), blocks - 1).alias("others"))
+    met = placed.select("*", F.explode("others").alias("other")).drop("others").withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other"))
+    full = met.join(sketches.select(F.col("doc_id").alias("first"), "signature", "shingles"), "first")
+    member = F.struct("first", "own", "copies", "signature", "shingles")
+    blocks_met = full.groupBy("class_id", "x", "y").agg(F.collect_list(member).alias("members")).select("x", "y", "members")
+    return blocks_met.mapInPandas(count, "first long, partners long").groupBy("first").agg(F.sum("partners").alias("partners"))
+
+
+def _classes(spark: SparkSession, docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``doc_id``, the ``first`` document with the same words and the ``class_id``; and the sketches of all."""
+    sketches = stored(_sketches(docs), run_folder(spark, "sketches"))
     firsts = sketches.groupBy("text_key").agg(F.min("doc_id").alias("first"))
     copies = sketches.select("doc_id", "text_key").join(firsts, "text_key").select("doc_id", "first")
     unique = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.explode_outer("bands").alias("band"))
     links = find_links(spark, sketches, unique.where("band is not null").distinct(), threshold)
     classes = classes_of(spark, links).withColumnRenamed("doc_id", "first")
-    ends = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("links"))
-    return (
-        copies.join(classes, "first", "left")
-        .join(ends, "first", "left")
-        .select(
-            "doc_id",
-            F.coalesce("class_id", "first").alias("class_id"),
-            (F.coalesce("links", F.lit(0)) + (F.col("doc_id") != F.col("first")).cast("int")).cast("long").alias("links"),
-        )
-    )
+    found = copies.join(classes, "first", "left").select("doc_id", "first", F.coalesce("class_id", "first").alias("class_id"))
+    return found, sketches
+
+
+def group_similar(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """One row per document: ``doc_id``, its ``class_id`` and its ``links``.
+
+    The class is the smallest doc_id among the documents it is connected with, or its own.
+    ``links`` counts all other documents that are similar to it, copies of its words
+    included. Null texts and texts without words are copies of each other. Rows that
+    share a doc_id give one row each.
+    """
+    found, sketches = _classes(spark, docs, threshold)
+    found = stored(found, run_folder(spark, "similar-classes"))
+    texts = found.groupBy("first", "class_id").agg(F.count("*").alias("copies"))
+    partners = _partners(texts, sketches, threshold)
+    counted = texts.join(partners, "first", "left").select("first", (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).cast("long").alias("links"))
+    return found.join(counted, "first").select("doc_id", "class_id", "links")
 
 
 def keep_first(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with one document of each class, that with the smallest doc_id."""
-    dropped = group_similar(spark, docs, threshold).where("doc_id != class_id").select("doc_id")
+    dropped = _classes(spark, docs, threshold)[0].where("doc_id != class_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
