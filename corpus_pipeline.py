@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import bpe_text, private_data, quality_lines, similar_documents, template_leaks
+from tripflow.llm.texts import stored
 from tripflow.session import run_folder
 from tripflow.sources.tables import read_table
 
@@ -54,6 +55,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the ``documents`` of a folder of tables."""
     docs, root = read_table(spark, folder, "documents"), run_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{root}/{number}")
-        docs = spark.read.parquet(f"{root}/{number}")
+        docs = stored(stage(spark, docs, folder), f"{root}/{number}")
     return docs
