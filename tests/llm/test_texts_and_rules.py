@@ -137,6 +137,16 @@ def test_wrappers_with_any_class_keep_their_article():
     assert main_text(f"<article>{story}</article><div class=related><article>A teaser</article></div>") == text
 
 
+def test_forms_and_open_controls_do_not_hide_the_article():
+    text = ("Words of the story go on. " * 9).strip()
+    story = f"<div>{text}</div>"
+    assert main_text(f"<body><form action=/><nav><a href=/>Home</a></nav>{story}<footer>Contact</footer></form>") == text
+    assert main_text(f"<main>{story}<form><p>Your address, please</p></form></main>") == text
+    assert main_text(f"<div><button>Menu</div>{story}<button>Send</button>") == text
+    assert main_text(f"<button>Menu{story}") == text
+    assert main_text(f"<main>{story}<button><div>Subscribe</div></button><noscript><p>Scripts are off</p></noscript></main>") == text
+
+
 def test_the_cut_is_minimal():
     rng = random.Random(3)
     for _ in range(200):

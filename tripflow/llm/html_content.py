@@ -22,10 +22,12 @@ from tripflow.sources.tables import read_table
 
 #: Elements whose text is never shown, or belongs to controls.
 UNSEEN = {"script", "style", "template", "noscript", "title", "svg", "iframe", "button", "select", "textarea", "object"}
-#: Containers of page furniture, and of the article.
-FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog"}
+#: Those that can't hold each other: the next one ends one that was left open.
+CONTROLS = {"button", "select"}
+#: Containers of page furniture, and of the article. Forms are furniture too, unless they wrap the article.
+FURNITURE = {"nav", "footer", "aside", "menu", "dialog"}
 ARTICLE = {"article", "main"}
-BLOCKS = FURNITURE | ARTICLE | set(
+BLOCKS = FURNITURE | ARTICLE | {"form"} | set(
     "address blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 head header hr html li ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
@@ -46,6 +48,15 @@ MARKED = 8.0
 NEXT, SIBLING = 0.5, 1.0
 
 
+@dataclass(eq=False)
+class Unseen:
+    """An unseen element. Left open, it hides only what stands before the next block."""
+
+    tag: str
+    depth: int
+    closed: bool = False
+
+
 @dataclass
 class Block:
     container: int
@@ -53,7 +64,8 @@ class Block:
     article: bool
     heading: bool
     marks: tuple[int, ...] = ()
-    parts: list[str] = field(default_factory=list)
+    #: Pieces of text, whether each is a link, and the unseen elements around it.
+    parts: list[tuple[str, bool, tuple[Unseen, ...]]] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
@@ -76,18 +88,25 @@ class PageReader(HTMLParser):
         self.open: list[tuple[str, int, bool, bool, tuple[int, ...]]] = [("", 0, False, False, ())]
         #: Marked containers that are or hold an article.
         self.around: set[int] = set()
-        self.containers = self.hidden = self.links = 0
+        self.forms: set[int] = set()
+        self.containers = self.links = 0
         self.block: Block | None = None
+        #: Unseen elements that are open, and how many of them a block has begun in.
+        self.hidden: tuple[Unseen, ...] = ()
+        self.passed = 0
 
     def handle_starttag(self, tag, attrs):
         if tag in UNSEEN:
-            self.hidden += 1
+            if tag in CONTROLS:
+                self.leave([i for i, u in enumerate(self.hidden) if u.tag == tag])
+            self.hidden += (Unseen(tag, len(self.open)),)
         elif tag == "a":
             self.links = 1
         elif tag == "br":
             self.handle_data(" ")
         elif tag in BLOCKS:
             self.block = None
+            self.passed = len(self.hidden)
             if tag in VOID:
                 return
             if self.open[-1][0] in ("p", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6") and (tag == self.open[-1][0] or self.open[-1][0] == "p"):
@@ -97,18 +116,29 @@ class PageReader(HTMLParser):
             marked = bool(named) and tag not in ("html", "body") and any(w.lower() in MARKS for w in WORD.findall(named))
             self.containers += 1
             page_header = tag == "header" and not article
-            marks += (self.containers,) * marked
+            marks += (self.containers,) * (marked or tag == "form")
+            if tag == "form":
+                self.forms.add(self.containers)
             if tag in ARTICLE:
                 self.around.update(marks)
             self.open.append((tag, self.containers, furniture or page_header or tag in FURNITURE, article or tag in ARTICLE, marks))
 
+    def leave(self, places: list[int]) -> None:
+        """End the unseen elements from the first of ``places`` on."""
+        if places:
+            self.hidden = self.hidden[: places[0]]
+            self.passed = min(self.passed, places[0])
+
     def handle_startendtag(self, tag, attrs):
         if tag not in UNSEEN:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
         if tag in UNSEEN:
-            self.hidden = max(0, self.hidden - 1)
+            places = [i for i, u in enumerate(self.hidden) if u.tag == tag][-1:]
+            for i in places:
+                self.hidden[i].closed = True
+            self.leave(places)
         elif tag == "a":
             self.links = 0
         elif tag in BLOCKS:
@@ -116,18 +146,18 @@ class PageReader(HTMLParser):
             for i in range(len(self.open) - 1, 0, -1):
                 if self.open[i][0] == tag:
                     del self.open[i:]
+                    self.leave([j for j, u in enumerate(self.hidden) if u.depth > i])
                     break
 
     def handle_data(self, data):
-        if self.hidden:
+        if self.passed < len(self.hidden):
             return
         if self.block is None:
             tag, _, furniture, article, marks = self.open[-1]
             container = self.open[-2][1] if len(self.open) > 1 else 0
             self.block = Block(container, furniture, article, tag in ("h1", "h2", "h3", "h4", "h5", "h6"), marks)
             self.blocks.append(self.block)
-        self.block.parts.append(data)
-        self.block.linked += self.links * len(data)
+        self.block.parts.append((data, bool(self.links), self.hidden))
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -135,7 +165,9 @@ def read_blocks(html: str) -> list[Block]:
     reader.feed(html)
     reader.close()
     for block in reader.blocks:
-        block.text = " ".join("".join(block.parts).split())
+        seen = [(data, link) for data, link, unseen in block.parts if not any(u.closed for u in unseen)]
+        block.text = " ".join("".join(data for data, _ in seen).split())
+        block.linked = sum(len(data) for data, link in seen if link)
     blocks = [b for b in reader.blocks if b.text]
     # A wrapper of the article, or of most text where no article is named, may have any class.
     articles = any(b.article for b in blocks)
@@ -146,6 +178,7 @@ def read_blocks(html: str) -> list[Block]:
     wrappers = {m for m, n in held.items() if 2 * n > held["page"] and (m in reader.around or not articles)}
     for block in blocks:
         block.marks = tuple(m for m in block.marks if m not in wrappers)
+        block.furniture |= not reader.forms.isdisjoint(block.marks)
     return blocks
 
 
@@ -153,37 +186,54 @@ def cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay with the source in a minimum cut.
 
     A positive score is a node's capacity from the source, a negative one that to the sink.
-    Flow takes shortest paths from nodes with capacity left on the source's side.
+    Each turn measures how far nodes are from the source's side, then sends all flow that
+    moves one step away at a time. Flow seldom goes far, so a few turns settle a long page.
     """
+    least = 1e-9
     left = list(scores)
-    flows: list[dict[int, float]] = [{} for _ in scores]
-    for a, b, weight in edges:
-        flows[a][b] = flows[a].get(b, 0.0) + weight
-        flows[b][a] = flows[b].get(a, 0.0) + weight
+    # Edge e leads to ends[e]; e ^ 1 is the same edge backwards.
+    ends = [node for a, b, _ in edges for node in (b, a)]
+    room = [weight for _, _, weight in edges for _ in range(2)]
+    out: list[list[int]] = [[] for _ in scores]
+    for e in range(len(ends)):
+        out[ends[e ^ 1]].append(e)
     while True:
-        came: dict[int, int] = {i: i for i, s in enumerate(left) if s > 1e-9}
-        queue, end = deque(came), -1
-        while queue and end < 0:
+        sources = [i for i, s in enumerate(left) if s > least]
+        depth = dict.fromkeys(sources, 0)
+        queue, reached = deque(sources), False
+        while queue:
             a = queue.popleft()
-            for b, room in flows[a].items():
-                if room > 1e-9 and b not in came:
-                    came[b] = a
-                    if left[b] < -1e-9:
-                        end = b
-                        break
-                    queue.append(b)
-        if end < 0:
-            return [i in came for i in range(len(scores))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        steps = [(b, a) for a, b in zip(path, path[1:])]
-        amount = min(left[path[-1]], -left[end], *(flows[a][b] for a, b in steps))
-        left[path[-1]] -= amount
-        left[end] += amount
-        for a, b in steps:
-            flows[a][b] -= amount
-            flows[b][a] = flows[b].get(a, 0.0) + amount
+            for e in out[a]:
+                if room[e] > least and ends[e] not in depth:
+                    depth[ends[e]] = depth[a] + 1
+                    reached |= left[ends[e]] < -least
+                    queue.append(ends[e])
+        if not reached:
+            return [i in depth for i in range(len(scores))]
+        tried = [0] * len(scores)
+        for source in sources:
+            at, path = source, []
+            while left[source] > least:
+                if left[at] < -least:
+                    amount = min(left[source], -left[at], *(room[e] for e in path))
+                    left[source] -= amount
+                    left[at] += amount
+                    for e in path:
+                        room[e] -= amount
+                        room[e ^ 1] += amount
+                    at, path = source, []
+                elif tried[at] < len(out[at]):
+                    e = out[at][tried[at]]
+                    if room[e] > least and depth.get(ends[e]) == depth[at] + 1:
+                        path.append(e)
+                        at = ends[e]
+                    else:
+                        tried[at] += 1
+                elif path:
+                    at = ends[path.pop() ^ 1]
+                    tried[at] += 1
+                else:
+                    break
 
 
 def main_text(html: str | None) -> str:
