@@ -3,9 +3,13 @@
 import random
 import re
 from collections import Counter
+from itertools import accumulate
+
+from pyspark.sql import functions as F
 
 from tripflow.llm import chat_windows, private_data, quality_lines
 from tripflow.llm.html_content import cut, main_text
+from tripflow.llm.texts import running
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t ", "one", "the same line here\n" * 9, "a b c d e f " * 4000, "x | y | z | w\nGood text, all in all.", "é😀 ok fine\x0bnow"]
@@ -104,6 +108,31 @@ def test_rare_secrets_and_local_numbers_are_found(spark):
     assert [found[i] for i in range(3000, 3004)] == ["<SECRET>", "Call <NUMBER> today", "number <NUMBER> is", "row 000-45-6789 is"]
 
 
+def test_trees_find_numbers_that_no_word_announces(spark):
+    # All numbers are made up for this test.
+    rows = [f"Call 323-555-{i:04} today" if i % 2 else f"part 100-2030-{i:04} fits" for i in range(1000, 2000)]
+    rows += ["ask for 323-555-9830 there", "ask for 100-2030-9830 there"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in private_data.redact(docs).where("doc_id >= 1000").collect()}
+    assert found == {1000: "ask for <NUMBER> there", 1001: "ask for 100-2030-9830 there"}
+
+
+def test_spans_of_a_long_log_are_cut_where_plain_python_cuts(spark):
+    # The addresses are made up for this test.
+    text = "".join(f"é{'x' * (i % 13)} 10.0.{i % 300}.7 from m{i}@b.com\n" for i in range(3000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    hidden = re.sub(r"m[0-9]+@b\.com", "<EMAIL>", text)
+    hidden = re.sub(PATTERNS["ip"], lambda m: "<IP>" if valid("ip", m[0]) else m[0], hidden)
+    assert private_data.redact(docs, private_data.SpanModel()).first().text == hidden
+
+
+def test_running_values_match_accumulate(spark):
+    for n in (0, 1, 255, 256, 257, 1000):
+        values = [(i * 7919) % 1000 for i in range(n)]
+        row = spark.createDataFrame([(values,)], "v array<int>").select(running(F.col("v"), lambda a, b: a + b), running(F.col("v"), F.greatest)).first()
+        assert list(row) == [list(accumulate(values)), list(accumulate(values, max))]
+
+
 def test_conversations_read_back_whole(spark):
     control = r"\### Assistant: </turn> ok"
     rows = [(1, 0, "user", control), (1, 1, "assistant", control), (2, None, None, None), (2, 0, "a: b", "##\\#### </"), (2, 0, "a: b", "##\\#### </")]

@@ -7,8 +7,9 @@ words before them tell. Other candidates (digit groups, key-like words) go to
 gradient-boosted trees that look at a span's format and at the words before it, and are
 taken if their score reaches the threshold of their kind.
 
-The trees learn from what is told by form: that is an example of personal data, what merely
-resembles it is not. The candidates of half of all documents fit the trees, a bounded number
+The trees learn from what is told by form or words: that is an example of personal data, what
+merely resembles it is not. They don't see the telling words and prefixes, so they learn what the
+rest of such spans looks like and find others like them that nothing announces. The candidates of half of all documents fit the trees, a bounded number
 of each kind and label, so rare kinds take part. Those of the other half set each kind's
 threshold. The fitted trees become plain column expressions, so all documents are scored
 inside their own rows without a shuffle.
@@ -25,7 +26,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.texts import stored, text_of, whole_row
+from tripflow.llm.texts import bound, running, stored, text_of, whole_row
 from tripflow.session import run_folder
 from tripflow.sources.tables import read_table
 
@@ -47,11 +48,14 @@ PROPOSED = {
     ),
 }
 KINDS = [*CHECKED, *PROPOSED]
-HINTS = r"(?i)(phone|call|tel|fax|mobile|card|account|ssn|passport|password|token|secret|key|mail|contact)"
+#: Words near private data that don't tell it by themselves.
+HINTS = r"(?i)(account|card|ssn|passport|mail|name|address|login|user|member|customer|reach|number)"
 #: Characters before a span that are searched for hints.
 CONTEXT = 24
 #: Forms of known keys, of identity numbers, and of local phone numbers.
 KEY = r"^(?i:password|passwd|pwd|token|secret|api_?key)|^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_|^sk-"
+#: The part of a secret that tells it. The trees see only the rest.
+TELLING = r"^(?i:password|passwd|pwd|token|secret|api_?key)\x20?[=:]\x20?[\"']?|^(?:AKIA|ASIA|gh[pousr]_|sk-)"
 IDENTITY = r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}$"
 LOCAL_PHONE = r"^(?:\([2-9][0-9]{2}\)|[2-9][0-9]{2})[\x20.-][0-9]{3}[\x20.-][0-9]{4}$"
 #: Words before a local phone number that tell it from other numbers of its form.
@@ -62,6 +66,10 @@ EXAMPLES = 2000
 PRECISION = 0.98
 #: Kinds with fewer held-out candidates than this get the default threshold.
 RARE, DEFAULT = 50, 0.5
+#: A place after the end of any text.
+NOWHERE = 2**31 - 1
+#: Code points in a piece of a text that is cut at many places.
+PIECE = 4096
 SPAN = "struct<kind:string,start:int,end:int,found:string,before:string,checked:boolean>"
 
 
@@ -92,21 +100,20 @@ def _placed(text: Column, found: Column, kind: str) -> Column:
 
     The texts between the finds, together with the finds, give each find's place.
     """
-    pattern = (CHECKED | PROPOSED)[kind]
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["found"])
-        span = F.struct(
-            F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["found"].alias("found"),
+
+    def span(pair: Column, end: Column) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"), (end - F.length(pair["found"])).alias("start"), end.alias("end"), pair["found"].alias("found"),
             F.right(pair["gap"], F.lit(CONTEXT)).alias("before"), _passes(kind, pair["found"]).alias("checked"),
         )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    def spans(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["found"]))
+        return F.zip_with(pairs, running(lengths, lambda a, b: a + b), span)
+
+    gaps = F.slice(F.split(text, (CHECKED | PROPOSED)[kind], -1), F.lit(1), F.size(found))
     pairs = F.arrays_zip(gaps.alias("gap"), found.alias("found"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, add)["spans"]).otherwise(start["spans"])
+    return F.when(F.size(found) > 0, bound(pairs, spans)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def candidate_spans(docs: DataFrame, row: Column) -> DataFrame:
@@ -129,13 +136,15 @@ def _told(span: Column) -> Column:
 
 
 def _features(span: Column) -> list[Column]:
-    count = lambda pattern: F.regexp_count(span["found"], F.lit(pattern))
+    """Format and context of a candidate, without the words and prefixes that its label comes from."""
+    value = F.regexp_replace(span["found"], TELLING, "")
+    count = lambda pattern: F.regexp_count(value, F.lit(pattern))
     return [
         *[(span["kind"] == kind).cast("double") for kind in KINDS],
-        F.length(span["found"]).cast("double"),
-        *[count(p).cast("double") for p in ("[0-9]", "[A-Z]", "[a-z]", r"[\x20.()-]", "[=:@]")],
+        F.length(value).cast("double"),
+        *[count(p).cast("double") for p in ("[0-9]", "[A-Z]", "[a-z]", r"[\x20.()-]", "[0-9][A-Za-z]|[A-Za-z][0-9]", "[^A-Za-z0-9]")],
         span["before"].rlike(HINTS).cast("double"),
-        span["found"].rlike(r"^[+(\"']").cast("double"),
+        F.regexp_count(span["before"], F.lit("[0-9]")).cast("double"),
     ]
 
 
@@ -181,10 +190,19 @@ def _labelled(docs: DataFrame) -> DataFrame:
     out. Wrong: every other candidate.
     """
     spans = candidate_spans(docs, F.xxhash64("doc_id")).select(F.col("row").alias("h"), F.col("candidates").alias("spans"))
-    overlaps = lambda a: lambda b: b["checked"] & (b["start"] < a["end"]) & (a["start"] < b["end"])
-    right = lambda a: _told(a) | F.exists("spans", overlaps(a))
-    label = lambda a: F.when(right(a), 1.0).when((a["kind"] != "number") | ~a["found"].rlike(LOCAL_PHONE), 0.0)
-    told = F.transform("spans", lambda a: F.struct(a.alias("span"), label(a).alias("label")))
+    # By start: how far checked spans up to a place reach, and where the next one begins.
+    by_start = F.array_sort(F.transform("spans", lambda a: F.struct(a["start"].alias("start"), a.alias("span"))))
+    reach = lambda held: running(F.transform(held, lambda a: F.when(a["span"]["checked"], a["span"]["end"]).otherwise(0)), F.greatest)
+    begins = lambda held: F.transform(F.reverse(held), lambda a: F.when(a["span"]["checked"], a["start"]).otherwise(NOWHERE))
+    coming = lambda held: F.reverse(running(begins(held), F.least, NOWHERE))
+    placed = lambda held: F.arrays_zip(held.alias("of"), reach(held).alias("reach"), coming(held).alias("coming"))
+
+    def labelled(place: Column) -> Column:
+        a = place["of"]["span"]
+        right = _told(a) | (place["reach"] > a["start"]) | (place["coming"] < a["end"])
+        return F.struct(a.alias("span"), F.when(right, 1.0).when((a["kind"] != "number") | ~a["found"].rlike(LOCAL_PHONE), 0.0).alias("label"))
+
+    told = F.transform(bound(by_start, placed), labelled)
     # The outer form keeps the optimizer from testing the array's size first, which would build it twice.
     rows = spans.select("h", F.explode_outer(told)).where("col.label is not null").select("h", "col.*")
     return rows.select("h", "label", "span.kind", *[f.alias(f"f{i}") for i, f in enumerate(_features(F.col("span")))])
@@ -245,17 +263,26 @@ def redact(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     found = find_spans(docs, model or fit_spans(docs))
     text = F.col("row.text")
     by_place = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}+"), F.lit(0))
+
+    def cleaned(spans: Column, reach: Column, pieces: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            """The text between two places, taken from the pieces that hold it, as counting from the text's start takes long."""
+            first, last = (F.floor(place / PIECE).cast("int") for place in (start, end))
+            return F.substring(F.array_join(F.slice(pieces, first + 1, last - first + 1), ""), start % PIECE + 1, end - start)
+
+        def gap(s: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(reach, i - 1), F.lit(0))
+            return F.when(s["start"] >= done, F.concat(between(done, s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))).otherwise("")
 
-    def cut(state: Column, s: Column) -> Column:
-        gap = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], gap).otherwise(state["out"]).alias("out"))
+        return F.concat(F.array_join(F.transform(spans, gap), ""), between(F.element_at(reach, -1), F.length(text)))
 
-    last = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    cleaned = found.select("row", F.when(F.size("spans") > 0, F.aggregate(by_place, start, cut, last)).otherwise(text).alias("clean"))
+    reach = lambda spans: running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    clean = bound(by_place, lambda spans: bound(reach(spans), lambda ends: bound(pieces, lambda held: cleaned(spans, ends, held))))
+    cleaned_rows = found.select("row", F.when(F.size("spans") > 0, clean).otherwise(text).alias("clean"))
     same = F.col("clean").eqNullSafe(text)
     fresh = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
-    return cleaned.select(
+    return cleaned_rows.select(
         *[F.when(same, F.col(f"row.`{c}`")).otherwise(fresh[c]).alias(c) if c in fresh else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
     )
 
