@@ -12,6 +12,7 @@ from tests.builders import trip, trips, zones
 from tripflow.functions.schema import business_frame
 from tripflow.jobs import approx_reports, common, history_jobs, medallion_jobs
 from tripflow.operators import forecast, quality
+from tripflow.operators import zones as Z
 from tripflow.plans import incremental, medallion
 from tripflow.sources.tables import UTC, TableStore
 from tripflow.streaming import silver_stream
@@ -146,3 +147,19 @@ def test_stages_in_processes_of_their_own_share_stored_state(spark, tmp_path):
     medallion.gold_stage(spark, root)
     gold = {(r.table_name, r.group_1): r.trip_count for r in medallion_jobs.gold_rows(TableStore(spark, f"{root}/tables")).collect()}
     assert gold == {("daily_summary", "2024-01-10"): 2, ("revenue_by_zone", "A"): 2, ("hourly_patterns", "8"): 2, ("payment_type_breakdown", "Credit card"): 2}
+
+
+def test_trips_count_under_the_names_in_force_at_their_pickup(spark):
+    lookup = "LocationID int, Borough string, Zone string, service_zone string"
+    old = spark.createDataFrame([(1, "East", "Mill", None), (2, "East", "Quay", None), (3, "West", "Gone", None), (2, "East", "Quay", None)], lookup)
+    new = spark.createDataFrame([(1, "East", "Mill", None), (2, "East", "Harbour", None), (4, "West", "Park", None)], lookup)
+    when = dt.datetime(2024, 1, 16)
+    history = Z.lookup_history(old, new, F.lit("2024-01-16").cast("timestamp_ntz"))
+    # The last trip of zone 2 under its old name, then the first under its new one.
+    times = [(2, when - dt.timedelta(microseconds=1)), (2, when), (2, when), (1, when), (4, when - dt.timedelta(days=1)), (None, when)]
+    began = spark.createDataFrame(times, "PULocationID int, tpep_pickup_datetime timestamp_ntz")
+    found = {(r.LocationID, r.Zone): (r.valid_from, r.valid_to, r.trip_count) for r in Z.count_trips_in_force(began, history).collect()}
+    assert found == {
+        (1, "Mill"): (None, None, 1), (2, "Quay"): (None, when, 1), (2, "Harbour"): (when, None, 2),
+        (3, "Gone"): (None, None, 0), (4, "Park"): (when, None, 0),
+    }

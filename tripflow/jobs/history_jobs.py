@@ -14,13 +14,17 @@ from tripflow.jobs import common
 from tripflow.jobs.sql_parts import BUSINESS_LIST, MONTH_2024_01, VALID_RULES
 from tripflow.jobs.zone_jobs import published_lookup
 from tripflow.operators import quality
+from tripflow.operators import zones as Z
 from tripflow.plans import incremental
 from tripflow.plans.silver import silver_business
+from tripflow.sources import zone_csv
 from tripflow.sources.tables import UTC, TableStore
 
 #: When the table is written anew, each time with what had landed by then, and when it is cleaned up.
 WRITTEN_AT = [dt.datetime(2024, 1, 11, tzinfo=UTC), dt.datetime(2024, 1, 21, tzinfo=UTC), dt.datetime(2024, 3, 1, tzinfo=UTC)]
 CLEANED_AT, RETENTION = dt.datetime(2024, 3, 3, tzinfo=UTC), dt.timedelta(days=7)
+#: When the published lookup revision takes effect, in local time.
+REVISED_AT = "2024-01-16 00:00:00"
 NAMES = ["pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"]
 
 
@@ -76,6 +80,19 @@ def quarantine_rejected_trips(spark: SparkSession, tables: str) -> DataFrame:
     return checked.where("_rejected = 1").select(*[F.col(f"`{c}`") for c in C.business_columns(trips.columns)], C.SOURCE_FILE, "reasons")
 
 
+def zone_name_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each lookup row with the time it was in force and the clean trips picked up under it.
+
+    The history is stored as a table, so later renames leave the names of earlier trips as they were.
+    A revision that repeats an id is rejected.
+    """
+    revision = zone_csv.require_unique_ids(published_lookup(spark, tables))
+    history = Z.lookup_history(common.zones(spark, tables), revision, TP.ntz(REVISED_AT))
+    stored = _store(spark, "zone_name_history").write(history, "zone_history")
+    trips = quality.clean_business_trips(common.trips(spark, tables), common.TARGET_YEAR, common.TARGET_MONTH)
+    return Z.count_trips_in_force(trips, stored)
+
+
 # -- DuckDB reference SQL over the same tables ----------------------------------
 
 TABLE_VERSION_CLEANUP_SQL = """
@@ -119,3 +136,28 @@ WITH r AS (
 )
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+_FIELD = '("(?:[^"]|"")*"|[^",]*)'
+
+ZONE_NAME_HISTORY_SQL = f"""
+WITH lines AS (
+  SELECT regexp_extract(rtrim(line, chr(13)), '^{_FIELD},{_FIELD},{_FIELD},{_FIELD}$', ['a', 'b', 'c', 'd']) AS f FROM zone_csv_lines
+  WHERE line_no > (SELECT min(line_no) FROM zone_csv_lines) AND rtrim(line, chr(13)) <> ''
+), fields AS (
+  SELECT list_transform([f.a, f.b, f.c, f.d], lambda x:
+    nullif(CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END, '')) AS v FROM lines
+), revision AS (
+  SELECT CAST(v[1] AS INT) AS LocationID, v[2] AS Borough, v[3] AS Zone, v[4] AS service_zone FROM fields
+), history AS (
+  SELECT *, NULL::TIMESTAMP AS valid_from, NULL::TIMESTAMP AS valid_to FROM (SELECT * FROM taxi_zones INTERSECT SELECT * FROM revision)
+  UNION ALL
+  SELECT *, NULL, CASE WHEN LocationID IN (SELECT LocationID FROM revision) THEN TIMESTAMP '2024-01-16 00:00:00' END
+  FROM (SELECT * FROM taxi_zones EXCEPT SELECT * FROM revision)
+  UNION ALL
+  SELECT *, TIMESTAMP '2024-01-16 00:00:00', NULL FROM (SELECT * FROM revision EXCEPT SELECT * FROM taxi_zones)
+), clean AS (SELECT DISTINCT {BUSINESS_LIST} FROM taxi_trips WHERE {MONTH_2024_01} AND {VALID_RULES})
+SELECT h.*, (
+  SELECT count(*) FROM clean c WHERE c.PULocationID = h.LocationID
+  AND (h.valid_from IS NULL OR h.valid_from <= c.tpep_pickup_datetime) AND (h.valid_to IS NULL OR c.tpep_pickup_datetime < h.valid_to)
+) AS trip_count FROM history h
+"""

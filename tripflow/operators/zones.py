@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import columns as C
+from tripflow.operators.enrich import fits_broadcast
 
 LOOKUP_COLUMNS = [C.ZONE_ID, C.ZONE_BOROUGH, C.ZONE_NAME, C.ZONE_SERVICE]
 
@@ -51,3 +52,35 @@ def refresh_lookup(stored: DataFrame, new: DataFrame) -> DataFrame:
         *[stored[c] for c in LOOKUP_COLUMNS], F.lit("stored").alias("origin")
     )
     return fresh.unionByName(kept)
+
+
+def lookup_history(old: DataFrame, new: DataFrame, since: Column) -> DataFrame:
+    """Every row of two lookup revisions with the time it was in force, from ``valid_from`` until before ``valid_to``.
+
+    A row that the new revision replaces ends at ``since``; one that it adds begins then.
+    Rows in both, and rows whose id the new revision lacks, stay in force: NULL is an open
+    bound. NULL equals NULL, and repeated rows count once.
+    """
+    both = old.select(*LOOKUP_COLUMNS, F.lit(False).alias("_new")).union(new.select(*LOOKUP_COLUMNS, F.lit(True)))
+    rows = both.groupBy(*LOOKUP_COLUMNS).agg(F.bool_and("_new").alias("_added"), F.bool_or("_new").alias("_kept"))
+    revised = F.bool_or("_kept").over(Window.partitionBy(C.ZONE_ID))
+    return rows.select(
+        *LOOKUP_COLUMNS,
+        F.when(F.col("_added"), since).alias("valid_from"),
+        F.when(~F.col("_kept") & revised, since).alias("valid_to"),
+    )
+
+
+def count_trips_in_force(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """``history`` with ``trip_count``, the trips that began in each row's zone while the row was in force.
+
+    A history of proven size is broadcast. Trips are counted before they are shuffled, so
+    busy zones don't gather in one task; rows without trips count 0.
+    """
+    side = F.broadcast(history) if fits_broadcast(history) else history
+    pickup = trips[C.PICKUP]
+    began = side["valid_from"].isNull() | (side["valid_from"] <= pickup)
+    ended = side["valid_to"].isNotNull() & (side["valid_to"] <= pickup)
+    found = trips.join(side, (trips[C.PU_ID] == side[C.ZONE_ID]) & began & ~ended)
+    counted = found.select(*[side[c] for c in history.columns], F.lit(1).alias("_n")).union(history.select("*", F.lit(0)))
+    return counted.groupBy(*history.columns).agg(F.sum("_n").alias("trip_count"))
