@@ -222,3 +222,21 @@ def test_the_named_bronze_table_ignores_files_of_uncommitted_batches(spark):
     store = TableStore(spark, f"{root}/tables")
     assert store.register("bronze", f"{root}/bronze").count() == 2
     assert bronze.read_bronze(spark, f"{root}/bronze", schema).count() == 2
+
+
+def test_catching_up_lists_the_landed_files_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="bronze-")
+    landing = f"{root}/landing"
+    rows = business_frame(trips(spark, *[trip(VendorID=i) for i in range(3)]))
+    rows.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(landing)
+    listed, list_files = spark.sparkContext.accumulator(0), bronze.list_files
+
+    @F.udf
+    def counted(path):
+        listed.add(1)
+        return path
+
+    monkeypatch.setattr(bronze, "list_files", lambda *args: list_files(*args).withColumn("stored_at", counted("stored_at")))
+    appended = bronze.ingest_pending_files(spark, landing, f"{root}/bronze", f"{root}/commits", rows.schema, files_per_batch=1)
+    assert appended.count() == 3 and listed.value == 3
+    assert sorted(r.batch_id for r in bronze.read_commit_log(spark, f"{root}/commits").collect()) == [0, 1, 2]

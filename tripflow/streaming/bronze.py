@@ -27,8 +27,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from tripflow import session
 from tripflow.functions import columns as C
 from tripflow.functions.paths import decoded_path
 from tripflow.functions import schema as S
@@ -39,6 +41,9 @@ MAX_FILE_AGE = "365000d"
 # Files per micro-batch: a large backlog drains in several bounded micro-batches,
 # oldest files first, instead of one batch holding everything.
 MAX_FILES_PER_TRIGGER = 10_000
+# A stream that compares each micro-batch with the rows stored before takes a backlog in few
+# large ones, as every further one reads the stored rows again.
+MAX_FILES_PER_MERGE = 1_000_000
 
 
 def _stream_reader(spark: SparkSession, schema: T.StructType, max_files_per_trigger: int | None):
@@ -88,6 +93,19 @@ def landing_stream(
     )
 
 
+def drain(writer: DataStreamWriter, checkpoint: str, path: str | None = None, timeout_s: float | None = None) -> StreamingQuery:
+    """Run a stream over all that has landed and return the finished query."""
+    with session.grouped_listing(SparkSession.active()):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(path)
+        finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+        if timeout_s and not finished:
+            query.stop()
+            raise TimeoutError(f"the stream did not drain what has landed within {timeout_s}s")
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
 def ingest_bronze(
     spark: SparkSession,
     landing_root: str,
@@ -104,20 +122,7 @@ def ingest_bronze(
     each micro-batch took).
     """
     stream = landing_stream(spark, landing_root, schema, lineage_root, max_files_per_trigger)
-    query = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(bronze_path)
-    )
-    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-    if timeout_s and not finished:
-        query.stop()
-        raise TimeoutError(f"Bronze ingest did not drain {landing_root} within {timeout_s}s")
-    if query.exception() is not None:
-        raise query.exception()
-    return query
+    return drain(stream.writeStream.format("parquet").outputMode("append"), checkpoint, bronze_path, timeout_s)
 
 
 def bronze_schema(business: T.StructType) -> T.StructType:
@@ -246,19 +251,21 @@ def ingest_pending_files(
         last = log.agg(F.max("batch_id")).first()[0]
         first_batch = max(first_batch, 0 if last is None else last + 1)
         pending = pending.join(log.select("file_path"), "file_path", "left_anti")
-    # As many paths as Spark lists on the driver for any scan of these files.
-    waiting = [r["stored_at"] for r in pending.orderBy("landed_at", "file_path").select("stored_at").collect()]
+    # As many paths as Spark lists on the driver for any scan of these files. They are listed once: what
+    # is recorded as taken is what was read, even if the folder changes meanwhile.
+    waiting = sorted(pending.select("landed_at", "file_path", "stored_at").collect())
     for number, start in enumerate(range(0, len(waiting), files_per_batch), first_batch):
-        paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", p) for p in waiting[start : start + files_per_batch]]
-        batch = spark.read.schema(schema).parquet(*paths).select(
+        taken = waiting[start : start + files_per_batch]
+        with session.grouped_listing(spark):
+            rows = spark.read.schema(schema).parquet(*[re.sub(r"([\\*?\[\]{}])", r"\\\1", r["stored_at"]) for r in taken])
+        batch = rows.select(
             *[F.col(f"`{f.name}`") for f in schema.fields],
             lineage_path(F.col("_metadata.file_path"), landing_root, lineage_root).alias(C.SOURCE_FILE),
             F.current_timestamp().alias(C.INGESTED_AT),
         )
         batch.write.mode("overwrite").parquet(f"{bronze_path}/{INGEST_BATCH}={number}")
-        taken = spark.createDataFrame([(p,) for p in waiting[start : start + files_per_batch]], "stored_at string")
-        done = pending.join(taken, "stored_at", "left_semi").select("file_path", F.lit(number).cast("bigint").alias("batch_id"), F.current_timestamp().alias("committed_at"))
-        done.coalesce(1).write.mode("append").parquet(commit_log)
+        done = spark.createDataFrame([(r["file_path"], number) for r in taken], "file_path string, batch_id bigint")
+        done.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(commit_log)
     if not waiting:
         return spark.createDataFrame([], bronze_schema(schema))
     appended = spark.read.schema(T.StructType([*bronze_schema(schema).fields, T.StructField(INGEST_BATCH, T.LongType())])).parquet(bronze_path)
