@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import trip, trips, zones
+from tripflow import session
 from tripflow.functions.schema import business_frame
 from tripflow.operators import gold
 from tripflow.plans.silver import silver_business
@@ -224,6 +225,19 @@ def test_the_named_bronze_table_ignores_files_of_uncommitted_batches(spark):
     assert bronze.read_bronze(spark, f"{root}/bronze", schema).count() == 2
 
 
+def test_many_landed_files_are_listed_in_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "LISTING_TASKS", 4)
+    root = tempfile.mkdtemp(prefix="bronze-")
+    landing = f"{root}/landing"
+    rows = business_frame(trips(spark, *[trip(VendorID=i) for i in range(40)]))
+    rows.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(landing)
+    query = _run(spark, root, landing, rows.schema)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) < 40
+    assert bronze.read_bronze(spark, f"{root}/bronze", rows.schema).count() == 40
+
+
 def test_catching_up_lists_the_landed_files_once(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="bronze-")
     landing = f"{root}/landing"
