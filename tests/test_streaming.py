@@ -254,3 +254,21 @@ def test_catching_up_lists_the_landed_files_once(spark, monkeypatch):
     appended = bronze.ingest_pending_files(spark, landing, f"{root}/bronze", f"{root}/commits", rows.schema, files_per_batch=1)
     assert appended.count() == 3 and listed.value == 3
     assert sorted(r.batch_id for r in bronze.read_commit_log(spark, f"{root}/commits").collect()) == [0, 1, 2]
+
+
+def test_deduplicating_streams_take_a_backlog_at_once_and_keep_no_state_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(bronze, "MAX_FILES_PER_TRIGGER", 1)
+    root = tempfile.mkdtemp(prefix="silver-")
+    landing = f"{root}/landing"
+    for i in range(3):
+        _land(spark, business_frame(trips(spark, trip(VendorID=i), trip(VendorID=9))), landing, f"f{i}", mtime=1_700_000_000 + i)
+    schema, store = bronze.batch_schema(spark, landing), TableStore(spark, f"{root}/tables")
+    z = zones(spark, [(1, "A", "a", "x")])
+    counts = silver_stream.stream_quality_counts(spark, landing, schema, store, f"{root}/counts", 2024, 1, timeout_s=300)
+    assert tuple(counts.first()) == (6, 0, 0, 2, 4)
+    summary = silver_stream.stream_daily_summary(spark, landing, schema, z, store, f"{root}/summary", 2024, 1, timeout_s=300)
+    assert [r.trip_count for r in summary.collect()] == [4]
+    silver = silver_stream.stream_dedup_to_silver(spark, landing, schema, z, f"{root}/silver", f"{root}/progress", 2024, 1, timeout_s=300)
+    assert silver.count() == 4
+    assert not glob.glob(f"{root}/**/state", recursive=True)
+    assert {os.path.basename(p) for p in glob.glob(f"{root}/**/_batch=*", recursive=True)} == {"_batch=0"}

@@ -1,13 +1,11 @@
 """Streaming Silver and Gold over the landing area.
 
 * :func:`stream_daily_summary` keeps the daily Gold summary up to date as files
-  arrive. Copies are dropped across files by Structured Streaming's
-  deduplication state, the running sums are streaming aggregation state, and
-  both live in the query's checkpoint, so a restart continues where it stopped.
-* :func:`stream_quality_counts` keeps the Silver funnel counts: one stateless
-  global count of every stage, and one deduplicated count of the valid rows.
-* :func:`stream_quality_counts_by_file` keeps the same counts for each landing file. The
-  distinct valid rows seen so far are its state, kept as a table by pickup date.
+  arrive: each micro-batch stores its sums, and the summary adds them up.
+* :func:`stream_quality_counts_by_file` keeps the Silver funnel counts of each landing
+  file, :func:`stream_quality_counts` those of all files together.
+* For all of these, the distinct valid rows seen so far are a table by pickup date, so
+  they need no memory. A restart continues where the checkpoint stopped.
 * :func:`stream_dedup_to_silver` appends each newly landed clean trip unless a
   copy was appended before. Within a micro-batch the copy from the earliest
   landed file wins; across micro-batches the Silver table itself is the
@@ -37,22 +35,12 @@ from tripflow.functions import time_parts as TP
 from tripflow.operators import enrich
 from tripflow.operators.audit import high_marks
 from tripflow.sources.tables import TableStore
-from tripflow.streaming.bronze import landing_stream
+from tripflow.streaming.bronze import MAX_FILES_PER_MERGE, drain, landing_stream
 
 BATCH_PARTITION = "_batch"
 DATE_PARTITION = "_pickup_date"
 
 
-def _drain(query, timeout_s: float | None):
-    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-    if timeout_s and not finished:
-        query.stop()
-        raise TimeoutError("stream did not drain in time")
-    if query.exception() is not None:
-        raise query.exception()
-    return query
-
-
 def _published(store: TableStore, table: str, empty_schema: str, empty_rows: list | None = None) -> DataFrame:
     """The table a stream publishes; when no micro-batch has run yet (nothing has
     landed), an empty result (or ``empty_rows``) is published first."""
@@ -61,10 +49,6 @@ def _published(store: TableStore, table: str, empty_schema: str, empty_rows: lis
     return store.read(table)
 
 
-def _clean_stream(stream: DataFrame, year: int, month: int) -> DataFrame:
-    return stream.where(TP.in_month(year, month) & R.all_pass())
-
-
 def stream_daily_summary(
     spark: SparkSession,
     landing_root: str,
@@ -82,22 +66,23 @@ def stream_daily_summary(
     A counted row weighs as many lookup rows as match its zone ids, as the two
     left joins of Silver would multiply it.
     """
-    business = [f.name for f in schema.fields]
-    stream = landing_stream(spark, landing_root, schema).select(*[F.col(f"`{c}`") for c in business])
-    unique = _clean_stream(stream, year, month).dropDuplicates(business)
-    weighted = enrich.with_match_weight(unique, enrich.zone_match_counts(zones))
+    matches = enrich.zone_match_counts(zones)
     w = F.col("_weight")
-    sums = weighted.groupBy(TP.pickup_date().alias("trip_date")).agg(
-        F.sum(w).alias("trip_count"),
-        F.sum(M.as_money(C.TOTAL) * w).alias("_s_total_revenue"),
-        F.sum(M.as_money(C.FARE) * w).alias("_s_avg_fare"),
-        F.sum(F.when(M.as_money(C.FARE).isNotNull(), w)).alias("_n_avg_fare"),
-        F.sum(M.as_money(C.DISTANCE) * w).alias("_s_avg_distance"),
-        F.sum(F.when(M.as_money(C.DISTANCE).isNotNull(), w)).alias("_n_avg_distance"),
-    )
+    sums = {
+        "trip_count": w,
+        "_s_total_revenue": M.as_money(C.TOTAL) * w,
+        "_s_avg_fare": M.as_money(C.FARE) * w,
+        "_n_avg_fare": F.when(M.as_money(C.FARE).isNotNull(), w),
+        "_s_avg_distance": M.as_money(C.DISTANCE) * w,
+        "_n_avg_distance": F.when(M.as_money(C.DISTANCE).isNotNull(), w),
+    }
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        summary = batch.select(
+        entered = _enter_unseen(batch.where(TP.in_month(year, month) & R.all_pass()), f"{checkpoint}/seen", batch_id, schema)
+        days = enrich.with_match_weight(entered, matches).groupBy(F.col(DATE_PARTITION).alias("trip_date"))
+        days.agg(*[F.sum(x).alias(name) for name, x in sums.items()]).write.mode("overwrite").parquet(f"{checkpoint}/sums/{BATCH_PARTITION}={batch_id}")
+        stored = spark.read.parquet(f"{checkpoint}/sums").where(F.col(BATCH_PARTITION) <= batch_id)
+        summary = stored.groupBy("trip_date").agg(*[F.sum(name).alias(name) for name in sums]).select(
             "trip_date",
             F.col("trip_count").cast("bigint").alias("trip_count"),
             M.rounded_total("_s_total_revenue").alias("total_revenue"),
@@ -106,16 +91,10 @@ def stream_daily_summary(
         )
         store.write(summary, table)
 
-    query = (
-        sums.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(query, timeout_s)
-    schema = "trip_date date, trip_count bigint, total_revenue double, avg_fare double, avg_distance double"
-    return _published(store, table, schema).orderBy("trip_date")
+    stream = landing_stream(spark, landing_root, schema, max_files_per_trigger=MAX_FILES_PER_MERGE, with_file_time=True)
+    drain(stream.writeStream.foreachBatch(publish), f"{checkpoint}/progress", timeout_s=timeout_s)
+    summary_schema = "trip_date date, trip_count bigint, total_revenue double, avg_fare double, avg_distance double"
+    return _published(store, table, summary_schema).orderBy("trip_date")
 
 
 def stream_quality_counts(
@@ -130,47 +109,8 @@ def stream_quality_counts(
     timeout_s: float | None = None,
 ) -> DataFrame:
     """Drain the landing folder into the running funnel counts and publish them as ``table``."""
-    business = [f.name for f in schema.fields]
-    stream = landing_stream(spark, landing_root, schema).select(*[F.col(f"`{c}`") for c in business])
-    in_month = F.coalesce(TP.in_month(year, month), F.lit(False))
-    valid = R.all_pass()
-    stages = stream.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(~in_month).alias("dropped_month"),
-        F.count_if(in_month & ~valid).alias("dropped_invalid"),
-        F.count_if(in_month & valid).alias("valid_rows"),
-    )
-    distinct = _clean_stream(stream, year, month).dropDuplicates(business).agg(F.count(F.lit(1)).alias("silver_rows"))
-    for name, frame in (("stage_counts", stages), ("distinct_valid", distinct)):
-        q = (
-            frame.writeStream.outputMode("complete")
-            .foreachBatch(lambda b, _id, n=name: store.write(b, n))
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        _drain(q, timeout_s)
-    distinct_rows = _published(store, "distinct_valid", "silver_rows bigint", [(0,)]).first()
-    silver_rows = distinct_rows["silver_rows"] if distinct_rows is not None else 0
-    stage_schema = "input_rows bigint, dropped_month bigint, dropped_invalid bigint, valid_rows bigint"
-    out = _published(store, "stage_counts", stage_schema, [(0, 0, 0, 0)]).select(
-        "input_rows",
-        "dropped_month",
-        "dropped_invalid",
-        (F.col("valid_rows") - F.lit(silver_rows)).cast("bigint").alias("dropped_duplicate"),
-        F.lit(silver_rows).cast("bigint").alias("silver_rows"),
-    )
-    return store.write(out, table)
-
-
-def _existing_silver(spark: SparkSession, path: str, dates: list, before_batch: int, keys: list[str]) -> DataFrame | None:
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return existing.where(
-        F.col(DATE_PARTITION).isin(dates) & (F.col(BATCH_PARTITION) < F.lit(before_batch))
-    ).select(*[F.col(f"`{k}`").alias(f"_k_{i}") for i, k in enumerate(keys)])
+    files = stream_quality_counts_by_file(spark, landing_root, schema, checkpoint, year, month, timeout_s=timeout_s)
+    return store.write(files.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in FILE_COUNTS]), table)
 
 
 def _first_copies(clean: DataFrame, keys: list[str]) -> DataFrame:
@@ -181,17 +121,42 @@ def _first_copies(clean: DataFrame, keys: list[str]) -> DataFrame:
     return first.withColumn(DATE_PARTITION, TP.pickup_date())
 
 
-def _not_seen(spark: SparkSession, rows: DataFrame, seen_path: str, batch_id: int, keys: list[str]) -> DataFrame:
-    """``rows`` without those that equal a row which an earlier micro-batch has stored."""
-    # As many dates as a calendar has; only theirs are read.
-    dates = [r[0] for r in rows.select(DATE_PARTITION).distinct().collect()]
-    seen = _existing_silver(spark, seen_path, dates, batch_id, keys) if dates else None
-    if seen is None:
+def _not_seen(clean: DataFrame, seen_path: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """The first copies of the clean rows that equal no row which an earlier micro-batch has stored."""
+    rows = _first_copies(clean, keys)
+    if batch_id == 0:
         return rows
+    try:
+        seen = clean.sparkSession.read.parquet(seen_path).where(F.col(BATCH_PARTITION) < batch_id)
+    except AnalysisException:
+        return rows  # no clean row has landed before
+    # As many dates as a calendar has; only theirs are read.
+    dates = [r[0] for r in clean.select(TP.pickup_date()).distinct().collect()]
+    seen = seen.where(F.col(DATE_PARTITION).isin(dates)).select(*[F.col(f"`{k}`").alias(f"_k_{i}") for i, k in enumerate(keys)])
     same = [rows[f"`{k}`"].eqNullSafe(seen[f"_k_{i}"]) for i, k in enumerate(keys)]
     return rows.join(seen, reduce(lambda a, b: a & b, same), "left_anti")
 
 
+def _store_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the micro-batch's partitions, in place of those that a stopped run of it has left."""
+    (
+        rows.withColumn(BATCH_PARTITION, F.lit(batch_id).cast("bigint"))
+        .hint("rebalance", DATE_PARTITION)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DATE_PARTITION, BATCH_PARTITION)
+        .parquet(path)
+    )
+
+
+def _enter_unseen(clean: DataFrame, seen_path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """Store the clean rows that no earlier micro-batch has stored, each once, and return them as stored."""
+    _store_batch(_not_seen(clean, seen_path, batch_id, schema.fieldNames()), seen_path, batch_id)
+    lineage = [(C.SOURCE_FILE, T.StringType()), (DATE_PARTITION, T.DateType()), (BATCH_PARTITION, T.LongType())]
+    stored = T.StructType([*schema.fields, *[T.StructField(name, kind) for name, kind in lineage]])
+    return clean.sparkSession.read.schema(stored).parquet(seen_path).where(F.col(BATCH_PARTITION) == batch_id)
+
+
 FILE_COUNTS = ["input_rows", "dropped_month", "dropped_invalid", "dropped_duplicate", "silver_rows"]
 
 
@@ -213,21 +178,11 @@ def stream_quality_counts_by_file(
     ``work_root``; each micro-batch writes partitions of its own, replaced as a whole if it is
     run again, so a restart neither loses nor repeats a file.
     """
-    keys = [f.name for f in schema.fields]
-    stream = landing_stream(spark, landing_root, schema, lineage_root, max_files_per_trigger, with_file_time=True)
+    stream = landing_stream(spark, landing_root, schema, lineage_root, max_files_per_trigger or MAX_FILES_PER_MERGE, with_file_time=True)
     in_month, valid = F.coalesce(TP.in_month(year, month), F.lit(False)), R.all_pass()
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        fresh = _not_seen(spark, _first_copies(batch.where(in_month & valid), keys), f"{work_root}/seen", batch_id, keys)
-        (
-            fresh.withColumn(BATCH_PARTITION, F.lit(batch_id).cast("bigint"))
-            .hint("rebalance", DATE_PARTITION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DATE_PARTITION, BATCH_PARTITION)
-            .parquet(f"{work_root}/seen")
-        )
+        fresh = _enter_unseen(batch.where(in_month & valid), f"{work_root}/seen", batch_id, schema)
         stages = batch.groupBy(C.SOURCE_FILE).agg(
             F.count(F.lit(1)).alias("input_rows"),
             F.count_if(~in_month).alias("dropped_month"),
@@ -240,15 +195,8 @@ def stream_quality_counts_by_file(
             C.SOURCE_FILE, *FILE_COUNTS[:3], (F.col("_valid") - silver_rows).alias("dropped_duplicate"), silver_rows.alias("silver_rows")
         )
         counts.write.mode("overwrite").parquet(f"{work_root}/counts/{BATCH_PARTITION}={batch_id}")
-        batch.unpersist()
 
-    query = (
-        stream.writeStream.foreachBatch(count)
-        .option("checkpointLocation", f"{work_root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(query, timeout_s)
+    drain(stream.writeStream.foreachBatch(count), f"{work_root}/checkpoint", timeout_s=timeout_s)
     fields = ", ".join([f"{C.SOURCE_FILE} string", *[f"{c} bigint" for c in FILE_COUNTS]])
     try:
         return spark.read.schema(fields).parquet(f"{work_root}/counts").select(C.SOURCE_FILE, *FILE_COUNTS)
@@ -271,43 +219,14 @@ def stream_dedup_to_silver(
 ) -> DataFrame:
     """Append newly landed clean trips to the streaming Silver table, each distinct row once."""
     keys = [f.name for f in schema.fields]
-    stream = landing_stream(spark, landing_root, schema, lineage_root, with_file_time=True)
+    stream = landing_stream(spark, landing_root, schema, lineage_root, MAX_FILES_PER_MERGE, with_file_time=True)
     small = enrich.fits_broadcast(zones)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        clean = batch.where(TP.in_month(year, month) & R.all_pass())
-        earliest = F.min(F.struct(F.col("_file_time"), F.col(C.SOURCE_FILE))).alias("_first")
-        winners = clean.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(earliest)
-        winners = winners.select(
-            *[F.col(f"`{k}`") for k in keys], F.col(f"_first.{C.SOURCE_FILE}").alias(C.SOURCE_FILE)
-        ).withColumn(DATE_PARTITION, TP.pickup_date())
-        winners = winners.persist()
-        dates = [r[0] for r in winners.select(DATE_PARTITION).distinct().collect()]
-        existing = _existing_silver(spark, silver_path, dates, batch_id, keys) if dates else None
-        entering = winners
-        if existing is not None:
-            cond = reduce(lambda a, b: a & b, [winners[f"`{k}`"].eqNullSafe(existing[f"_k_{i}"]) for i, k in enumerate(keys)])
-            entering = winners.join(existing, cond, "left_anti")
-        out = (
-            enrich.enrich_zones(entering, zones, small)
-            .withColumn(BATCH_PARTITION, F.lit(batch_id).cast("bigint"))
-            .hint("rebalance", DATE_PARTITION)
-        )
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DATE_PARTITION, BATCH_PARTITION)
-            .parquet(silver_path)
-        )
-        winners.unpersist()
+        entering = _not_seen(batch.where(TP.in_month(year, month) & R.all_pass()), silver_path, batch_id, keys)
+        _store_batch(enrich.enrich_zones(entering, zones, small), silver_path, batch_id)
 
-    query = (
-        stream.writeStream.foreachBatch(append)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(query, timeout_s)
+    drain(stream.writeStream.foreachBatch(append), checkpoint, timeout_s=timeout_s)
     return read_stream_silver(spark, silver_path)
 
 
@@ -344,13 +263,7 @@ def stream_hourly_windows(
         counts = hours.agg(F.count(F.lit(1)).alias("trips"), F.max(C.PICKUP).alias("latest"))
         counts.write.mode("overwrite").parquet(f"{counts_path}/{BATCH_PARTITION}={batch_id}")
 
-    query = (
-        stream.writeStream.foreachBatch(count)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(query, timeout_s)
+    drain(stream.writeStream.foreachBatch(count), checkpoint, timeout_s=timeout_s)
     try:
         counts = spark.read.schema(WINDOW_COUNTS).parquet(counts_path)
     except AnalysisException:
@@ -377,12 +290,5 @@ def stream_pickup_day_counts(
     """Rows streamed from the landing folder per calendar pickup date, published as ``table``."""
     stream = landing_stream(spark, landing_root, schema)
     counts = stream.groupBy(TP.pickup_date().alias("pickup_date")).agg(F.count(F.lit(1)).alias("row_count"))
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda b, _id: store.write(b, table))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(query, timeout_s)
+    drain(counts.writeStream.outputMode("complete").foreachBatch(lambda b, _id: store.write(b, table)), checkpoint, timeout_s=timeout_s)
     return _published(store, table, "pickup_date date, row_count bigint")
