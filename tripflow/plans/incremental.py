@@ -52,10 +52,12 @@ def change_feed(before: DataFrame, after: DataFrame) -> DataFrame:
     Equal rows cancel one for one, so of several copies only those too many or too few are
     listed. NULL equals NULL; text compares exactly.
     """
-    before = before.select(*[F.col(f"`{c}`") for c in after.columns])
-    parts = {"delete": before.exceptAll(after), "insert": after.exceptAll(before)}
-    deleted, inserted = [rows.select(F.lit(change).alias("change"), "*") for change, rows in parts.items()]
-    return deleted.unionByName(inserted)
+    columns = [F.col(f"`{c}`") for c in after.columns]
+    # Both versions are grouped together once; a row's net count tells what has become of it.
+    both = before.select(*columns, F.lit(-1).alias("_net")).unionByName(after.select(*columns, F.lit(1).alias("_net")))
+    changed = both.groupBy(*columns).agg(F.sum("_net").alias("_net")).where("_net <> 0")
+    change = F.when(F.col("_net") > 0, "insert").otherwise("delete").alias("change")
+    return changed.select(change, *columns, F.explode(F.sequence(F.lit(1), F.abs("_net"))).alias("_copy")).drop("_copy")
 
 
 def latest_deliveries(trips: DataFrame) -> DataFrame:
