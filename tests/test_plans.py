@@ -11,7 +11,7 @@ import datetime as dt
 from tests.builders import trip, trips
 from tests.conftest import data_root
 from tripflow.jobs import common, gold_reports
-from tripflow.operators import anomaly, quality
+from tripflow.operators import anomaly, audit, quality
 
 
 def plan_of(df) -> str:
@@ -66,3 +66,15 @@ def test_planted_fare_errors_are_flagged(spark):
     flagged = {r.VendorID for r in scored.where("is_anomaly").collect()}
     assert set(planted) <= flagged
     assert len(flagged - set(planted)) <= 6
+
+
+def _tree(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_relanded_days_are_dealt_out_by_all_columns(spark):
+    plan = _tree(audit.relanded_day_report(common.trips(spark, _tables())))
+    assert re.search(r"hashpartitioning\(_day#\d+, VendorID#.*REPARTITION_BY_COL", plan)

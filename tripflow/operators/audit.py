@@ -66,10 +66,11 @@ def relanded_day_report(trips: DataFrame) -> DataFrame:
     Rows collapse to one per file before batches and files are counted per day. Files
     without a day in their name belong to none and are left out.
     """
-    tagged = trips.select(
-        P.file_date(C.SOURCE_FILE).alias("_day"), P.batch_of(C.SOURCE_FILE).alias("_batch"), C.SOURCE_FILE, *_keys(trips)
-    ).where("_day is not null")
-    per_file = tagged.groupBy("_day", "_batch", C.SOURCE_FILE).agg(F.count(F.lit(1)).alias("_rows"))
+    files = trips.groupBy(C.SOURCE_FILE).agg(F.count(F.lit(1)).alias("_rows"))
+    name = F.substring_index(C.SOURCE_FILE, "/", -1)  # tells the day, and is quick to take from every row
+    # Asking for the count has Spark parse a path once for each file, not for each row.
+    day = F.when(F.col("_rows") > 0, P.file_date(C.SOURCE_FILE))
+    per_file = files.select(day.alias("_day"), name.alias("_name"), P.batch_of(C.SOURCE_FILE).alias("_batch"), "_rows").where("_day is not null")
     days = (
         per_file.groupBy("_day")
         .agg(
@@ -79,13 +80,11 @@ def relanded_day_report(trips: DataFrame) -> DataFrame:
         )
         .where(F.col("batch_count") >= 2)
     )
-    distinct = (
-        tagged.join(days.select("_day"), "_day", "left_semi")
-        .select("_day", *_keys(trips))
-        .distinct()
-        .groupBy("_day")
-        .agg(F.count(F.lit(1)).alias("distinct_rows"))
-    )
+    # The names of files are sent to the rows, so a day's rows stay on many tasks, which deal
+    # them out by all columns before copies are dropped.
+    names = per_file.join(F.broadcast(days.select("_day")), "_day").select("_name", "_day").distinct()
+    rows = trips.select(name.alias("_name"), *_keys(trips)).join(F.broadcast(names), "_name").select("_day", *_keys(trips))
+    distinct = rows.repartition("_day", *_keys(trips)).distinct().groupBy("_day").agg(F.count(F.lit(1)).alias("distinct_rows"))
     out = days.join(distinct, "_day", "left")
     return out.select(
         F.col("_day").alias("pickup_date"),
