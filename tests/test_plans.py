@@ -75,6 +75,18 @@ def _tree(df) -> str:
     return out.getvalue()
 
 
+def _above_scan(df, exchange: str) -> str:
+    """The steps between an exchange and the scan below it."""
+    below = _tree(df).split(exchange, 1)[1]
+    return below.split("\n", 1)[1].split("FileScan", 1)[0]
+
+
+def test_no_task_gathers_distinct_trips_before_they_are_dealt_out(spark):
+    rows = common.trips(spark, _tables())
+    for df in (quality.dedup_business_rows(rows),):
+        assert "Aggregate" not in _above_scan(df, "hashpartitioning(VendorID")
+
+
 def test_relanded_days_are_dealt_out_by_all_columns(spark):
     plan = _tree(audit.relanded_day_report(common.trips(spark, _tables())))
     assert re.search(r"hashpartitioning\(_day#\d+, VendorID#.*REPARTITION_BY_COL", plan)
