@@ -83,7 +83,7 @@ def _above_scan(df, exchange: str) -> str:
 
 def test_no_task_gathers_distinct_trips_before_they_are_dealt_out(spark):
     rows = common.trips(spark, _tables())
-    for df in (quality.dedup_business_rows(rows), quality.quality_funnel(rows, 2024, 1)):
+    for df in (quality.dedup_business_rows(rows), quality.clean_business_trips(rows, 2024, 1), quality.quality_funnel(rows, 2024, 1)):
         assert "Aggregate" not in _above_scan(df, "hashpartitioning(VendorID")
 
 
