@@ -12,6 +12,7 @@ from tests.builders import trip, trips
 from tests.conftest import data_root
 from tripflow.jobs import common, gold_reports
 from tripflow.operators import anomaly, audit, quality
+from tripflow.plans.silver import silver_trips
 
 
 def plan_of(df) -> str:
@@ -90,3 +91,12 @@ def test_no_task_gathers_distinct_trips_before_they_are_dealt_out(spark):
 def test_relanded_days_are_dealt_out_by_all_columns(spark):
     plan = _tree(audit.relanded_day_report(common.trips(spark, _tables())))
     assert re.search(r"hashpartitioning\(_day#\d+, VendorID#.*REPARTITION_BY_COL", plan)
+
+
+def test_silver_by_day_is_shuffled_once(spark):
+    rows, zones = common.trips(spark, _tables()), common.zones(spark, _tables())
+    silver = silver_trips(rows, zones, 2024, 1, small_zones=True, day="_pickup_day")
+    assert len(re.findall(r"REPARTITION_BY_COL|REBALANCE", _tree(silver))) == 1
+    plain = silver_trips(rows, zones, 2024, 1, small_zones=True)
+    assert sorted(map(str, silver.drop("_pickup_day").select(*plain.columns).collect())) == sorted(map(str, plain.collect()))
+    assert silver.where("_pickup_day <> date(tpep_pickup_datetime)").count() == 0

@@ -13,9 +13,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import col, to_date
 
-from tripflow.functions import columns as C
 from tripflow.operators import gold, quality
 from tripflow.operators.enrich import fits_broadcast, zone_match_counts
 from tripflow.plans.silver import silver_trips
@@ -39,11 +37,6 @@ GOLD_TABLES = {
 SILVER_DAY = "_pickup_day"
 
 
-def with_day_partition(silver: DataFrame) -> DataFrame:
-    """Silver with its day partition column, rebalanced so hot days write even files."""
-    return silver.withColumn(SILVER_DAY, to_date(col(C.PICKUP))).hint("rebalance", SILVER_DAY)
-
-
 def read_silver(store: TableStore, name: str = "silver") -> DataFrame:
     """Silver as stored, without its partition bookkeeping column."""
     return store.read(name).drop(SILVER_DAY)
@@ -56,13 +49,15 @@ class StageFailed(RuntimeError):
 def build_silver(store: TableStore, bronze_df: DataFrame, zones: DataFrame, year: int, month: int) -> dict:
     """Store the lookup, replace Silver in full, and report the quality funnel.
 
-    The funnel comes from a narrow scan of Bronze and of the written Silver, so the
-    build shuffles Bronze only once (for the dedup).
+    The funnel comes from a narrow scan of Bronze and of the written Silver, and the
+    dedup deals rows out by day, so the build shuffles Bronze only once.
     """
     lookup = store.write(zones, "zone_lookup")
     small = fits_broadcast(lookup)
-    silver = silver_trips(bronze_df, lookup, year, month, small_zones=small)
-    written = store.write(with_day_partition(silver), "silver", partition_by=[SILVER_DAY])
+    silver = silver_trips(bronze_df, lookup, year, month, small_zones=small, day=SILVER_DAY)
+    if not small:  # joining a large lookup deals the rows out anew
+        silver = silver.hint("rebalance", SILVER_DAY)
+    written = store.write(silver, "silver", partition_by=[SILVER_DAY])
     funnel = quality.funnel_counts_from_silver(bronze_df, written, zone_match_counts(lookup), year, month, small=small)
     log.info("silver funnel for %04d-%02d: %s", year, month, funnel)
     return funnel
