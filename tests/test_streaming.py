@@ -238,6 +238,26 @@ def test_many_landed_files_are_listed_in_few_tasks(spark, monkeypatch):
     assert bronze.read_bronze(spark, f"{root}/bronze", rows.schema).count() == 40
 
 
+def test_many_small_files_are_read_in_one_task(spark):
+    key = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(key)
+    with session.small_files(spark):
+        assert int(spark.conf.get(key)) * 400 < 128 * 1024 * 1024
+    assert spark.conf.get(key) == before
+
+
+def test_lineage_paths_begin_below_the_landing_folder(spark):
+    paths = {
+        "file:///a/b/x%20y+z.parquet": "/src/b/x y+z.parquet",
+        "hdfs://a/a/b.parquet": "/src/b.parquet",
+        "file:/a/b.parquet": "/src/b.parquet",
+        "hdfs://a/other/b.parquet": "/src",
+    }
+    rows = spark.createDataFrame([(p,) for p in paths], "p string")
+    for root in ("/a", "hdfs://host:8020/a/"):
+        assert {r[0]: r[1] for r in rows.select("p", bronze.lineage_path(F.col("p"), root, "/src")).collect()} == paths
+
+
 def test_catching_up_lists_the_landed_files_once(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="bronze-")
     landing = f"{root}/landing"

@@ -32,4 +32,4 @@ def decoded_path(file_uri: Column | str) -> Column:
     URI paths do not encode ``+``, so it is protected before decoding.
     """
     p = F.col(file_uri) if isinstance(file_uri, str) else file_uri
-    return F.url_decode(F.replace(p, F.lit("+"), F.lit("%2B")))
+    return F.when(p.contains("%"), F.url_decode(F.replace(p, F.lit("+"), F.lit("%2B")))).otherwise(p)

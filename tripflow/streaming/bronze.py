@@ -66,8 +66,11 @@ def lineage_path(file_path, landing_root: str, lineage_root: str | None):
     if lineage_root is None:
         return file_path
     root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", landing_root.rstrip("/"))
-    pattern = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://[^/]*)?" + re.escape(root) + r"(/.*)$"
-    return F.concat(F.lit(lineage_root.rstrip("/")), F.regexp_extract(file_path, pattern, 1))
+    # Every row has its path, so no pattern is matched: the path begins after the scheme and the host.
+    host = F.position(F.lit("://"), file_path)
+    path = F.substr(file_path, F.position(F.lit("/"), file_path, F.when(host > 0, host + 3).otherwise(F.lit(1))))
+    below = F.when(F.startswith(path, F.lit(f"{root}/")), F.substr(path, F.lit(len(root) + 1))).otherwise(F.lit(""))
+    return F.concat(F.lit(lineage_root.rstrip("/")), below)
 
 
 def landing_stream(
@@ -95,7 +98,7 @@ def landing_stream(
 
 def drain(writer: DataStreamWriter, checkpoint: str, path: str | None = None, timeout_s: float | None = None) -> StreamingQuery:
     """Run a stream over all that has landed and return the finished query."""
-    with session.grouped_listing(SparkSession.active()):
+    with session.small_files(SparkSession.active()):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(path)
         finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
         if timeout_s and not finished:
@@ -256,14 +259,14 @@ def ingest_pending_files(
     waiting = sorted(pending.select("landed_at", "file_path", "stored_at").collect())
     for number, start in enumerate(range(0, len(waiting), files_per_batch), first_batch):
         taken = waiting[start : start + files_per_batch]
-        with session.grouped_listing(spark):
+        with session.small_files(spark):
             rows = spark.read.schema(schema).parquet(*[re.sub(r"([\\*?\[\]{}])", r"\\\1", r["stored_at"]) for r in taken])
-        batch = rows.select(
-            *[F.col(f"`{f.name}`") for f in schema.fields],
-            lineage_path(F.col("_metadata.file_path"), landing_root, lineage_root).alias(C.SOURCE_FILE),
-            F.current_timestamp().alias(C.INGESTED_AT),
-        )
-        batch.write.mode("overwrite").parquet(f"{bronze_path}/{INGEST_BATCH}={number}")
+            batch = rows.select(
+                *[F.col(f"`{f.name}`") for f in schema.fields],
+                lineage_path(F.col("_metadata.file_path"), landing_root, lineage_root).alias(C.SOURCE_FILE),
+                F.current_timestamp().alias(C.INGESTED_AT),
+            )
+            batch.write.mode("overwrite").parquet(f"{bronze_path}/{INGEST_BATCH}={number}")
         done = spark.createDataFrame([(r["file_path"], number) for r in taken], "file_path string, batch_id bigint")
         done.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(commit_log)
     if not waiting:
