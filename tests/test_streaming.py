@@ -292,3 +292,14 @@ def test_deduplicating_streams_take_a_backlog_at_once_and_keep_no_state_in_memor
     assert silver.count() == 4
     assert not glob.glob(f"{root}/**/state", recursive=True)
     assert {os.path.basename(p) for p in glob.glob(f"{root}/**/_batch=*", recursive=True)} == {"_batch=0"}
+
+
+def test_deduplicating_streams_shuffle_a_batch_once_and_write_it_by_day(spark):
+    rows = trips(spark, trip(VendorID=1), trip(VendorID=1), trip(VendorID=2)).withColumn("_file_time", F.current_timestamp())
+    first = silver_stream._not_seen(rows, "", 0, business_frame(rows).columns)
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and f"hashpartitioning({silver_stream.DATE_PARTITION}" in plan
+    assert first.count() == 2
+    written = tempfile.mkdtemp(prefix="silver-")
+    silver_stream._store_batch(first, written, 0)
+    assert len(glob.glob(f"{written}/*/*/*.parquet")) == 1

@@ -34,6 +34,7 @@ from tripflow.functions import rules as R
 from tripflow.functions import time_parts as TP
 from tripflow.operators import enrich
 from tripflow.operators.audit import high_marks
+from tripflow.operators.quality import with_day_slices
 from tripflow.sources.tables import TableStore
 from tripflow.streaming.bronze import MAX_FILES_PER_MERGE, drain, landing_stream
 
@@ -114,15 +115,21 @@ def stream_quality_counts(
 
 
 def _first_copies(clean: DataFrame, keys: list[str]) -> DataFrame:
-    """One row for each distinct combination of ``keys``, with its pickup date and the earliest file that holds it."""
+    """One row for each distinct combination of ``keys``, with its pickup date and the earliest file that holds it.
+
+    Rows are shuffled and sorted once: they are dealt out before they are grouped, and each
+    task gets rows of few days, ready to be written by day.
+    """
     earliest = F.min(F.struct(F.col("_file_time"), F.col(C.SOURCE_FILE))).alias("_first")
-    columns = [F.col(f"`{k}`") for k in keys]
-    first = clean.groupBy(*columns).agg(earliest).select(*columns, F.col(f"_first.{C.SOURCE_FILE}").alias(C.SOURCE_FILE))
-    return first.withColumn(DATE_PARTITION, TP.pickup_date())
+    columns, dealt_by = [F.col(f"`{k}`") for k in keys], [F.col(DATE_PARTITION), F.col("_slice")]
+    rows = with_day_slices(clean.select(*columns, "_file_time", C.SOURCE_FILE), columns, DATE_PARTITION).repartition(*dealt_by)
+    # The hash comes first, as sorting by one number is faster than by all columns.
+    first = rows.groupBy(F.xxhash64(*columns).alias("_hash"), *columns, *dealt_by).agg(earliest)
+    return first.select(*columns, F.col(f"_first.{C.SOURCE_FILE}").alias(C.SOURCE_FILE), DATE_PARTITION)
 
 
 def _not_seen(clean: DataFrame, seen_path: str, batch_id: int, keys: list[str]) -> DataFrame:
-    """The first copies of the clean rows that equal no row which an earlier micro-batch has stored."""
+    """The first copies of the clean rows that equal no row which an earlier micro-batch has stored, ready to be written by day."""
     rows = _first_copies(clean, keys)
     if batch_id == 0:
         return rows
@@ -134,14 +141,13 @@ def _not_seen(clean: DataFrame, seen_path: str, batch_id: int, keys: list[str])
     dates = [r[0] for r in clean.select(TP.pickup_date()).distinct().collect()]
     seen = seen.where(F.col(DATE_PARTITION).isin(dates)).select(*[F.col(f"`{k}`").alias(f"_k_{i}") for i, k in enumerate(keys)])
     same = [rows[f"`{k}`"].eqNullSafe(seen[f"_k_{i}"]) for i, k in enumerate(keys)]
-    return rows.join(seen, reduce(lambda a, b: a & b, same), "left_anti")
+    return rows.join(seen, reduce(lambda a, b: a & b, same), "left_anti").hint("rebalance", DATE_PARTITION)
 
 
 def _store_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write the micro-batch's partitions, in place of those that a stopped run of it has left."""
     (
         rows.withColumn(BATCH_PARTITION, F.lit(batch_id).cast("bigint"))
-        .hint("rebalance", DATE_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_PARTITION, BATCH_PARTITION)
@@ -224,7 +230,9 @@ def stream_dedup_to_silver(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         entering = _not_seen(batch.where(TP.in_month(year, month) & R.all_pass()), silver_path, batch_id, keys)
-        _store_batch(enrich.enrich_zones(entering, zones, small), silver_path, batch_id)
+        named = enrich.enrich_zones(entering, zones, small)
+        # Only a lookup too large to send to all tasks deals the rows out anew.
+        _store_batch(named if small else named.hint("rebalance", DATE_PARTITION), silver_path, batch_id)
 
     drain(stream.writeStream.foreachBatch(append), checkpoint, timeout_s=timeout_s)
     return read_stream_silver(spark, silver_path)
