@@ -303,3 +303,15 @@ def test_deduplicating_streams_shuffle_a_batch_once_and_write_it_by_day(spark):
     written = tempfile.mkdtemp(prefix="silver-")
     silver_stream._store_batch(first, written, 0)
     assert len(glob.glob(f"{written}/*/*/*.parquet")) == 1
+
+
+def test_pickup_day_counts_go_on_after_a_restart_without_operator_state(spark):
+    root = tempfile.mkdtemp(prefix="counts-")
+    landing, store = f"{root}/landing", TableStore(spark, f"{root}/tables")
+    found = []
+    for i in range(2):
+        _land(spark, business_frame(trips(spark, trip(VendorID=i), trip(VendorID=9))), landing, f"f{i}")
+        schema = bronze.batch_schema(spark, landing)
+        found.append(silver_stream.stream_pickup_day_counts(spark, landing, schema, store, f"{root}/cp", timeout_s=300).first().row_count)
+    assert found == [2, 4]
+    assert not glob.glob(f"{root}/**/state", recursive=True)

@@ -295,8 +295,17 @@ def stream_pickup_day_counts(
     table: str = "pickup_day_counts",
     timeout_s: float | None = None,
 ) -> DataFrame:
-    """Rows streamed from the landing folder per calendar pickup date, published as ``table``."""
+    """Rows streamed from the landing folder per calendar pickup date, published as ``table``.
+
+    Each micro-batch stores its counts, and the table adds them up.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(TP.pickup_date().alias("pickup_date")).agg(F.count(F.lit(1)).alias("row_count"))
+        counts.write.mode("overwrite").parquet(f"{checkpoint}/counts/{BATCH_PARTITION}={batch_id}")
+        stored = spark.read.parquet(f"{checkpoint}/counts").where(F.col(BATCH_PARTITION) <= batch_id)
+        store.write(stored.groupBy("pickup_date").agg(F.sum("row_count").alias("row_count")), table)
+
     stream = landing_stream(spark, landing_root, schema)
-    counts = stream.groupBy(TP.pickup_date().alias("pickup_date")).agg(F.count(F.lit(1)).alias("row_count"))
-    drain(counts.writeStream.outputMode("complete").foreachBatch(lambda b, _id: store.write(b, table)), checkpoint, timeout_s=timeout_s)
+    drain(stream.writeStream.foreachBatch(publish), f"{checkpoint}/progress", timeout_s=timeout_s)
     return _published(store, table, "pickup_date date, row_count bigint")
