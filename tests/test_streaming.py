@@ -315,3 +315,11 @@ def test_pickup_day_counts_go_on_after_a_restart_without_operator_state(spark):
         found.append(silver_stream.stream_pickup_day_counts(spark, landing, schema, store, f"{root}/cp", timeout_s=300).first().row_count)
     assert found == [2, 4]
     assert not glob.glob(f"{root}/**/state", recursive=True)
+
+
+def test_lists_of_small_files_leave_out_where_they_lie(spark):
+    key = "spark.sql.sources.ignoreDataLocality"
+    before = spark.conf.get(key)
+    with session.small_files(spark):
+        assert spark.conf.get(key) == "true"
+    assert spark.conf.get(key) == before
