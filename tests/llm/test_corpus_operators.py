@@ -165,6 +165,18 @@ def test_backoff_scores_handle_odd_rows(spark, texts):
     assert all(r.score <= 0 and r.base_score < 0 for r in rows.values())
 
 
+def test_backoff_pairs_are_kept_many_to_a_row(spark, texts, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    scores = lambda model: {r.doc_id: r.score for r in backoff_model.score_documents(spark, docs, model).collect()}
+    expected = scores(backoff_model.learn_model(spark, docs))
+    monkeypatch.setattr(backoff_model, "KNOWN_PAIRS", 3)  # so that most pairs are looked up by part
+    monkeypatch.setattr(backoff_model, "PER_PART", 300)
+    model = backoff_model.learn_model(spark, docs)
+    seen = {pair for t in texts for words in [[*(t or "").split(), "\n"]] for pair in zip(words, words[1:])}
+    assert 1 < model.pairs.count() <= model.parts < len(seen) / 50
+    assert scores(model) == pytest.approx(expected, abs=1e-3)
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     found = language_profiles.document_languages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
